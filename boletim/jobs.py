@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boletim.operators import reports, scoring
 from boletim.sources.tables import GradebookTables
+from pyspark.sql import functions as F
+
+from boletim.operators import merge
+from boletim.plans import history, ingest as ingest_plan, loads
+from boletim.plans.calendar import DEFAULT_CALENDAR
+from boletim.schema import ASSESSMENTS, OFFERINGS, WEIGHT_COLUMNS
+from boletim.session import new_work_dir
+from boletim.sources import feed, lines
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> GradebookTables:
@@ -28,3 +36,169 @@ def performance_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final slot grades, score and the rounded-gap status per student course."""
     t = _tables(spark, tables_dir)
     return reports.performance_detail(t.offerings, t.assessments, t.weights)
+
+
+# ---------------------------------------------------------------------------
+# Raw inputs: scanning, conversion and rejects
+# ---------------------------------------------------------------------------
+
+ITEM_OUT = ("doc_id", "student_id", "load_id", "item_pos", *feed.ITEM_COLUMNS)
+
+
+def _parsed(t: GradebookTables):
+    return feed.parse_documents(t.feed_documents)
+
+
+def scan_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every item of every valid feed document, fields kept as text."""
+    return feed.scan_feed(_parsed(_tables(spark, tables_dir))).select(*ITEM_OUT)
+
+
+def scan_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight file lines: course code and eight weight cells as text."""
+    return lines.scan_weights(_tables(spark, tables_dir).weight_lines)
+
+
+def scan_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manual override lines with their eight cells as text, in file order."""
+    return lines.scan_overrides(_tables(spark, tables_dir).override_lines)
+
+
+def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed items cast to the assessment types; failures become NULL."""
+    return feed.conform_schema(feed.scan_feed(_parsed(_tables(spark, tables_dir))))
+
+
+def project_offerings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed items as typed offering rows."""
+    return feed.project_offerings(feed.scan_feed(_parsed(_tables(spark, tables_dir))))
+
+
+def project_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed items as typed assessment rows."""
+    return feed.project_assessments(feed.scan_feed(_parsed(_tables(spark, tables_dir))))
+
+
+def reject_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item, the fields whose text fails to convert; invalid bodies once."""
+    return feed.reject_bad_rows(_parsed(_tables(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Keyed merges of one load, and of all loads
+# ---------------------------------------------------------------------------
+
+
+def _raw(t: GradebookTables) -> ingest_plan.RawLoads:
+    return ingest_plan.raw_loads(t)
+
+
+def _first_load(t: GradebookTables) -> int:
+    return ingest_plan.first_raw_load(_raw(t))
+
+
+def upsert_offerings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored offerings after merging the course fields of the first raw load."""
+    t = _tables(spark, tables_dir)
+    first = _first_load(t)
+    w = loads.load_writes(t.feed_documents.where(F.col("load_id") == first), None)
+    return merge.upsert_offerings(t.offerings, w.offerings.drop("load_id")).select(*OFFERINGS.fieldNames())
+
+
+def upsert_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored assessments after merging the accepted feed grades of the first raw load."""
+    t = _tables(spark, tables_dir)
+    first = _first_load(t)
+    w = loads.load_writes(t.feed_documents.where(F.col("load_id") == first), None)
+    return merge.upsert_assessments(t.assessments, w.feed_assessments.drop("load_id")).select(*ASSESSMENTS.fieldNames())
+
+
+def apply_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored assessments after applying every accepted override line in
+    (load, student, line) order, without feed documents."""
+    t = _tables(spark, tables_dir)
+    converted = lines.convert_override_lines(lines.scan_overrides(t.override_lines))
+    accepted = converted.where(F.size("failed_columns") == 0).withColumn(
+        "order", F.struct(F.col("load_id"), F.col("line_no"))
+    )
+    return merge.apply_overrides(t.assessments, accepted.select(*ASSESSMENTS.fieldNames(), "order")).select(
+        *ASSESSMENTS.fieldNames()
+    )
+
+
+def _ingested_store(spark: SparkSession, tables_dir: str, upto: int | None = None):
+    t = _tables(spark, tables_dir)
+    raw = _raw(t)
+    store = ingest_plan.open_store(spark, new_work_dir(spark, "gradebook-store"), tables_dir, ingest_plan.first_raw_load(raw) - 1)
+    ingest_plan.ingest(store, raw, upto=upto)
+    return store
+
+
+def ingest_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored assessments after applying every raw load in order, through the
+    snapshot store (changes, quarantine, commit markers, final snapshot)."""
+    return _ingested_store(spark, tables_dir).read("assessments")
+
+
+def upsert_offerings_all_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored offerings after applying every raw load in order."""
+    return _ingested_store(spark, tables_dir).read("offerings")
+
+
+def rebuild_store_from_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every raw load from empty tables into a new store; row and key
+    counts of the rebuilt tables."""
+    from boletim.plans.rebuild import rebuild_counts
+
+    return rebuild_counts(spark, tables_dir, new_work_dir(spark, "gradebook-rebuild"))
+
+
+def refresh_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights in force after the last weights file version."""
+    from boletim.operators.weights import refresh_weights as refresh
+
+    t = _tables(spark, tables_dir)
+    return refresh(t.weights, t.weight_lines)
+
+
+# ---------------------------------------------------------------------------
+# Change log and histories
+# ---------------------------------------------------------------------------
+
+
+def _assessment_timeline(t: GradebookTables, upto: int | None = None):
+    raw = _raw(t)
+    base_load = ingest_plan.first_raw_load(raw) - 1
+    if upto is not None:
+        raw = raw.restrict(base_load, upto)
+    w = loads.load_writes(raw.feed_documents, raw.override_lines)
+    changes = loads.load_changes(w.assessments, loads.ASSESSMENT_KEY)
+    timeline = history.key_timeline(t.assessments, changes, loads.ASSESSMENT_KEY, ("grade", "assessment_id"), base_load)
+    return timeline, base_load
+
+
+def grade_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grades new or changed by the first raw load, numbered after each
+    student's existing change log."""
+    t = _tables(spark, tables_dir)
+    first = _first_load(t)
+    timeline, _ = _assessment_timeline(t, upto=first)
+    rows = history.grade_changes(timeline, history.last_change_ids(t.grade_changes), DEFAULT_CALENDAR)
+    return rows.select("change_id", "student_id", "offering_id", "assessment_id", "slot", "new_grade", "changed_at")
+
+
+def change_log_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change log of every raw load in turn, numbering continued per student."""
+    t = _tables(spark, tables_dir)
+    timeline, _ = _assessment_timeline(t)
+    rows = history.grade_changes(timeline, history.last_change_ids(t.grade_changes), DEFAULT_CALENDAR)
+    return rows.select("change_id", "student_id", "offering_id", "assessment_id", "slot", "new_grade", "load_id")
+
+
+def assessment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity history of every assessment grade from the stored state on."""
+    t = _tables(spark, tables_dir)
+    timeline, _ = _assessment_timeline(t)
+    return history.validity_history(timeline, loads.ASSESSMENT_KEY, "grade").select(
+        "student_id", "offering_id", "slot", "grade", "valid_from", "valid_to"
+    )
