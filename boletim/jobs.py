@@ -14,7 +14,9 @@ from boletim.operators import reports, scoring
 from boletim.sources.tables import GradebookTables
 from pyspark.sql import functions as F
 
-from boletim.operators import merge
+from boletim.operators import approx, audits, course_stats, merge, whatif
+from boletim.operators import weights as weights_ops
+from boletim.policy import DEFAULT_POLICY
 from boletim.plans import history, ingest as ingest_plan, loads
 from boletim.plans.calendar import DEFAULT_CALENDAR
 from boletim.schema import ASSESSMENTS, OFFERINGS, WEIGHT_COLUMNS
@@ -202,3 +204,223 @@ def assessment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.validity_history(timeline, loads.ASSESSMENT_KEY, "grade").select(
         "student_id", "offering_id", "slot", "grade", "valid_from", "valid_to"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reports and statistics over the summary
+# ---------------------------------------------------------------------------
+
+
+def _summary(spark: SparkSession, tables_dir: str, policy=None) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    if policy is None:
+        return reports.performance_summary(t.offerings, t.assessments, t.weights)
+    return reports.performance_summary(t.offerings, t.assessments, t.weights, policy)
+
+
+def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return whatif.graded_wide(t.offerings, t.assessments, t.weights)
+
+
+def student_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courses, passes, mean score and total missing points per student."""
+    return reports.student_overview(_summary(spark, tables_dir))
+
+
+def rank_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's failing courses ordered by missing points."""
+    return reports.rank_risk(_summary(spark, tables_dir))
+
+
+def pass_mark_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary under a pass mark of 5.0."""
+    return _summary(spark, tables_dir, DEFAULT_POLICY.with_pass_mark("5.0"))
+
+
+def course_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, students, passes, pass rate and mean score per course code."""
+    return course_stats.course_pass_rates(_summary(spark, tables_dir))
+
+
+def grade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of scores per course code in one-point bins."""
+    return course_stats.grade_distribution(_summary(spark, tables_dir))
+
+
+def score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact nearest-rank quartiles and 90th percentile per course code."""
+    return course_stats.score_percentiles(_summary(spark, tables_dir))
+
+
+def top_students_per_course(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best scores per course code, ties kept."""
+    return course_stats.top_students_per_course(_summary(spark, tables_dir))
+
+
+def at_risk_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students failing three or more courses."""
+    return course_stats.at_risk_students(_summary(spark, tables_dir))
+
+
+def exam_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of first and second exam grades per course code."""
+    t = _tables(spark, tables_dir)
+    return course_stats.exam_correlation(scoring.pivot_best_grade(t.offerings, t.assessments))
+
+
+def section_grade_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posted-grade statistics per section and slot."""
+    return course_stats.section_grade_stats(_tables(spark, tables_dir).assessments)
+
+
+def stage_grade_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posted-grade statistics per stage label."""
+    return course_stats.stage_grade_stats(_tables(spark, tables_dir).assessments)
+
+
+def grade_outlier_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored grades that are negative, above their maximum or off-scale."""
+    return course_stats.grade_outlier_audit(_tables(spark, tables_dir).assessments)
+
+
+def retake_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students retaking a course they took in an earlier term."""
+    return course_stats.retake_report(_tables(spark, tables_dir).offerings)
+
+
+def section_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students by status and names used, per section."""
+    return course_stats.section_roster(_tables(spark, tables_dir).offerings)
+
+
+def course_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course codes stored under several names."""
+    return course_stats.course_name_variants(_tables(spark, tables_dir).offerings)
+
+
+def makeup_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courses whose score the make-up exams raised."""
+    return whatif.makeup_effect(_wide(spark, tables_dir))
+
+
+def remaining_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight graded so far and still to be graded per course."""
+    return whatif.remaining_weight(_wide(spark, tables_dir))
+
+
+def needed_grade_to_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average grade still needed on the remaining work of failing courses."""
+    return whatif.needed_grade_to_pass(_wide(spark, tables_dir))
+
+
+def best_worst_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current score and best score still possible per course."""
+    return whatif.best_worst_score(_wide(spark, tables_dir))
+
+
+def makeup_rescue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failing courses that an untaken make-up exam could still save."""
+    return whatif.makeup_rescue(_wide(spark, tables_dir))
+
+
+def weights_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores and outcomes that change under the newest weights file."""
+    t = _tables(spark, tables_dir)
+    new = weights_ops.refresh_weights(t.weights, t.weight_lines)
+    return whatif.weights_change_impact(t.offerings, t.assessments, t.weights, new)
+
+
+def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of scores per course code."""
+    return approx.approx_score_quantiles(_summary(spark, tables_dir))
+
+
+def approx_distinct_students_per_course(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct students per course code."""
+    return approx.approx_distinct_students_per_course(_tables(spark, tables_dir).offerings)
+
+
+def approx_frequent_failed_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course codes holding at least one percent of failing rows."""
+    return approx.approx_frequent_failed_courses(_summary(spark, tables_dir))
+
+
+def stratified_audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible five percent sample of summary rows per course code."""
+    return approx.stratified_audit_sample(_summary(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Feed and store audits
+# ---------------------------------------------------------------------------
+
+
+def feed_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Control totals per load."""
+    return audits.feed_load_audit(_parsed(_tables(spark, tables_dir)))
+
+
+def late_document_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that arrived after the next load started."""
+    return audits.late_document_audit(_tables(spark, tables_dir).feed_documents)
+
+
+def within_load_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys written with different grades within one load."""
+    w = loads.load_writes(_tables(spark, tables_dir).feed_documents, None)
+    return audits.within_load_conflicts(w.feed_assessments)
+
+
+def slot_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed items with an unknown slot label, per load and label."""
+    return audits.slot_label_audit(feed.scan_feed(_parsed(_tables(spark, tables_dir))))
+
+
+def malformed_value_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed values that do not convert, per load and field."""
+    items = feed.with_failed_columns(feed.scan_feed(_parsed(_tables(spark, tables_dir))))
+    return audits.malformed_value_audit(items)
+
+
+def feed_document_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-sent identical documents collapsed to the earliest copy."""
+    return audits.feed_document_dedup(_tables(spark, tables_dir).feed_documents)
+
+
+def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphan assessments and repeated weight codes."""
+    t = _tables(spark, tables_dir)
+    return audits.check_constraints(t.offerings, t.assessments, t.weights)
+
+
+def weights_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity history of each course's weights across file versions."""
+    return weights_ops.weights_history(_tables(spark, tables_dir).weight_lines)
+
+
+def effective_weights_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights version in force per load and course code."""
+    t = _tables(spark, tables_dir)
+    return weights_ops.effective_weights_per_load(t.feed_documents, t.weight_lines, t.weights, _first_load(t) - 1)
+
+
+def weights_sanity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight file lines with parsing, coding or sum problems."""
+    return weights_ops.weights_sanity(_tables(spark, tables_dir).weight_lines)
+
+
+def grade_change_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade changes, students and sections per calendar day."""
+    gc = _tables(spark, tables_dir).grade_changes
+    return gc.groupBy(F.to_date("changed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.count_distinct("student_id").alias("n_students"),
+        F.count_distinct("offering_id").alias("n_offerings"),
+    )
+
+
+def grade_posting_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from assessment date to first appearance in the change log."""
+    t = _tables(spark, tables_dir)
+    return course_stats.grade_posting_latency(t.assessments, t.grade_changes)

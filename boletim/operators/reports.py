@@ -72,7 +72,7 @@ def student_overview(summary: DataFrame, policy: GradingPolicy = DEFAULT_POLICY)
     return summary.groupBy("student_id").agg(
         F.count(F.lit(1)).alias("n_courses"),
         F.count_if(F.col("status") == F.lit(policy.passed_label)).alias("n_passed"),
-        F.avg(score).cast("double").alias("mean_score"),
+        F.avg(score.cast("double")).alias("mean_score"),
         F.sum(F.greatest(mark - score, F.lit(0).cast("decimal(12,2)"))).cast("double").alias("total_gap"),
     )
 
