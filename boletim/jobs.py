@@ -14,10 +14,11 @@ from boletim.operators import reports, scoring
 from boletim.sources.tables import GradebookTables
 from pyspark.sql import functions as F
 
-from boletim.operators import approx, audits, course_stats, merge, whatif
+from boletim.operators import approx, audits, course_stats, diagnosis, export, merge, whatif
 from boletim.operators import weights as weights_ops
 from boletim.policy import DEFAULT_POLICY
-from boletim.plans import history, ingest as ingest_plan, loads
+from boletim.plans import asof, history, loads, refresh, snapshots
+from boletim.plans import ingest as ingest_plan
 from boletim.plans.calendar import DEFAULT_CALENDAR
 from boletim.schema import ASSESSMENTS, OFFERINGS, WEIGHT_COLUMNS
 from boletim.session import new_work_dir
@@ -424,3 +425,158 @@ def grade_posting_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from assessment date to first appearance in the change log."""
     t = _tables(spark, tables_dir)
     return course_stats.grade_posting_latency(t.assessments, t.grade_changes)
+
+
+# ---------------------------------------------------------------------------
+# The scoring steps one at a time
+# ---------------------------------------------------------------------------
+
+WIDE_COLUMNS = ("student_id", "course_code", "course_name", "p1", "p2", "p3", "p4", "sub1", "sub2", "t1", "t2", "t3", "t4")
+
+
+def filter_coded_offerings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored offerings with a course code."""
+    return scoring.filter_coded_offerings(_tables(spark, tables_dir).offerings)
+
+
+def join_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coded offerings left-joined to the student's assessments."""
+    t = _tables(spark, tables_dir)
+    return scoring.join_assessments(t.offerings, t.assessments)
+
+
+def pivot_best_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best grade per slot per student, course code and name."""
+    t = _tables(spark, tables_dir)
+    return scoring.pivot_best_grade(t.offerings, t.assessments).select(*WIDE_COLUMNS)
+
+
+def substitute_makeup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exams lifted by their make-up exam."""
+    t = _tables(spark, tables_dir)
+    return scoring.substitute_makeup(scoring.pivot_best_grade(t.offerings, t.assessments)).select(*WIDE_COLUMNS)
+
+
+def fill_missing_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing coursework as zero after make-up substitution."""
+    t = _tables(spark, tables_dir)
+    return scoring.final_grades(t.offerings, t.assessments).select(*WIDE_COLUMNS)
+
+
+def join_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pivoted grades left-joined to the weights catalog."""
+    t = _tables(spark, tables_dir)
+    wide = scoring.pivot_best_grade(t.offerings, t.assessments)
+    return scoring.join_weights(wide, t.weights).select(*WIDE_COLUMNS, *WEIGHT_COLUMNS)
+
+
+def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return scoring.score_courses(t.offerings, t.assessments, t.weights)
+
+
+def weighted_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact weighted sum and two-place score per course row."""
+    return _scored(spark, tables_dir).select(*scoring.GROUP, scoring.to_double("raw").alias("raw_score"), scoring.to_double("score"))
+
+
+def classify_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pass mark and inclusive pass test on the rounded score."""
+    return _scored(spark, tables_dir).select(*scoring.GROUP, scoring.to_double("score"), scoring.to_double("pass_mark"), "passed")
+
+
+def status_from_raw_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status whose missing points use the unrounded score."""
+    return scoring.status_from_raw_gap(_scored(spark, tables_dir)).select(*scoring.GROUP, scoring.to_double("score"), "status")
+
+
+def status_from_rounded_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status whose missing points use the rounded score."""
+    return scoring.status_from_rounded_gap(_scored(spark, tables_dir)).select(*scoring.GROUP, scoring.to_double("score"), "status")
+
+
+# ---------------------------------------------------------------------------
+# The gradebook at other loads
+# ---------------------------------------------------------------------------
+
+# The load after which the point-in-time summary is taken.
+POINT_IN_TIME_LOAD = 90
+
+
+def _term(spark: SparkSession, tables_dir: str) -> asof.LoadedTerm:
+    t = _tables(spark, tables_dir)
+    raw = _raw(t)
+    return asof.loaded_term(t, raw, ingest_plan.first_raw_load(raw) - 1)
+
+
+def point_in_time_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The performance summary as it stood right after load 90."""
+    offerings, assessments, weights = _term(spark, tables_dir).state(POINT_IN_TIME_LOAD)
+    return reports.performance_summary(offerings, assessments, weights)
+
+
+def status_flips_between_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courses whose pass outcome differs between the stored state and the
+    state after every raw load."""
+    term = _term(spark, tables_dir)
+    after = term.state()
+    return snapshots.status_flips(
+        (term.base_offerings, term.base_assessments, term.base_weights), after
+    )
+
+
+def score_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each course's score after the stored state and after each load that changed it."""
+    return asof.score_trajectory(_term(spark, tables_dir))
+
+
+def incremental_summary_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stored summary kept current load by load, read after the last load."""
+    root = new_work_dir(spark, "summary-store")
+    refresh.write_refresh(spark, root, _term(spark, tables_dir))
+    return refresh.read_summary(spark, root)
+
+
+def override_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each applied override still decides its grade after the last load."""
+    t = _tables(spark, tables_dir)
+    return snapshots.override_survival(loads.load_writes(t.feed_documents, t.override_lines))
+
+
+# ---------------------------------------------------------------------------
+# Exports and report text
+# ---------------------------------------------------------------------------
+
+SUMMARY_KEYS = ("student_id", "course_code", "course_name", "score")
+
+
+def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary written as a CSV export (twice, the second replacing the
+    first), returned with each row's position in key order."""
+    folder = new_work_dir(spark, "summary-export")
+    summary = _summary(spark, tables_dir)
+    export.export_report(summary, folder, "parquet", SUMMARY_KEYS)
+    return export.export_report(summary, folder, "csv", SUMMARY_KEYS)
+
+
+def detail_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detail report written as CSV with display headers, read back."""
+    t = _tables(spark, tables_dir)
+    detail = reports.performance_detail(t.offerings, t.assessments, t.weights)
+    return export.detail_report_export(detail, new_work_dir(spark, "detail-export"))
+
+
+def profile_column_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest rendered value and display width of each detail column."""
+    t = _tables(spark, tables_dir)
+    return export.profile_column_widths(reports.performance_detail(t.offerings, t.assessments, t.weights))
+
+
+def render_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's summary as a plain-text table."""
+    return diagnosis.render_report_text(_summary(spark, tables_dir))
+
+
+def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's report text wrapped in the analyst prompt."""
+    return diagnosis.build_prompts(diagnosis.render_report_text(_summary(spark, tables_dir)))

@@ -90,3 +90,22 @@ def fs_list(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition an input that arrives in fewer partitions than
+    the cluster has cores (for example one large Parquet row group), so that
+    CPU-heavy steps such as JSON parsing use every core. Inputs that already
+    have enough splits are left alone: no extra shuffle at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the checkpoint folder and continue from the
+    written copy, so plans that use it in several branches compute it once and
+    a lost executor recomputes from the copy, not from the raw input."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

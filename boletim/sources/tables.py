@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.schema import TABLE_SCHEMAS
+from boletim.session import spread
 
 
 def table_path(folder: str, name: str) -> str:
@@ -64,7 +65,7 @@ class GradebookTables:
 
     @property
     def feed_documents(self) -> DataFrame:
-        return self.table("feed_documents")
+        return spread(self.table("feed_documents"))
 
     @property
     def override_lines(self) -> DataFrame:
