@@ -23,6 +23,7 @@ from boletim.plans.calendar import DEFAULT_CALENDAR
 from boletim.schema import ASSESSMENTS, OFFERINGS, WEIGHT_COLUMNS
 from boletim.session import new_work_dir
 from boletim.sources import feed, lines
+from boletim.streaming import gradebook_stream
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> GradebookTables:
@@ -580,3 +581,33 @@ def render_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each student's report text wrapped in the analyst prompt."""
     return diagnosis.build_prompts(diagnosis.render_report_text(_summary(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------
+
+
+def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assessments kept current from streamed feed documents and override lines."""
+    return gradebook_stream.stream_feed_ingest(spark, tables_dir, new_work_dir(spark, "stream-ingest"))
+
+
+def stream_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid documents and unconvertible items diverted while streaming."""
+    return gradebook_stream.stream_reject_quarantine(spark, tables_dir, new_work_dir(spark, "stream-quarantine"))
+
+
+def stream_windowed_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, students and bytes per hour of arrival, from a stream."""
+    return gradebook_stream.stream_windowed_load_counts(spark, tables_dir, new_work_dir(spark, "stream-hourly"))
+
+
+def stream_change_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade change alerts from streamed documents and override lines."""
+    return gradebook_stream.stream_change_alerts(spark, tables_dir, new_work_dir(spark, "stream-alerts"))
+
+
+def stream_summary_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The performance summary maintained from streamed feed, override and weights lines."""
+    return gradebook_stream.stream_summary_updates(spark, tables_dir, new_work_dir(spark, "stream-summary"))
