@@ -14,7 +14,7 @@ from boletim.operators import reports, scoring
 from boletim.sources.tables import GradebookTables
 from pyspark.sql import functions as F
 
-from boletim.operators import approx, audits, course_stats, diagnosis, export, merge, whatif
+from boletim.operators import approx, audits, course_stats, diagnosis, export, graph, merge, models, whatif
 from boletim.operators import weights as weights_ops
 from boletim.policy import DEFAULT_POLICY
 from boletim.plans import asof, history, loads, refresh, snapshots
@@ -611,3 +611,25 @@ def stream_change_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_summary_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The performance summary maintained from streamed feed, override and weights lines."""
     return gradebook_stream.stream_summary_updates(spark, tables_dir, new_work_dir(spark, "stream-summary"))
+
+
+# ---------------------------------------------------------------------------
+# Graphs and models
+# ---------------------------------------------------------------------------
+
+
+def co_enrollment_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sections grouped into components linked by shared in-progress students."""
+    return graph.co_enrollment_components(_tables(spark, tables_dir).offerings)
+
+
+def ability_difficulty_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares student abilities and course difficulties."""
+    t = _tables(spark, tables_dir)
+    return models.ability_difficulty_fit(t.offerings, t.assessments)
+
+
+def pass_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each in-progress enrollment passes."""
+    t = _tables(spark, tables_dir)
+    return models.pass_outcome_model(t.offerings, t.assessments, t.weights)

@@ -86,13 +86,16 @@ def build_prompts(texts: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> D
     return texts.select("student_id", F.concat(F.lit(before), F.col("table_text"), F.lit(after)).alias("prompt"))
 
 
-def call_with_retries(client, prompt: str, attempts: int = 3, wait_s: float = 5.0, sleep=time.sleep):
-    """(response, error, attempts made). Only errors whose text contains '503'
-    are retried; there is no wait after the last attempt. Never raises."""
+def call_with_retries(client, prompt: str, request_id: str, attempts: int = 3, wait_s: float = 5.0, sleep=time.sleep):
+    """(response, error, attempts made). The client is called as
+    ``client.generate(prompt, request_id)``; the request id (the student id)
+    lets a provider deduplicate retried requests. Only errors whose text
+    contains '503' are retried; there is no wait after the last attempt.
+    Never raises."""
     last_error = None
     for n in range(1, attempts + 1):
         try:
-            return str(client.generate(prompt)), None, n
+            return str(client.generate(prompt, request_id)), None, n
         except Exception as exc:  # any client failure becomes a result row
             last_error = str(exc)
             if "503" not in last_error:
@@ -118,7 +121,8 @@ def llm_diagnosis(
         client = client_factory()
         with ThreadPoolExecutor(max_workers=threads_per_task) as pool:
             for batch in batches:
-                results = list(pool.map(lambda p: call_with_retries(client, p, attempts, wait_s), batch["prompt"]))
+                calls = zip(batch["prompt"], batch["student_id"].astype(str))
+                results = list(pool.map(lambda pr: call_with_retries(client, pr[0], pr[1], attempts, wait_s), calls))
                 yield pd.DataFrame(
                     {
                         "student_id": batch["student_id"].astype("int64"),
@@ -130,7 +134,10 @@ def llm_diagnosis(
 
     source = prompts.select("student_id", "prompt")
     if partitions:
-        source = source.repartition(partitions, "student_id")
+        # Round-robin with an explicit count: the optimizer keeps it, whereas a
+        # hash repartition on student_id would merge into an earlier shuffle
+        # that adaptive execution may have coalesced into a single task.
+        source = source.repartition(partitions)
     return source.mapInPandas(run, RESULT_SCHEMA)
 
 
@@ -166,3 +173,18 @@ def _stored_answers(spark: SparkSession, answers_dir: str) -> DataFrame | None:
     df = spark.read.parquet(*[f"{answers_dir}/{r}" for r in runs]).withColumn("_file", F.input_file_name())
     first = Window.partitionBy("student_id", "prompt_hash").orderBy("_file")
     return df.withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r", "_file")
+
+
+def diagnosis_batch(
+    spark: SparkSession,
+    summary: DataFrame,
+    client_factory: Callable[[], object],
+    answers_dir: str,
+    policy: GradingPolicy = DEFAULT_POLICY,
+    **options,
+) -> DataFrame:
+    """Summary -> report text -> prompt -> stored diagnosis, per student."""
+    prompts = build_prompts(render_report_text(summary), policy)
+    options.setdefault("partitions", spark.sparkContext.defaultParallelism)
+    answers = diagnose_once(spark, prompts, client_factory, answers_dir, **options)
+    return prompts.join(answers, "student_id").select("student_id", "prompt", "response", "error", "attempts")

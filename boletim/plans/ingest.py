@@ -114,3 +114,10 @@ def ingest(store: SnapshotStore, raw: RawLoads, upto: int | None = None, snapsho
 def open_store(spark: SparkSession, root: str, tables_dir: str, base_load: int) -> SnapshotStore:
     require_tables(spark, tables_dir, RAW_TABLES + STORED_TABLES)
     return SnapshotStore(spark, root).initialise(tables_dir, base_load)
+
+
+def resume_ingest(store: SnapshotStore, raw: RawLoads) -> list[int]:
+    """Continue after a stop: the last committed load is found from the
+    markers, files of an uncommitted run are ignored, and the remaining loads
+    are applied and committed in order."""
+    return ingest(store, raw)
