@@ -113,3 +113,33 @@ def check_constraints(offerings: DataFrame, assessments: DataFrame, weights: Dat
         F.lit("duplicate_weight_code").alias("rule"), F.col("course_code").alias("key"), "n_rows"
     )
     return orphan_rows.unionByName(dup_rows)
+
+
+# Reference SQL (DuckDB) for the audits that SQL states directly.
+LATE_DOCUMENT_AUDIT_SQL = """
+SELECT doc_id, student_id, load_id, received_at,
+       EPOCH_US(received_at - (TIMESTAMPTZ '2026-08-03 02:00:00+00' + to_days(CAST(load_id AS INTEGER))))
+         / 3600000000.0 AS hours_late
+FROM feed_documents
+WHERE received_at >= TIMESTAMPTZ '2026-08-03 02:00:00+00' + to_days(CAST(load_id AS INTEGER))
+"""
+
+FEED_DOCUMENT_DEDUP_SQL = """
+SELECT ARG_MIN(doc_id, (received_at, doc_id)) AS doc_id, student_id, load_id,
+       MIN(received_at) AS received_at, COUNT(*) AS n_copies, MAX(received_at) AS last_received_at
+FROM feed_documents GROUP BY student_id, load_id, body
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'orphan_assessment' AS rule,
+       CAST(a.student_id AS VARCHAR) || ':' || COALESCE(CAST(a.offering_id AS VARCHAR), 'null') AS key,
+       COUNT(*) AS n_rows
+FROM assessments a
+WHERE NOT EXISTS (
+    SELECT 1 FROM offerings o WHERE o.student_id = a.student_id AND o.offering_id = a.offering_id
+)
+GROUP BY a.student_id, a.offering_id
+UNION ALL
+SELECT 'duplicate_weight_code', course_code, COUNT(*)
+FROM weights WHERE course_code IS NOT NULL GROUP BY course_code HAVING COUNT(*) > 1
+"""

@@ -255,3 +255,153 @@ def grade_posting_latency(assessments: DataFrame, grade_changes: DataFrame, poli
         F.avg(days.cast("double")).alias("mean_days"),
         F.max(days).cast("int").alias("max_days"),
     )
+
+
+# Reference SQL (DuckDB) for the statistics above; the summary-based ones
+# read the summary through ``boletim.operators.reports.over_summary``.
+def _over_summary(sql: str) -> str:
+    from boletim.operators.reports import over_summary
+
+    return over_summary(sql)
+
+
+COURSE_PASS_RATES_SQL = _over_summary("""
+SELECT course_code, COUNT(*) AS n_rows, COUNT(DISTINCT student_id) AS n_students,
+       COUNT(*) FILTER (WHERE status = 'Aprovado') AS n_passed,
+       COUNT(*) FILTER (WHERE status = 'Aprovado') / COUNT(*) AS pass_rate,
+       AVG(score) AS mean_score
+FROM summary GROUP BY course_code
+""")
+
+GRADE_DISTRIBUTION_SQL = _over_summary("""
+SELECT course_code,
+       CAST(CASE WHEN score < 0 THEN -1 WHEN score >= 10 THEN 10 ELSE FLOOR(score) END AS INTEGER) AS bin,
+       COUNT(*) AS n_rows
+FROM summary GROUP BY ALL
+""")
+
+SCORE_PERCENTILES_SQL = _over_summary("""
+SELECT course_code, MAX(n) AS n_rows,
+       MIN(score) FILTER (WHERE le * 100 >= n * 25) AS p25,
+       MIN(score) FILTER (WHERE le * 100 >= n * 50) AS p50,
+       MIN(score) FILTER (WHERE le * 100 >= n * 75) AS p75,
+       MIN(score) FILTER (WHERE le * 100 >= n * 90) AS p90
+FROM (
+    SELECT course_code, score,
+           COUNT(*) OVER (PARTITION BY course_code ORDER BY score RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le,
+           COUNT(*) OVER (PARTITION BY course_code) AS n
+    FROM summary
+) GROUP BY course_code
+""")
+
+TOP_STUDENTS_PER_COURSE_SQL = _over_summary("""
+SELECT course_code, student_id, course_name, score, rnk AS rank FROM (
+    SELECT *, CAST(RANK() OVER (PARTITION BY course_code ORDER BY score DESC) AS INTEGER) AS rnk FROM summary
+) WHERE rnk <= 3
+""")
+
+AT_RISK_STUDENTS_SQL = _over_summary("""
+SELECT student_id, COUNT(*) AS n_courses,
+       COUNT(*) FILTER (WHERE status <> 'Aprovado') AS n_failing,
+       CAST(SUM(6 - CAST(score AS DECIMAL(12,2))) FILTER (WHERE status <> 'Aprovado') AS DOUBLE) AS total_gap,
+       ARG_MIN(course_code, (score, course_code)) FILTER (WHERE status <> 'Aprovado') AS worst_course_code
+FROM summary GROUP BY student_id
+HAVING COUNT(*) FILTER (WHERE status <> 'Aprovado') >= 3
+""")
+
+SECTION_GRADE_STATS_SQL = """
+SELECT offering_id, slot, COUNT(*) AS n_grades, COUNT(DISTINCT student_id) AS n_students,
+       AVG(CAST(grade AS DOUBLE)) AS mean_grade, STDDEV_SAMP(CAST(grade AS DOUBLE)) AS stddev_grade,
+       MIN(grade) AS min_grade, MAX(grade) AS max_grade
+FROM assessments
+WHERE offering_id IS NOT NULL AND grade IS NOT NULL
+  AND slot IN ('P1','P2','P3','P4','SUB1','SUB2','T1','T2','T3','T4')
+GROUP BY offering_id, slot
+"""
+
+STAGE_GRADE_STATS_SQL = """
+SELECT stage, COUNT(*) AS n_grades, AVG(CAST(grade AS DOUBLE)) AS mean_grade,
+       COUNT(*) FILTER (WHERE grade >= 6) / COUNT(*) AS share_at_least_6
+FROM assessments WHERE grade IS NOT NULL GROUP BY stage
+"""
+
+GRADE_OUTLIER_AUDIT_SQL = """
+SELECT * FROM (
+    SELECT student_id, offering_id, slot, grade, max_grade,
+           list_sort(list_filter([
+               CASE WHEN grade < 0 THEN 'negative' END,
+               CASE WHEN grade > max_grade THEN 'above_max' END,
+               CASE WHEN max_grade IS NOT NULL AND max_grade <> 10 THEN 'unusual_max' END
+           ], lambda x: x IS NOT NULL)) AS issues
+    FROM assessments
+) WHERE len(issues) > 0
+"""
+
+RETAKE_REPORT_SQL = """
+SELECT student_id, course_code,
+       COUNT(*) FILTER (WHERE enrollment_status IN ('Aprovado', 'Reprovado')) AS n_past,
+       COUNT(*) FILTER (WHERE enrollment_status = 'Aprovado') > 0 AS past_passed,
+       MIN(offering_id) FILTER (WHERE enrollment_status = 'Cursando') AS current_offering_id
+FROM offerings WHERE course_code IS NOT NULL
+GROUP BY student_id, course_code
+HAVING COUNT(*) FILTER (WHERE enrollment_status IN ('Aprovado', 'Reprovado')) > 0
+   AND COUNT(*) FILTER (WHERE enrollment_status = 'Cursando') > 0
+"""
+
+SECTION_ROSTER_SQL = """
+WITH codes AS (
+    SELECT offering_id, course_code, COUNT(*) AS n FROM offerings
+    WHERE course_code IS NOT NULL GROUP BY offering_id, course_code
+), top AS (
+    SELECT offering_id, ARG_MIN(course_code, (-n, course_code)) AS course_code FROM codes GROUP BY offering_id
+)
+SELECT o.offering_id, COUNT(DISTINCT o.student_id) AS n_students,
+       COUNT(*) FILTER (WHERE o.enrollment_status = 'Cursando') AS n_in_progress,
+       COUNT(*) FILTER (WHERE o.enrollment_status = 'Trancado') AS n_withdrawn,
+       COUNT(DISTINCT o.course_name) AS n_names, ANY_VALUE(t.course_code) AS course_code
+FROM offerings o LEFT JOIN top t ON t.offering_id = o.offering_id
+GROUP BY o.offering_id
+"""
+
+GRADE_POSTING_LATENCY_SQL = """
+WITH first_seen AS (
+    SELECT student_id, offering_id, assessment_id, MIN(changed_at) AS first_seen
+    FROM grade_changes GROUP BY ALL
+), dated AS (
+    SELECT a.*, CAST(COALESCE(
+        CASE WHEN regexp_full_match(assessed_on, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_STRPTIME(assessed_on, '%Y-%m-%d') END,
+        CASE WHEN regexp_full_match(assessed_on, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN TRY_STRPTIME(assessed_on, '%d/%m/%Y') END
+    ) AS DATE) AS on_date
+    FROM assessments a
+    WHERE slot IN ('P1','P2','P3','P4','SUB1','SUB2','T1','T2','T3','T4')
+)
+SELECT d.offering_id, d.slot, COUNT(*) AS n_grades,
+       AVG(CAST(CAST(f.first_seen AS DATE) - d.on_date AS DOUBLE)) AS mean_days,
+       CAST(MAX(CAST(f.first_seen AS DATE) - d.on_date) AS INTEGER) AS max_days
+FROM dated d JOIN first_seen f
+  ON f.student_id = d.student_id AND f.offering_id = d.offering_id AND f.assessment_id = d.assessment_id
+WHERE d.on_date IS NOT NULL
+GROUP BY d.offering_id, d.slot
+"""
+
+EXAM_CORRELATION_SQL = """
+WITH wide AS (
+    SELECT o.student_id, o.course_code, o.course_name,
+           MAX(CASE WHEN a.slot = 'P1' THEN a.grade END) AS p1,
+           MAX(CASE WHEN a.slot = 'P2' THEN a.grade END) AS p2
+    FROM offerings o LEFT JOIN assessments a
+      ON a.student_id = o.student_id AND a.offering_id = o.offering_id
+    WHERE o.course_code IS NOT NULL
+    GROUP BY ALL
+)
+SELECT course_code, COUNT(*) AS n_pairs,
+       CASE WHEN COUNT(*) >= 3 AND VAR_SAMP(CAST(p1 AS DOUBLE)) > 0 AND VAR_SAMP(CAST(p2 AS DOUBLE)) > 0
+            THEN CORR(CAST(p1 AS DOUBLE), CAST(p2 AS DOUBLE)) END AS corr_p1_p2
+FROM wide WHERE p1 IS NOT NULL AND p2 IS NOT NULL GROUP BY course_code
+"""
+
+GRADE_CHANGE_COUNTS_DAILY_SQL = """
+SELECT CAST(changed_at AS DATE) AS day, COUNT(*) AS n_changes,
+       COUNT(DISTINCT student_id) AS n_students, COUNT(DISTINCT offering_id) AS n_offerings
+FROM grade_changes GROUP BY ALL
+"""

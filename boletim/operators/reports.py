@@ -93,9 +93,11 @@ def rank_risk(summary: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> Dat
     )
 
 
-# Reference SQL (DuckDB) for the summary over tables offerings, assessments
-# and weights; used by the tests as an independent statement of the rules.
-PERFORMANCE_SUMMARY_SQL = """
+# Reference SQL (DuckDB) over tables offerings, assessments and weights; the
+# tests run it as an independent statement of the scoring rules. SCORED_SQL
+# holds the shared steps: best grade per slot, make-up substitution, missing
+# coursework as zero, and the exact weighted sum ``raw``.
+SCORED_SQL = """
 WITH graded AS (
     SELECT o.student_id, o.course_code, o.course_name,
            MAX(CASE WHEN a.slot = 'P1' THEN a.grade END) AS p1,
@@ -114,7 +116,7 @@ WITH graded AS (
     WHERE o.course_code IS NOT NULL
     GROUP BY o.student_id, o.course_code, o.course_name
 ), final AS (
-    SELECT student_id, course_code, course_name,
+    SELECT student_id, course_code, course_name, sub1, sub2,
            GREATEST(COALESCE(p1, 0), COALESCE(sub1, 0)) AS p1,
            GREATEST(COALESCE(p2, 0), COALESCE(sub1, 0)) AS p2,
            GREATEST(COALESCE(p3, 0), COALESCE(sub2, 0)) AS p3,
@@ -123,7 +125,7 @@ WITH graded AS (
            COALESCE(t3, 0) AS t3, COALESCE(t4, 0) AS t4
     FROM graded
 ), scored AS (
-    SELECT f.student_id, f.course_code, f.course_name,
+    SELECT f.*,
            f.p1 * COALESCE(CAST(w.w_p1 AS DECIMAL(9,6)), 0)
          + f.p2 * COALESCE(CAST(w.w_p2 AS DECIMAL(9,6)), 0)
          + f.p3 * COALESCE(CAST(w.w_p3 AS DECIMAL(9,6)), 0)
@@ -134,6 +136,9 @@ WITH graded AS (
          + f.t4 * COALESCE(CAST(w.w_t4 AS DECIMAL(9,6)), 0) AS raw
     FROM final f LEFT JOIN weights w ON w.course_code = f.course_code
 )
+"""
+
+PERFORMANCE_SUMMARY_SQL = SCORED_SQL + """
 SELECT student_id, course_code, course_name,
        CAST(6.0 AS DOUBLE) AS pass_mark,
        CAST(ROUND(raw, 2) AS DOUBLE) AS score,
@@ -142,3 +147,37 @@ SELECT student_id, course_code, course_name,
        END AS status
 FROM scored
 """
+
+PERFORMANCE_DETAIL_SQL = SCORED_SQL + """
+SELECT student_id, course_code, course_name, p1, p2, p3, p4, t1, t2, t3, t4,
+       CAST(6.0 AS DOUBLE) AS pass_mark,
+       CAST(ROUND(raw, 2) AS DOUBLE) AS score,
+       CASE WHEN ROUND(raw, 2) >= 6 THEN 'Aprovado'
+            ELSE 'Faltam ' || CAST(CAST(ROUND(6 - ROUND(raw, 2), 2) AS DOUBLE) AS VARCHAR) || ' pts'
+       END AS status
+FROM scored
+"""
+
+PASS_MARK_WHAT_IF_SQL = SCORED_SQL + """
+SELECT student_id, course_code, course_name,
+       CAST(5.0 AS DOUBLE) AS pass_mark,
+       CAST(ROUND(raw, 2) AS DOUBLE) AS score,
+       CASE WHEN ROUND(raw, 2) >= 5 THEN 'Aprovado'
+            ELSE 'Faltam ' || CAST(CAST(ROUND(5 - raw, 2) AS DOUBLE) AS VARCHAR) || ' pts'
+       END AS status
+FROM scored
+"""
+
+
+def over_summary(select_sql: str) -> str:
+    """Reference SQL that reads the summary as a view named ``summary``."""
+    return f"WITH summary AS ({PERFORMANCE_SUMMARY_SQL})\n{select_sql}"
+
+
+STUDENT_OVERVIEW_SQL = over_summary("""
+SELECT student_id, COUNT(*) AS n_courses,
+       COUNT(*) FILTER (WHERE status = 'Aprovado') AS n_passed,
+       AVG(score) AS mean_score,
+       CAST(SUM(GREATEST(6 - CAST(score AS DECIMAL(12,2)), 0)) AS DOUBLE) AS total_gap
+FROM summary GROUP BY student_id
+""")

@@ -4,6 +4,7 @@ multiset comparison of Spark rows."""
 from __future__ import annotations
 
 import collections
+import datetime
 import math
 from decimal import Decimal
 
@@ -29,6 +30,8 @@ def duck(folder: str, tables=GRADEBOOK_TABLES):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
