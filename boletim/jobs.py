@@ -633,3 +633,9 @@ def pass_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each in-progress enrollment passes."""
     t = _tables(spark, tables_dir)
     return models.pass_outcome_model(t.offerings, t.assessments, t.weights)
+
+
+def override_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Override lines per load: applied, rejected, or ignored for want of a document."""
+    t = _tables(spark, tables_dir)
+    return audits.override_line_audit(t.override_lines, _parsed(t))

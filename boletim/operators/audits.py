@@ -143,3 +143,23 @@ UNION ALL
 SELECT 'duplicate_weight_code', course_code, COUNT(*)
 FROM weights WHERE course_code IS NOT NULL GROUP BY course_code HAVING COUNT(*) > 1
 """
+
+
+def override_line_audit(override_lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per load: override lines received, applied, rejected for a cell that does
+    not convert, and ignored because their student sent no valid document in
+    that load; plus the distinct students whose lines were ignored."""
+    from boletim.sources import lines
+
+    conv = lines.convert_override_lines(lines.scan_overrides(override_lines))
+    seen = parsed.where(F.col("valid")).select("student_id", "load_id").distinct().withColumn("_doc", F.lit(True))
+    tagged = conv.join(seen, ["student_id", "load_id"], "left")
+    has_doc = F.coalesce(F.col("_doc"), F.lit(False))
+    bad = F.size("failed_columns") > 0
+    return tagged.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(has_doc & ~bad).alias("n_applied"),
+        F.count_if(has_doc & bad).alias("n_rejected"),
+        F.count_if(~has_doc).alias("n_ignored"),
+        F.count_distinct(F.when(~has_doc, F.col("student_id"))).alias("n_students_ignored"),
+    )

@@ -77,7 +77,14 @@ def write_run(store: SnapshotStore, raw: RawLoads, run: str) -> list[int]:
     store.write_changes(run, "assessments", L.load_changes(writes.assessments, L.ASSESSMENT_KEY))
     if raw.weight_lines is not None:
         accepted, rejected = L.weight_versions(raw.weight_lines)
-        store.write_changes(run, "weights", accepted)
+        # One marker row per version, so that a version whose lines were all
+        # rejected still replaces the table (with no rows).
+        markers = raw.weight_lines.select("load_id").distinct().withColumn("version_marker", F.lit(True))
+        store.write_changes(
+            run,
+            "weights",
+            accepted.withColumn("version_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True),
+        )
         store.write_changes(run, "quarantine_weight_lines", rejected)
     store.write_changes(
         run,

@@ -153,4 +153,6 @@ def weights_in_force(base: DataFrame, versions: DataFrame) -> DataFrame:
     the base stays. ``versions`` holds accepted lines with their load_id."""
     newest = versions.agg(F.max("load_id").alias("_v"))
     latest = versions.join(F.broadcast(newest), versions["load_id"] == newest["_v"], "inner")
+    if "version_marker" in versions.columns:
+        latest = latest.where(~F.col("version_marker"))
     return latest.select(*WEIGHTS.fieldNames())

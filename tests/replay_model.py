@@ -238,3 +238,18 @@ def summary_rows(offerings, assessments, weights, pass_mark=Decimal("6")):
                 status = f"Faltam {float(gap)!r} pts"
             out.append((sid, code, name, float(pass_mark), float(score), status))
     return out
+
+
+def best_grade(rows):
+    """The grade a key holds when stored rows repeat it: the largest, NULL lowest."""
+    grades = [r["grade"] for r in rows if r["grade"] is not None]
+    return max(grades) if grades else None
+
+
+def min_scores(summary):
+    """(student, code, name) -> smallest score among repeated weights rows."""
+    out = {}
+    for sid, code, name, _pm, score, _st in summary:
+        k = (sid, code, name)
+        out[k] = score if k not in out else min(out[k], score)
+    return out
