@@ -5,20 +5,20 @@ gradebook it is (load, source, arrival, document, position): loads apply in
 load order whatever the arrival time, and within a load overrides (source 1)
 come after feed documents (source 0).
 
-``latest_per_key`` keeps the last row of every non-NULL key with a ``max`` of
-a struct, so Spark combines rows map-side before the shuffle: a key written a
-million times by a client that re-sends the same feed costs one row per task
-on the wire. Rows with a NULL key part never collide and pass through.
+``latest_per_key`` keeps the last row of every non-NULL key with
+``row_number() == 1``, which Spark limits map-side before the shuffle: a key
+written a million times by a client that re-sends the same feed costs one row
+per task on the wire. Rows with a NULL key part never collide and pass through.
 
 ``upsert`` then replaces stored rows whose key was written and keeps the rest
-unchanged (stored duplicates included), with a left-anti join.
+unchanged (stored duplicates included), in one window per key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,26 +30,41 @@ def key_is_complete(key: Sequence[str]) -> Column:
     return cond
 
 
+def _loose_tag(key: Sequence[str]) -> Column:
+    """NULL for rows with a complete key; a distinct number for every other row,
+    so that rows with a NULL key part never share a window partition."""
+    return F.when(~key_is_complete(key), F.monotonically_increasing_id())
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str = "order", group: Sequence[str] = ()) -> DataFrame:
     """One row per non-NULL ``(group, key)``: the row with the greatest ``order``.
-    Rows with a NULL key part are returned unchanged beside them."""
-    cols = [c for c in rows.columns if c not in (*group, *key, order)]
-    keyed = rows.where(key_is_complete(key))
-    best = keyed.groupBy(*group, *key).agg(F.max(F.struct(F.col(order), *[F.col(c) for c in cols])).alias("_w"))
-    winners = best.select(*group, *key, "_w." + order, *[F.col("_w." + c).alias(c) for c in cols])
-    loose = rows.where(~key_is_complete(key))
-    return winners.unionByName(loose).select(*rows.columns)
+    Rows with a NULL key part are all kept.
+
+    ``row_number() == 1`` lets Spark keep only the best row of each key in
+    every map task before the shuffle (a group limit on both sides), so a key
+    written a million times costs one row per task on the wire. The input is
+    read once: rows with a NULL key part carry a unique tag in the window key
+    instead of taking a second branch, and spread evenly over partitions."""
+    tagged = rows.withColumn("_loose", _loose_tag(key))
+    best = Window.partitionBy(*group, *key, "_loose").orderBy(F.col(order).desc())
+    winners = tagged.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
+    return winners.select(*rows.columns)
 
 
 def upsert(current: DataFrame, incoming: DataFrame, key: Sequence[str], order: str = "order") -> DataFrame:
     """Stored rows whose key is written by ``incoming`` are replaced by the
-    last incoming row of that key; other stored rows stay; incoming rows with
-    a NULL key part are appended."""
-    latest = latest_per_key(incoming, key, order)
-    columns = current.columns
-    written = latest.where(key_is_complete(key)).select(*key)
-    kept = current.join(written, list(key), "left_anti")
-    return kept.unionByName(latest.select(*columns))
+    last incoming row of that key; other stored rows (repeats included) stay;
+    rows with a NULL key part are kept from both sides.
+
+    The incoming rows are first reduced to one per key, then stored and
+    incoming rows meet in one window per key: a stored row survives only when
+    no incoming row shares its key."""
+    latest = latest_per_key(incoming, key, order).select(*current.columns)
+    both = current.withColumn("_incoming", F.lit(False)).unionByName(latest.withColumn("_incoming", F.lit(True)))
+    both = both.withColumn("_loose", _loose_tag(key))
+    per_key = Window.partitionBy(*key, "_loose")
+    both = both.withColumn("_written", F.max(F.col("_incoming").cast("int")).over(per_key) == 1)
+    return both.where(F.col("_incoming") | ~F.col("_written")).select(*current.columns)
 
 
 def upsert_offerings(current: DataFrame, incoming: DataFrame, order: str = "order") -> DataFrame:

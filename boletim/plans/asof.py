@@ -60,15 +60,21 @@ class LoadedTerm:
         return refresh_weights(self.base_weights, self.weight_lines, upto)
 
 
-def loaded_term(tables, raw, base_load: int) -> LoadedTerm:
-    w = L.load_writes(raw.feed_documents, raw.override_lines)
+def loaded_term(tables, raw, base_load: int, materialise: bool = True) -> LoadedTerm:
+    """Stored tables and per-load changes; ``materialise`` checkpoints the scanned
+    feed and the changes once, for plans that read them in several branches."""
+    w = L.load_writes(raw.feed_documents, raw.override_lines, materialise=materialise)
     ids = raw.load_ids()
+    offering_changes = L.load_changes(w.offerings, L.OFFERING_KEY)
+    assessment_changes = L.load_changes(w.assessments, L.ASSESSMENT_KEY)
+    if materialise:
+        offering_changes, assessment_changes = cut_lineage(offering_changes), cut_lineage(assessment_changes)
     return LoadedTerm(
         base_offerings=tables.offerings,
         base_assessments=tables.assessments,
         base_weights=tables.weights,
-        offering_changes=cut_lineage(L.load_changes(w.offerings, L.OFFERING_KEY)),
-        assessment_changes=cut_lineage(L.load_changes(w.assessments, L.ASSESSMENT_KEY)),
+        offering_changes=offering_changes,
+        assessment_changes=assessment_changes,
         weight_lines=raw.weight_lines,
         base_load=base_load,
         last_load=ids[-1] if ids else base_load,

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from boletim.operators.merge import latest_per_key
 from boletim.schema import ASSESSMENTS, OFFERINGS, WEIGHT_COLUMNS
+from boletim.session import cut_lineage
 from boletim.sources import feed, lines
 
 ASSESSMENT_KEY = ("student_id", "offering_id", "slot")
@@ -61,13 +62,30 @@ class LoadWrites:
     invalid_documents: DataFrame
 
 
-def load_writes(feed_documents: DataFrame, override_lines: DataFrame | None) -> LoadWrites:
-    return load_writes_parsed(feed.parse_documents(feed_documents), override_lines)
+def load_writes(feed_documents: DataFrame, override_lines: DataFrame | None, materialise: bool = False) -> LoadWrites:
+    return load_writes_parsed(feed.parse_documents(feed_documents), override_lines, materialise)
 
 
-def load_writes_parsed(parsed: DataFrame, override_lines: DataFrame | None) -> LoadWrites:
-    """As ``load_writes`` for documents already passed through ``parse_documents``."""
-    items = feed.with_failed_columns(feed.scan_feed(parsed))
+def scan_with_documents(parsed: DataFrame) -> DataFrame:
+    """One row per item of each valid document plus one row (``item_pos`` NULL)
+    per document without items, valid or not: items, the documents a student
+    sent and the rejects all come from this single pass over the JSON."""
+    doc_cols = [c for c in feed.DOC_COLUMNS if c in parsed.columns]
+    exploded = parsed.select(*doc_cols, "valid", F.posexplode_outer("items").alias("item_pos", "item"))
+    fields = [F.col("item")[f].alias(f.lower()) for f in feed.ITEM_SCHEMA.fieldNames()]
+    return feed.with_failed_columns(
+        exploded.select(*doc_cols, "valid", F.col("item_pos").cast("int").alias("item_pos"), *fields)
+    )
+
+
+def load_writes_parsed(parsed: DataFrame, override_lines: DataFrame | None, materialise: bool = False) -> LoadWrites:
+    """As ``load_writes`` for documents already passed through ``parse_documents``.
+    With ``materialise`` the scanned items are checkpointed once, for plans
+    that read them in several branches."""
+    scanned = scan_with_documents(parsed)
+    if materialise:
+        scanned = cut_lineage(scanned)
+    items = scanned.where(F.col("item_pos").isNotNull()).drop("valid")
     arrival = F.unix_micros(F.col("received_at"))
     feed_order = _order(F.col("load_id"), FEED_SOURCE, arrival, F.col("doc_id"), F.col("item_pos"), F.lit(0))
 
@@ -83,7 +101,7 @@ def load_writes_parsed(parsed: DataFrame, override_lines: DataFrame | None) -> L
     if override_lines is not None:
         converted = lines.convert_override_lines(lines.scan_overrides(override_lines))
         with_doc = (
-            parsed.where(F.col("valid")).select("student_id", "load_id").distinct()
+            scanned.where(F.col("valid")).select("student_id", "load_id").distinct()
             .withColumn("_has_doc", F.lit(True))
         )
         converted = converted.join(with_doc, ["student_id", "load_id"], "left")

@@ -41,13 +41,20 @@ CHECKED_FIELDS = (("idturmadisc", "id"), ("codprova", "id"), ("valor", "grade"),
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Adds ``valid`` and ``items`` (NULL unless the body has a data array of
-    objects). Other top-level keys and extra item keys are ignored."""
-    parsed = F.from_json(F.col("body"), DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    valid = F.expr("try_parse_json(body)").isNotNull()
-    return documents.withColumn("valid", valid).withColumn(
-        "items", F.when(valid & parsed["_corrupt"].isNull(), parsed["data"])
+    """Adds ``valid`` (the body is well-formed JSON) and ``items`` (NULL unless
+    the body has a data array of objects). Other top-level keys and extra item
+    keys are ignored.
+
+    Every body is parsed once, by ``from_json``. Only a body that parser flags
+    as corrupt is checked again by the strict parser (``try_parse_json``),
+    which tells well-formed JSON of another shape (valid, no items) from
+    broken text (invalid) without a second full parse of every document."""
+    parsed = documents.withColumn(
+        "_p", F.from_json(F.col("body"), DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     )
+    clean = F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
+    valid = F.when(clean, F.lit(True)).otherwise(F.expr("try_parse_json(body)").isNotNull())
+    return parsed.withColumn("valid", valid).withColumn("items", F.when(clean, F.col("_p.data"))).drop("_p")
 
 
 def invalid_documents(parsed: DataFrame) -> DataFrame:
@@ -59,7 +66,12 @@ def scan_feed(parsed: DataFrame) -> DataFrame:
     columns, ``item_pos`` (0-based) and the eleven fields as text, lower-cased
     names. Numbers keep their JSON text; absent or null keys give NULL."""
     doc_cols = [c for c in DOC_COLUMNS if c in parsed.columns]
-    exploded = parsed.where(F.col("valid")).select(*doc_cols, F.posexplode("items").alias("item_pos", "item"))
+    # ``items`` is NULL for invalid bodies, so they give no rows. The outer
+    # form keeps the optimizer from inferring a filter on ``items`` and
+    # pushing it (and the JSON parse inside it) below the repartition.
+    exploded = parsed.select(*doc_cols, F.posexplode_outer("items").alias("item_pos", "item")).where(
+        F.col("item_pos").isNotNull()
+    )
     return exploded.select(
         *doc_cols,
         F.col("item_pos").cast("int").alias("item_pos"),
