@@ -47,6 +47,17 @@ def ascii_name(header: str) -> str:
     return folded.lower().replace(" ", "_")
 
 
+def _csv_options(io):
+    """Header, UTF-8, and text kept exactly: Spark's CSV writer trims blanks
+    around values unless told not to, which would change padded names."""
+    return (
+        io.option("header", True)
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def _new_version(spark: SparkSession, folder: str) -> str:
     return f"{folder.rstrip('/')}/v-{int(time.time() * 1000):015d}"
 
@@ -74,7 +85,7 @@ def export_report(report: DataFrame, folder: str, fmt: str = "csv", keys=None) -
     writer = ordered.write.mode("errorifexists")
     target = _new_version(report.sparkSession, folder)
     if fmt == "csv":
-        writer.option("header", True).option("encoding", "UTF-8").csv(target)
+        _csv_options(writer).csv(target)
     elif fmt == "parquet":
         writer.parquet(target)
     else:
@@ -93,7 +104,7 @@ def read_export(spark: SparkSession, folder: str, fmt: str = "csv", schema=None)
     if path is None:
         raise FileNotFoundError(f"no complete export under {folder}")
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("encoding", "UTF-8")
+        reader = _csv_options(spark.read)
         return reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
     return spark.read.parquet(path)
 
@@ -109,7 +120,7 @@ def detail_report_export(detail: DataFrame, folder: str) -> DataFrame:
     shown = detail_for_export(detail)
     keys = ["student_id", DETAIL_HEADERS["course_code"], DETAIL_HEADERS["course_name"]]
     target = _new_version(detail.sparkSession, folder)
-    shown.orderBy(*keys).write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(target)
+    _csv_options(shown.orderBy(*keys).write.mode("errorifexists")).csv(target)
     back = read_export(detail.sparkSession, folder, "csv", schema=shown.schema)
     return back.select(*[F.col(f"`{c}`").alias(ascii_name(c)) for c in back.columns])
 
