@@ -9,20 +9,18 @@ folder (``boletim.session.checkpoint_dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from boletim.operators import reports, scoring
-from boletim.sources.tables import GradebookTables
 from pyspark.sql import functions as F
 
-from boletim.operators import approx, audits, course_stats, diagnosis, export, graph, merge, models, whatif
+from boletim.operators import approx, audits, course_stats, diagnosis, export, graph, merge, models, reports, scoring, whatif
 from boletim.operators import weights as weights_ops
-from boletim.policy import DEFAULT_POLICY
 from boletim.plans import asof, history, loads, refresh, snapshots
 from boletim.plans import ingest as ingest_plan
 from boletim.plans.calendar import DEFAULT_CALENDAR
+from boletim.policy import DEFAULT_POLICY
 from boletim.schema import ASSESSMENTS, OFFERINGS, WEIGHT_COLUMNS
 from boletim.session import new_work_dir
 from boletim.sources import feed, lines
+from boletim.sources.tables import GradebookTables
 from boletim.streaming import gradebook_stream
 
 

@@ -53,10 +53,9 @@ def approx_distinct_students_per_course(offerings: DataFrame, rsd: float = 0.01)
 def approx_frequent_failed_courses(summary: DataFrame, share: float = 0.01, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
     failing = summary.where(F.col("status") != F.lit(policy.passed_label))
     counts = failing.groupBy("course_code").agg(F.count(F.lit(1)).alias("approx_failing"))
-    total = failing.agg(F.count(F.lit(1)).alias("_n"))
-    return counts.join(F.broadcast(total), F.col("approx_failing") >= F.col("_n") * F.lit(share), "inner").select(
-        "course_code", "approx_failing"
-    )
+    # The total is one number; reading it to the driver keeps the threshold a literal.
+    total = failing.count()
+    return counts.where(F.col("approx_failing") >= F.lit(total * share)).select("course_code", "approx_failing")
 
 
 def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int, columns) -> DataFrame:

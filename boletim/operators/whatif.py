@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boletim.functions.convert import decimal_zero, round_half_up
-from boletim.operators.scoring import GROUP, join_weights, pivot_best_grade, raw_score_expr
+from boletim.operators.scoring import GROUP, join_weights, pivot_best_grade
 from boletim.policy import DEFAULT_POLICY, GradingPolicy, slot_column, weight_column
 from boletim.schema import GRADE, WEIGHT
 

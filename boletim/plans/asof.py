@@ -28,7 +28,6 @@ from boletim.schema import ASSESSMENTS, OFFERINGS, WEIGHT_COLUMNS
 from boletim.session import broadcast_if_small, cut_lineage
 
 OFFERING_VALUES = ("course_code", "course_name", "section_code", "enrollment_status")
-ASSESSMENT_VALUES = ("assessment_id", "course_name", "stage", "max_grade", "grade", "assessed_on")
 
 
 @dataclass

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boletim.operators import whatif
 from boletim.operators.merge import key_is_complete
 from boletim.operators.scoring import GROUP
-from boletim.plans.loads import ASSESSMENT_KEY, OVERRIDE_SOURCE, LoadWrites
+from boletim.plans.loads import ASSESSMENT_KEY, LoadWrites
 from boletim.policy import DEFAULT_POLICY, GradingPolicy
 
 

@@ -9,7 +9,7 @@ operator (for example a what-if pass mark).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 
@@ -33,7 +33,6 @@ class GradingPolicy:
     gap_suffix: str = " pts"
     # Grades that a report treats as full marks when asking "what if".
     full_marks: Decimal = Decimal("10")
-    extra: dict = field(default_factory=dict, compare=False)
 
     @property
     def slots(self) -> tuple[str, ...]:
