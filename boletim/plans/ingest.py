@@ -65,14 +65,17 @@ def write_run(store: SnapshotStore, raw: RawLoads, run: str) -> list[int]:
     pending = raw.load_ids()
     if not pending:
         return []
-    # Parse every document once: the scanned items are staged as a table of
-    # the run and every later step reads them back instead of re-parsing JSON.
+    # Parse and unnest every document once: the scanned items are staged as a
+    # table of the run and every later step reads them back. Bodies are kept
+    # only for invalid documents, which go to the quarantine whole.
     parsed = L.feed.parse_documents(raw.feed_documents)
-    staged = store.path("runs", run, "_documents")
-    parsed.write.mode("errorifexists").parquet(staged)
-    documents = spark.read.parquet(staged)
-
-    writes = L.load_writes_parsed(documents, raw.override_lines)
+    staged = store.path("runs", run, "_scanned")
+    L.scan_with_documents(parsed.withColumn("body", F.when(~F.col("valid"), F.col("body"))), keep_body=True).write.mode(
+        "errorifexists"
+    ).parquet(staged)
+    scanned = spark.read.parquet(staged)
+    invalid = scanned.where(~F.col("valid")).dropDuplicates(["doc_id"])
+    writes = L.load_writes_scanned(scanned.drop("body"), raw.override_lines, invalid)
     store.write_changes(run, "offerings", L.load_changes(writes.offerings, L.OFFERING_KEY))
     store.write_changes(run, "assessments", L.load_changes(writes.assessments, L.ASSESSMENT_KEY))
     if raw.weight_lines is not None:

@@ -51,7 +51,7 @@ def _order(load, source, arrival, doc, pos, line) -> F.Column:
 class LoadWrites:
     """Accepted writes and rejects of a set of loads."""
 
-    parsed: DataFrame        # documents with ``valid`` and ``items``
+    parsed: DataFrame | None  # documents with ``valid`` and ``items``, when at hand
     items: DataFrame         # scanned items with ``failed_columns``
     offerings: DataFrame     # offering rows + load_id + order
     assessments: DataFrame   # assessment rows (feed and overrides) + load_id + order
@@ -66,11 +66,12 @@ def load_writes(feed_documents: DataFrame, override_lines: DataFrame | None, mat
     return load_writes_parsed(feed.parse_documents(feed_documents), override_lines, materialise)
 
 
-def scan_with_documents(parsed: DataFrame) -> DataFrame:
+def scan_with_documents(parsed: DataFrame, keep_body: bool = False) -> DataFrame:
     """One row per item of each valid document plus one row (``item_pos`` NULL)
     per document without items, valid or not: items, the documents a student
     sent and the rejects all come from this single pass over the JSON."""
-    doc_cols = [c for c in feed.DOC_COLUMNS if c in parsed.columns]
+    wanted = (*feed.DOC_COLUMNS, "body") if keep_body else feed.DOC_COLUMNS
+    doc_cols = [c for c in wanted if c in parsed.columns]
     exploded = parsed.select(*doc_cols, "valid", F.posexplode_outer("items").alias("item_pos", "item"))
     fields = [F.col("item")[f].alias(f.lower()) for f in feed.ITEM_SCHEMA.fieldNames()]
     return feed.with_failed_columns(
@@ -85,6 +86,11 @@ def load_writes_parsed(parsed: DataFrame, override_lines: DataFrame | None, mate
     scanned = scan_with_documents(parsed)
     if materialise:
         scanned = cut_lineage(scanned)
+    return load_writes_scanned(scanned, override_lines, feed.invalid_documents(parsed))
+
+
+def load_writes_scanned(scanned: DataFrame, override_lines: DataFrame | None, invalid_documents: DataFrame) -> LoadWrites:
+    """As ``load_writes`` from the output of ``scan_with_documents``."""
     items = scanned.where(F.col("item_pos").isNotNull()).drop("valid")
     arrival = F.unix_micros(F.col("received_at"))
     feed_order = _order(F.col("load_id"), FEED_SOURCE, arrival, F.col("doc_id"), F.col("item_pos"), F.lit(0))
@@ -119,7 +125,7 @@ def load_writes_parsed(parsed: DataFrame, override_lines: DataFrame | None, mate
         assessments = feed_assess
 
     return LoadWrites(
-        parsed=parsed,
+        parsed=None,
         items=items,
         offerings=offerings,
         assessments=assessments,
@@ -127,7 +133,7 @@ def load_writes_parsed(parsed: DataFrame, override_lines: DataFrame | None, mate
         override_rows=override_rows,
         rejected_items=rejected_items,
         rejected_lines=rejected_lines,
-        invalid_documents=feed.invalid_documents(parsed),
+        invalid_documents=invalid_documents,
     )
 
 

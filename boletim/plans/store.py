@@ -93,10 +93,10 @@ class SnapshotStore:
                 fs_write_text(self.spark, marker, run)
 
     # -- reads ------------------------------------------------------------
-    def changes(self, table: str, after: int, upto: int | None = None) -> DataFrame | None:
+    def changes(self, table: str, after: int, upto: int | None = None, committed: dict[int, str] | None = None) -> DataFrame | None:
         """Committed changes of ``table`` for loads in (after, upto]."""
         by_run: dict[str, list[int]] = {}
-        for load, run in self.committed().items():
+        for load, run in (committed if committed is not None else self.committed()).items():
             if load > after and (upto is None or load <= upto):
                 by_run.setdefault(run, []).append(load)
         parts = []
@@ -127,10 +127,10 @@ class SnapshotStore:
         folder, load = self.base()
         return read_table(self.spark, folder, table), load
 
-    def read(self, table: str, upto: int | None = None) -> DataFrame:
+    def read(self, table: str, upto: int | None = None, committed: dict[int, str] | None = None) -> DataFrame:
         """State of ``table`` after load ``upto`` (default: the last committed)."""
         base, base_load = self._base_table(table, upto)
-        changes = self.changes(table, base_load, upto)
+        changes = self.changes(table, base_load, upto, committed)
         if changes is None:
             return base
         if table == "weights":
@@ -142,8 +142,9 @@ class SnapshotStore:
         previous snapshot stays readable until the marker is written."""
         upto = self.last_committed() if upto is None else upto
         name = f"{upto:06d}-{run or new_run_id()}"
+        committed = self.committed()
         for table in ("offerings", "assessments", "weights"):
-            self.read(table, upto).write.mode("errorifexists").parquet(self.path("snapshots", name, table))
+            self.read(table, upto, committed).write.mode("errorifexists").parquet(self.path("snapshots", name, table))
         fs_write_text(self.spark, self.path("snapshots", name, "_COMPLETE"), str(upto))
         return name
 
