@@ -502,22 +502,22 @@ def status_from_rounded_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 POINT_IN_TIME_LOAD = 90
 
 
-def _term(spark: SparkSession, tables_dir: str) -> asof.LoadedTerm:
+def _term(spark: SparkSession, tables_dir: str, reuse_changes: bool = True) -> asof.LoadedTerm:
     t = _tables(spark, tables_dir)
     raw = _raw(t)
-    return asof.loaded_term(t, raw, ingest_plan.first_raw_load(raw) - 1)
+    return asof.loaded_term(t, raw, ingest_plan.first_raw_load(raw) - 1, reuse_changes=reuse_changes)
 
 
 def point_in_time_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The performance summary as it stood right after load 90."""
-    offerings, assessments, weights = _term(spark, tables_dir).state(POINT_IN_TIME_LOAD)
+    offerings, assessments, weights = _term(spark, tables_dir, reuse_changes=False).state(POINT_IN_TIME_LOAD)
     return reports.performance_summary(offerings, assessments, weights)
 
 
 def status_flips_between_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Courses whose pass outcome differs between the stored state and the
     state after every raw load."""
-    term = _term(spark, tables_dir)
+    term = _term(spark, tables_dir, reuse_changes=False)
     after = term.state()
     return snapshots.status_flips(
         (term.base_offerings, term.base_assessments, term.base_weights), after

@@ -59,14 +59,16 @@ class LoadedTerm:
         return refresh_weights(self.base_weights, self.weight_lines, upto)
 
 
-def loaded_term(tables, raw, base_load: int, materialise: bool = True) -> LoadedTerm:
-    """Stored tables and per-load changes; ``materialise`` checkpoints the scanned
-    feed and the changes once, for plans that read them in several branches."""
+def loaded_term(tables, raw, base_load: int, materialise: bool = True, reuse_changes: bool = True) -> LoadedTerm:
+    """Stored tables and per-load changes. ``materialise`` checkpoints the
+    scanned feed once (its items, documents and rejects feed several branches);
+    ``reuse_changes`` checkpoints the changes too, for plans that read them more
+    than once (trajectories, incremental refreshes)."""
     w = L.load_writes(raw.feed_documents, raw.override_lines, materialise=materialise)
     ids = raw.load_ids()
     offering_changes = L.load_changes(w.offerings, L.OFFERING_KEY)
     assessment_changes = L.load_changes(w.assessments, L.ASSESSMENT_KEY)
-    if materialise:
+    if materialise and reuse_changes:
         offering_changes, assessment_changes = cut_lineage(offering_changes), cut_lineage(assessment_changes)
     return LoadedTerm(
         base_offerings=tables.offerings,

@@ -106,3 +106,35 @@ def test_scan_feed_matches_python_parser(spark, sf_mid):
         expected += len(data) if isinstance(data, list) else 0
     got = feed.scan_feed(feed.parse_documents(GradebookTables(spark, sf_mid).feed_documents)).count()
     assert got == expected
+
+
+def test_file_readers(spark, scratch_dir):
+    """Feed JSON files and CSV files written here (made up for the test) read
+    back into the same layouts as the raw tables."""
+    import os
+
+    from boletim.sources.lines import read_overrides_csv, read_weights_csv
+
+    for sid, body in ((7, '{"data": [{"IDTURMADISC": 1, "PROVA": "P1", "NOTA": 5.5}]}'), (8, '{"data": [')):
+        os.makedirs(f"{scratch_dir}/feed/student_id={sid}", exist_ok=True)
+        with open(f"{scratch_dir}/feed/student_id={sid}/doc.json", "w", encoding="utf-8") as fh:
+            fh.write(body)
+    docs = feed.read_feed_files(spark, f"{scratch_dir}/feed", load_id=61)
+    parsed = {r.student_id: r.valid for r in feed.parse_documents(docs).collect()}
+    assert parsed == {7: True, 8: False}
+    assert [r.nota for r in feed.scan_feed(feed.parse_documents(docs)).collect()] == ["5.5"]
+
+    os.makedirs(f"{scratch_dir}/weights", exist_ok=True)
+    with open(f"{scratch_dir}/weights/pesos.csv", "w", encoding="utf-8") as fh:
+        fh.write("peso_t1,cod_disc,peso_p1,peso_p2,peso_p3,peso_p4,peso_t2,peso_t3,peso_t4\n")
+        fh.write("0.25,C1,0.25,0.35,0,0,0.15,0,0\n0.5, c2 ,0.5,,0,0,0,0,0\n")
+    w = {r.line_no: r for r in read_weights_csv(spark, f"{scratch_dir}/weights", 61).collect()}
+    assert (w[1].cod_disc, w[1].peso_p1, w[1].peso_t1) == ("C1", "0.25", "0.25")
+    assert w[2].cod_disc == " c2 " and w[2].peso_p2 is None
+
+    os.makedirs(f"{scratch_dir}/over/student_id=7", exist_ok=True)
+    with open(f"{scratch_dir}/over/student_id=7/notas.csv", "w", encoding="utf-8") as fh:
+        fh.write("id_turma_disc,cod_prova,disciplina,prova,etapa,valor_maximo,nota_obtida,data_prova\n")
+        fh.write("1,5,Cálculo,P1,E,10.0,7.5,2026-09-01\n1,6,Cálculo,T1,E,10.0,\"7,5\",2026-09-02\n")
+    o = read_overrides_csv(spark, f"{scratch_dir}/over", 61).orderBy("line_no").collect()
+    assert [(r.student_id, r.line_no, r.prova, r.nota_obtida) for r in o] == [(7, 1, "P1", "7.5"), (7, 2, "T1", "7,5")]
