@@ -41,7 +41,7 @@ def approx_distinct_students_per_course(offerings: DataFrame, rsd: float = 0.01)
     est = coded.groupBy("course_code").agg(F.approx_count_distinct("student_id", rsd).alias("approx_students"))
     small = est.where(F.col("approx_students") <= SMALL_DISTINCT).select("course_code")
     exact = (
-        coded.join(F.broadcast(small), "course_code", "left_semi")
+        coded.join(broadcast_if_small(small), "course_code", "left_semi")
         .groupBy("course_code")
         .agg(F.count_distinct("student_id").alias("_exact"))
     )

@@ -18,7 +18,7 @@ from __future__ import annotations
 import time
 import unicodedata
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.session import broadcast_if_small, checkpoint_dir, fs_exists, fs_list
@@ -67,10 +67,13 @@ def with_positions(sorted_rows: DataFrame) -> DataFrame:
     checkpoint_dir(sorted_rows.sparkSession)
     fixed = sorted_rows.checkpoint()
     tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset")
-    )
+    # One count per partition: the running offsets are computed on the driver.
+    sizes = sorted((r["_pid"], r["_n"]) for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    running, offsets_rows = 0, []
+    for pid, n in sizes:
+        offsets_rows.append((pid, running))
+        running += n
+    offsets = fixed.sparkSession.createDataFrame(offsets_rows, "_pid int, _offset bigint")
     pos = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return tagged.join(broadcast_if_small(offsets), "_pid").withColumn("row_no", (F.col("_offset") + pos + 1).cast("bigint")).drop(
         "_pid", "_mid", "_offset"

@@ -54,7 +54,8 @@ def _gramian_accumulator(n_codes: int):
                 i = np.asarray(idx, dtype=np.int64)
                 c = np.asarray(cnt, dtype=float)
                 m[np.ix_(i, i)] -= np.outer(c, c) / float(n_s)
-        yield pd.DataFrame({"m": [m.ravel().tolist()]})
+        rows, cols = np.nonzero(m)
+        yield pd.DataFrame({"i": rows.astype("int32"), "j": cols.astype("int32"), "v": m[rows, cols]})
 
     return accumulate
 
@@ -70,15 +71,18 @@ def ability_difficulty_fit(offerings: DataFrame, assessments: DataFrame, policy:
         raise ValueError(f"{len(codes)} course codes exceed the catalog size this fit solves on the driver")
     k = len(codes)
     index = spark.createDataFrame([(c, i) for i, c in enumerate(codes)], "course_code string, idx int")
+    # The index has one row per course code, at most MAX_CODES (checked above).
     per_sc = per_sc.join(F.broadcast(index), "course_code")
     per_s = per_sc.groupBy("student_id").agg(
         F.collect_list("idx").alias("idx"), F.collect_list("cnt").alias("cnt"),
         F.sum("cnt").alias("n_s"), F.sum("g_sum").alias("g_s"),
     )
-    partial = per_s.select("idx", "cnt", "n_s").mapInPandas(_gramian_accumulator(k), "m array<double>")
+    # Each task emits its partial matrix as (i, j, v) entries; Spark sums them,
+    # so the driver receives at most one value per pair of codes.
+    partial = per_s.select("idx", "cnt", "n_s").mapInPandas(_gramian_accumulator(k), "i int, j int, v double")
     m = np.zeros((k, k))
-    for r in partial.toLocalIterator():
-        m += np.asarray(r["m"]).reshape(k, k)
+    for r in partial.groupBy("i", "j").agg(F.sum("v").alias("v")).toLocalIterator():
+        m[r["i"], r["j"]] = r["v"]
     # Diagonal: grades per code. Right-hand side: sum over rows of (grade - student mean).
     code_stats = per_sc.join(per_s.select("student_id", (F.col("g_s") / F.col("n_s")).alias("mean_s")), "student_id")
     by_code = code_stats.groupBy("idx").agg(

@@ -152,6 +152,7 @@ class SnapshotStore:
 def weights_in_force(base: DataFrame, versions: DataFrame) -> DataFrame:
     """The newest weights version replaces the table whole; with no version
     the base stays. ``versions`` holds accepted lines with their load_id."""
+    # A global aggregate: exactly one row, safe to broadcast.
     newest = versions.agg(F.max("load_id").alias("_v"))
     latest = versions.join(F.broadcast(newest), versions["load_id"] == newest["_v"], "inner")
     if "version_marker" in versions.columns:
