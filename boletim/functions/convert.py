@@ -62,3 +62,16 @@ def short_decimal_text(c: Column) -> Column:
 def round_half_up(c: Column, places: int = 2) -> Column:
     """Round a decimal half away from zero (Spark's ``round`` on decimals)."""
     return F.round(c, places)
+
+
+def utc_date(c: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    from pyspark.sql import SparkSession
+
+    tz = SparkSession.getActiveSession().conf.get("spark.sql.session.timeZone")
+    return F.to_date(F.to_utc_timestamp(c, tz))
+
+
+def utc_hour(c: Column) -> Column:
+    """The start of the UTC hour holding a timestamp."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(c) / 3600) * 3600)

@@ -17,6 +17,7 @@ from boletim.plans import asof, history, loads, refresh, snapshots
 from boletim.plans import ingest as ingest_plan
 from boletim.plans.calendar import DEFAULT_CALENDAR
 from boletim.policy import DEFAULT_POLICY
+from boletim.functions.convert import utc_date
 from boletim.schema import ASSESSMENTS, OFFERINGS, WEIGHT_COLUMNS
 from boletim.session import new_work_dir
 from boletim.sources import feed, lines
@@ -413,7 +414,7 @@ def weights_sanity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grade_change_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grade changes, students and sections per calendar day."""
     gc = _tables(spark, tables_dir).grade_changes
-    return gc.groupBy(F.to_date("changed_at").alias("day")).agg(
+    return gc.groupBy(utc_date(F.col("changed_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_changes"),
         F.count_distinct("student_id").alias("n_students"),
         F.count_distinct("offering_id").alias("n_offerings"),

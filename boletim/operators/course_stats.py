@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boletim.functions.convert import utc_date
 from boletim.policy import DEFAULT_POLICY, GradingPolicy
 
 SCORE = T.DecimalType(12, 2)
@@ -249,7 +250,7 @@ def grade_posting_latency(assessments: DataFrame, grade_changes: DataFrame, poli
         "_on", parse_assessment_date(F.col("assessed_on"))
     ).where(F.col("_on").isNotNull())
     joined = dated.join(first_seen, ["student_id", "offering_id", "assessment_id"])
-    days = F.datediff(F.to_date(F.col("first_seen")), F.col("_on"))
+    days = F.datediff(utc_date(F.col("first_seen")), F.col("_on"))
     return joined.groupBy("offering_id", "slot").agg(
         F.count(F.lit(1)).alias("n_grades"),
         F.avg(days.cast("double")).alias("mean_days"),
