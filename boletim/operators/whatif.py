@@ -180,3 +180,82 @@ def weights_change_impact(
         (F.col("_old") >= pm).alias("old_passed"),
         (F.col("_new") >= pm).alias("new_passed"),
     )
+
+
+# Reference SQL (DuckDB) for the what-if scores, built on the shared scoring
+# steps (``graded`` holds the best grades before substitution).
+def _graded_with_weights(extra: str) -> str:
+    from boletim.operators.reports import SCORED_SQL
+
+    return SCORED_SQL + """, gw AS (
+    SELECT g.*,
+           COALESCE(CAST(w.w_p1 AS DECIMAL(9,6)), 0) AS w1, COALESCE(CAST(w.w_p2 AS DECIMAL(9,6)), 0) AS w2,
+           COALESCE(CAST(w.w_p3 AS DECIMAL(9,6)), 0) AS w3, COALESCE(CAST(w.w_p4 AS DECIMAL(9,6)), 0) AS w4,
+           COALESCE(CAST(w.w_t1 AS DECIMAL(9,6)), 0) AS v1, COALESCE(CAST(w.w_t2 AS DECIMAL(9,6)), 0) AS v2,
+           COALESCE(CAST(w.w_t3 AS DECIMAL(9,6)), 0) AS v3, COALESCE(CAST(w.w_t4 AS DECIMAL(9,6)), 0) AS v4
+    FROM graded g LEFT JOIN weights w ON w.course_code = g.course_code
+)""" + extra
+
+
+def _raw_sql(p1, p2, p3, p4, t1, t2, t3, t4, s1="sub1", s2="sub2") -> str:
+    def sub(p, s):
+        return f"GREATEST(COALESCE({p}, 0), COALESCE({s}, 0))"
+
+    return (
+        f"{sub(p1, s1)} * w1 + {sub(p2, s1)} * w2 + {sub(p3, s2)} * w3 + {sub(p4, s2)} * w4"
+        f" + COALESCE({t1}, 0) * v1 + COALESCE({t2}, 0) * v2 + COALESCE({t3}, 0) * v3 + COALESCE({t4}, 0) * v4"
+    )
+
+
+_RAW = _raw_sql("p1", "p2", "p3", "p4", "t1", "t2", "t3", "t4")
+_WITHOUT = "COALESCE(p1, 0) * w1 + COALESCE(p2, 0) * w2 + COALESCE(p3, 0) * w3 + COALESCE(p4, 0) * w4 + COALESCE(t1, 0) * v1 + COALESCE(t2, 0) * v2 + COALESCE(t3, 0) * v3 + COALESCE(t4, 0) * v4"
+_GRADED = {
+    "w1": "(p1 IS NOT NULL OR sub1 IS NOT NULL)", "w2": "(p2 IS NOT NULL OR sub1 IS NOT NULL)",
+    "w3": "(p3 IS NOT NULL OR sub2 IS NOT NULL)", "w4": "(p4 IS NOT NULL OR sub2 IS NOT NULL)",
+    "v1": "(t1 IS NOT NULL)", "v2": "(t2 IS NOT NULL)", "v3": "(t3 IS NOT NULL)", "v4": "(t4 IS NOT NULL)",
+}
+_GRADED_W = " + ".join(f"CASE WHEN {c} THEN {w} ELSE 0 END" for w, c in _GRADED.items())
+_REMAINING_W = " + ".join(f"CASE WHEN {c} THEN 0 ELSE {w} END" for w, c in _GRADED.items())
+
+MAKEUP_EFFECT_SQL = _graded_with_weights(f"""
+SELECT student_id, course_code, course_name, CAST(s AS DOUBLE) AS score, CAST(s0 AS DOUBLE) AS score_without,
+       CAST(s - s0 AS DOUBLE) AS lift
+FROM (SELECT *, ROUND({_RAW}, 2) AS s, ROUND({_WITHOUT}, 2) AS s0 FROM gw) WHERE s > s0
+""")
+
+REMAINING_WEIGHT_SQL = _graded_with_weights(f"""
+SELECT student_id, course_code, course_name,
+       CAST({_GRADED_W} AS DECIMAL(12,6)) AS graded_weight, CAST({_REMAINING_W} AS DECIMAL(12,6)) AS remaining_weight
+FROM gw
+""")
+
+# DuckDB divides decimals in binary floating point, so the needed average is
+# rounded with exact integer arithmetic: n / d in hundredths, half up.
+NEEDED_GRADE_TO_PASS_SQL = _graded_with_weights(f"""
+SELECT student_id, course_code, course_name, CAST(ROUND(raw, 2) AS DOUBLE) AS score, rem AS remaining_weight,
+       CAST(h AS DOUBLE) / 100 AS needed_average, h <= 1000 AS reachable
+FROM (
+    SELECT *, (2 * n * 100 + d) // (2 * d) AS h
+    FROM (
+        SELECT *, CAST((6 - raw) * 10000000000 AS HUGEINT) AS n, CAST(rem * 1000000 AS HUGEINT) * 10000 AS d
+        FROM (SELECT *, {_RAW} AS raw, CAST({_REMAINING_W} AS DECIMAL(12,6)) AS rem FROM gw)
+        WHERE ROUND(raw, 2) < 6 AND rem > 0
+    )
+)
+""")
+
+_BEST = _raw_sql(*[f"CASE WHEN {_GRADED[w]} THEN {g} ELSE 10 END" for w, g in zip(_GRADED, ("p1", "p2", "p3", "p4", "t1", "t2", "t3", "t4"))])
+
+BEST_WORST_SCORE_SQL = _graded_with_weights(f"""
+SELECT student_id, course_code, course_name, CAST(ROUND({_RAW}, 2) AS DOUBLE) AS score,
+       CAST(ROUND({_BEST}, 2) AS DOUBLE) AS best_score, ROUND({_BEST}, 2) >= 6 AS can_still_pass
+FROM gw
+""")
+
+_RESCUE = _raw_sql("p1", "p2", "p3", "p4", "t1", "t2", "t3", "t4", "COALESCE(sub1, 10)", "COALESCE(sub2, 10)")
+
+MAKEUP_RESCUE_SQL = _graded_with_weights(f"""
+SELECT student_id, course_code, course_name, CAST(ROUND({_RAW}, 2) AS DOUBLE) AS score,
+       CAST(ROUND({_RESCUE}, 2) AS DOUBLE) AS rescue_score, ROUND({_RESCUE}, 2) >= 6 AS rescued
+FROM gw WHERE ROUND({_RAW}, 2) < 6 AND (sub1 IS NULL OR sub2 IS NULL)
+""")

@@ -39,3 +39,23 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     got = job(spark, d).collect()
     exp = duck(d).execute(sql).fetchall()
     assert_same_rows(got, exp)
+
+
+WHATIF_CASES = [
+    (jobs.makeup_effect, "MAKEUP_EFFECT_SQL"),
+    (jobs.remaining_weight, "REMAINING_WEIGHT_SQL"),
+    (jobs.needed_grade_to_pass, "NEEDED_GRADE_TO_PASS_SQL"),
+    (jobs.best_worst_score, "BEST_WORST_SCORE_SQL"),
+    (jobs.makeup_rescue, "MAKEUP_RESCUE_SQL"),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,name", WHATIF_CASES, ids=[c[1] for c in WHATIF_CASES])
+def test_whatif_matches_reference_sql(spark, data_root, folder, job, name):
+    from boletim.operators import whatif
+
+    d = str(data_root / folder)
+    got = job(spark, d).collect()
+    exp = duck(d).execute(getattr(whatif, name)).fetchall()
+    assert_same_rows(got, exp)
