@@ -39,3 +39,53 @@ def test_refresh_weights_matches_replay(spark, folder, replayed):
     cols = ("course_code", "w_p1", "w_p2", "w_p3", "w_p4", "w_t1", "w_t2", "w_t3", "w_t4")
     exp = [tuple(r[c] for c in cols) for r in replayed.weights]
     assert_same_rows(got, exp)
+
+
+def test_single_load_upserts(spark, folder):
+    from tests.replay_model import Replay as R
+
+    rp = R(folder)
+    first = rp.loads[0]
+    rp.lines = {}
+    rp.apply(first)
+    got_o = jobs.upsert_offerings(spark, folder).collect()
+    assert_same_rows(got_o, [tuple(r[c] for c in OCOLS) for r in rp.offerings.all()])
+    got_a = jobs.upsert_assessments(spark, folder).collect()
+    assert_same_rows(got_a, [tuple(r[c] for c in ACOLS) for r in rp.assessments.all()])
+
+
+def test_apply_overrides_alone(spark, folder):
+    from tests.replay_model import Replay as R, assessment_from_line, rows as table_rows
+
+    rp = R(folder)
+    for ln in sorted(table_rows(folder, "override_lines"), key=lambda r: (r["load_id"], r["student_id"], r["line_no"])):
+        row, good = assessment_from_line(ln)
+        if good:
+            rp.assessments.put(row)
+    assert_same_rows(jobs.apply_overrides(spark, folder).collect(), [tuple(r[c] for c in ACOLS) for r in rp.assessments.all()])
+
+
+def test_grade_change_log_first_load(spark, folder):
+    import datetime
+
+    from tests.replay_model import Replay as R, best_grade, rows as table_rows
+
+    rp = R(folder)
+    before = {k: best_grade(v) for k, v in rp.assessments.by_key.items()}
+    first = rp.loads[0]
+    rp.apply(first)
+    last = {}
+    for r in table_rows(folder, "grade_changes"):
+        last[r["student_id"]] = max(last.get(r["student_id"], 0), r["change_id"])
+    changed = []
+    for k, v in rp.assessments.by_key.items():
+        g = best_grade(v)
+        if g is not None and (k not in before or before[k] != g):
+            changed.append((k, v[0]["assessment_id"], g))
+    changed.sort(key=lambda c: (c[0][0], c[0][1], c[0][2].encode()))
+    at = datetime.datetime(2026, 8, 3, 2, 0) + datetime.timedelta(days=first - 1)
+    expected, counter = [], dict(last)
+    for (sid, oid, slot), aid, g in changed:
+        counter[sid] = counter.get(sid, 0) + 1
+        expected.append((counter[sid], sid, oid, aid, slot, g, at))
+    assert_same_rows(jobs.grade_change_log(spark, folder).collect(), expected)
