@@ -259,3 +259,41 @@ SELECT student_id, course_code, course_name, CAST(ROUND({_RAW}, 2) AS DOUBLE) AS
        CAST(ROUND({_RESCUE}, 2) AS DOUBLE) AS rescue_score, ROUND({_RESCUE}, 2) >= 6 AS rescued
 FROM gw WHERE ROUND({_RAW}, 2) < 6 AND (sub1 IS NULL OR sub2 IS NULL)
 """)
+
+
+def _accepted_weight_cell(c: str) -> str:
+    blank = f"({c} IS NULL OR trim({c}) = '')"
+    dot = f"regexp_full_match({c}, '" + r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*" + "')"
+    return f"({blank} OR ({dot} AND TRY_CAST(trim({c}) AS DECIMAL(9,6)) IS NOT NULL))"
+
+
+_PESOS = ("peso_p1", "peso_p2", "peso_p3", "peso_p4", "peso_t1", "peso_t2", "peso_t3", "peso_t4")
+
+WEIGHTS_CHANGE_IMPACT_SQL = _graded_with_weights("").split(", gw AS (")[0] + f""", newest AS (
+    SELECT cod_disc AS course_code,
+           {", ".join(f"CASE WHEN trim({c}) = '' THEN NULL ELSE CAST(trim({c}) AS DECIMAL(9,6)) END AS w_{c[5:]}" for c in _PESOS)}
+    FROM weight_lines
+    WHERE load_id = (SELECT MAX(load_id) FROM weight_lines)
+      AND {" AND ".join(_accepted_weight_cell(c) for c in _PESOS)}
+), both_weights AS (
+    SELECT 'old' AS side, course_code, w_p1, w_p2, w_p3, w_p4, w_t1, w_t2, w_t3, w_t4 FROM weights
+    UNION ALL
+    SELECT 'new', course_code, w_p1, w_p2, w_p3, w_p4, w_t1, w_t2, w_t3, w_t4 FROM newest
+), sides AS (
+    SELECT f.student_id, f.course_code, f.course_name, f.side,
+           MIN(ROUND(
+               f.p1 * COALESCE(CAST(w.w_p1 AS DECIMAL(9,6)), 0) + f.p2 * COALESCE(CAST(w.w_p2 AS DECIMAL(9,6)), 0)
+             + f.p3 * COALESCE(CAST(w.w_p3 AS DECIMAL(9,6)), 0) + f.p4 * COALESCE(CAST(w.w_p4 AS DECIMAL(9,6)), 0)
+             + f.t1 * COALESCE(CAST(w.w_t1 AS DECIMAL(9,6)), 0) + f.t2 * COALESCE(CAST(w.w_t2 AS DECIMAL(9,6)), 0)
+             + f.t3 * COALESCE(CAST(w.w_t3 AS DECIMAL(9,6)), 0) + f.t4 * COALESCE(CAST(w.w_t4 AS DECIMAL(9,6)), 0), 2)) AS s
+    FROM (SELECT *, 'old' AS side FROM final UNION ALL SELECT *, 'new' AS side FROM final) f
+    LEFT JOIN both_weights w ON w.side = f.side AND w.course_code = f.course_code
+    GROUP BY ALL
+)
+SELECT o.student_id, o.course_code, o.course_name, CAST(o.s AS DOUBLE) AS old_score, CAST(n.s AS DOUBLE) AS new_score,
+       o.s >= 6 AS old_passed, n.s >= 6 AS new_passed
+FROM sides o JOIN sides n
+  ON o.side = 'old' AND n.side = 'new' AND o.student_id = n.student_id
+ AND o.course_code = n.course_code AND o.course_name IS NOT DISTINCT FROM n.course_name
+WHERE o.s <> n.s
+"""

@@ -47,6 +47,7 @@ WHATIF_CASES = [
     (jobs.needed_grade_to_pass, "NEEDED_GRADE_TO_PASS_SQL"),
     (jobs.best_worst_score, "BEST_WORST_SCORE_SQL"),
     (jobs.makeup_rescue, "MAKEUP_RESCUE_SQL"),
+    (jobs.weights_change_impact, "WEIGHTS_CHANGE_IMPACT_SQL"),
 ]
 
 
