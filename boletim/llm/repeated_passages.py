@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boletim.llm.groups import whole_groups
 from boletim.llm.wordcodes import WordBatch, mix, ngram_codes, word_batches
 from boletim.session import new_work_dir
 
@@ -150,21 +151,8 @@ def _tree_spans(group: pa.Table, length: int) -> pa.RecordBatch:
 
 def _grouped_spans(stretches: DataFrame, length: int) -> DataFrame:
     def build(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for record in records:
-            seeds = record.column("seed").to_numpy()
-            if sum(map(len, held)) >= BATCH_STRETCHES:
-                # End the batch where its last group ends.
-                ends = int(np.searchsorted(seeds, held[-1].column("seed")[-1].as_py(), "right"))
-                held.append(record.slice(0, ends))
-                if ends < len(record):
-                    yield _tree_spans(pa.Table.from_batches(held), length)
-                    held = []
-                record = record.slice(ends)
-            if len(record):
-                held.append(record)
-        if held:
-            yield _tree_spans(pa.Table.from_batches(held), length)
+        for group, _ in whole_groups(records, ["seed"], BATCH_STRETCHES):
+            yield _tree_spans(group, length)
 
     return stretches.repartition("seed").sortWithinPartitions("seed").mapInArrow(build, SPANS)
 

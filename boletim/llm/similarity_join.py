@@ -7,13 +7,15 @@ on all of at least one fragment. Documents are therefore joined on the digest
 of each fragment's content: no pair is missed, and documents that merely share
 a common passage rarely meet.
 
-The candidates are then counted: the overlap of a pair is found for one part of
-the order after the other and summed, and a pair is given up as soon as it
-misses too much.
-
-Copies have one digest and count as one set. In a group of near copies every
-set is compared with the group's first one; only sets that this leaves apart
-are compared with each other.
+Sets that meet are compared by their numbers of n-grams in 256 parts of the
+order: these differ by no more than the sets do. Pairs that pass are counted:
+the overlap is found for one part of the order after the other and summed, and
+a pair is given up as soon as it misses too much.
+
+Copies have one digest and count as one set. Of the sets that meet, each is
+first counted against a few leaders; only sets that this leaves in different
+components are then compared with each other, so a large group of near copies
+takes no count of every pair. Long lists are compared in blocks.
 """
 
 from __future__ import annotations
@@ -25,11 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boletim.llm.groups import whole_groups
 from boletim.llm.wordcodes import mix, ngram_codes, word_batches
 from boletim.operators.components import connected_components
 from boletim.session import cut_lineage, new_work_dir
 
 PARTS = 4
+BLOCK = 1500
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -139,6 +143,54 @@ def _fragment_rows(documents: DataFrame, n: int, least: int, text: str) -> DataF
     return documents.select(text).mapInArrow(cut, "digest bigint, set_code bigint")
 
 
+def _profiles(texts: DataFrame, n: int) -> DataFrame:
+    """(set_code, size, profile): n-grams in each of 256 parts of the order, 255 at most."""
+
+    def count(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for record in records:
+            for first, bounds, codes in shingle_sets(record.column(1), n):
+                sizes = np.diff(bounds)
+                part = np.repeat(np.arange(len(sizes)), sizes) * 256 + (codes >> np.uint64(56)).astype(np.int64)
+                parts = np.minimum(np.bincount(part, minlength=256 * len(sizes)), 255).astype(np.uint8).reshape(-1, 256)
+                names = record.column(0).slice(first, len(sizes))
+                yield pa.RecordBatch.from_arrays([names, pa.array(sizes), pa.array([p.tobytes() for p in parts], pa.binary())], ["set_code", "size", "profile"])
+
+    return texts.select("set_code", "text").mapInArrow(count, "set_code bigint, size bigint, profile binary")
+
+
+def _candidates(lists: DataFrame, profiles: DataFrame, least: int, leaders_only: bool) -> DataFrame:
+    """Pairs (a, b) of sets in one list and different components whose profiles
+    allow the similarity; with ``leaders_only``, those of each set with leaders.
+    A set leads if no leader before it is close enough."""
+    keys = ["digest", "low", "high"]
+    block = F.pmod(F.xxhash64("set_code"), F.col("blocks"))
+    others = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    rows = lists.withColumn("block", block).withColumn("other", F.explode(others)).where("blocks = 1 OR block != other")
+    rows = rows.select("digest", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set_code", "component")
+
+    def compare(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(records, keys):
+            names, sizes, component = (table.column(c).to_numpy() for c in ("set_code", "size", "component"))
+            profiles = np.frombuffer(b"".join(table.column("profile").to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16)
+            found = [np.zeros((2, 0), np.int64)]
+            for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                led = np.zeros(last - first, bool)
+                for i in range(first, last - 1):
+                    if leaders_only and led[i - first]:
+                        continue
+                    after = np.arange(i + 1, last)
+                    after = after[component[after] != component[i]]
+                    differing = np.abs(profiles[after] - profiles[i]).sum(1)
+                    near = after[(100 + least) * differing <= (100 - least) * (sizes[after] + sizes[i])]
+                    led[near - first] = True
+                    found.append(np.stack([np.full(len(near), names[i]), names[near]]))
+            a, b = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    held = rows.join(profiles, "set_code").repartition(*keys).sortWithinPartitions(*keys, "set_code")
+    return held.mapInArrow(compare, "a bigint, b bigint").distinct()
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, n: int, least: int) -> DataFrame:
     """The pairs (a, b) of set codes whose similarity is high enough."""
 
@@ -190,25 +242,22 @@ def similar_groups(documents: DataFrame, n: int = 5, least: int = 80, key: str =
     whole = Window.partitionBy("digest")
     (
         _fragment_rows(rows, n, least, "text")
-        .withColumns({"leader": F.min("set_code").over(whole), "last": F.max("set_code").over(whole)})
-        .where("leader < last")
-        .select("digest", "set_code", "leader")
+        .withColumns({"first": F.min("set_code").over(whole), "last": F.max("set_code").over(whole)})
+        .where("first < last")
+        .select("digest", "set_code")
         .distinct()
         .write.parquet(folder)
     )
     met = documents.sparkSession.read.parquet(folder)
     chosen = members.join(met.select("set_code").distinct(), "set_code").groupBy("set_code").agg(F.min("row_code").alias("row_code"))
     texts = cut_lineage(rows.join(chosen, "row_code").dropDuplicates(["set_code"]).select("set_code", "text"))
-    first = met.where("set_code > leader").select(F.col("leader").alias("a"), F.col("set_code").alias("b")).distinct()
-    links = cut_lineage(_similar(first, texts, n, least))
-    found = connected_components(links)
-    apart = met.where("set_code > leader").join(found.withColumnRenamed("node", "set_code"), "set_code", "left")
-    apart = apart.select("digest", "set_code", F.coalesce("component", "set_code").alias("component"))
-    mixed = apart.groupBy("digest").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
-    apart = cut_lineage(apart.join(mixed.select("digest"), "digest"))
-    other = apart.selectExpr("digest", "set_code AS b", "component AS _other")
-    rest = apart.withColumnRenamed("set_code", "a").join(other, "digest").where("a < b AND component != _other").select("a", "b").distinct()
-    links = links.unionAll(_similar(rest, texts, n, least))
+    profiles = cut_lineage(_profiles(texts, n))
+    blocks = met.groupBy("digest").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    lists = met.join(blocks, "digest")
+    links = cut_lineage(_similar(_candidates(lists.withColumn("component", F.col("set_code")), profiles, least, True), texts, n, least))
+    found = connected_components(links).withColumnRenamed("node", "set_code")
+    lists = lists.join(found, "set_code", "left").withColumn("component", F.coalesce("component", "set_code"))
+    links = links.unionAll(_similar(_candidates(lists, profiles, least, False), texts, n, least))
     group = F.coalesce("component", "set_code")
     joined = cut_lineage(
         members.join(connected_components(links).withColumnRenamed("node", "set_code"), "set_code", "left").withColumn("_group", group)
