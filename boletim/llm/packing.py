@@ -17,6 +17,8 @@ lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -30,7 +32,8 @@ from boletim.llm.tokenizer_files import broadcast_file, tokenizer
 WINDOW = 4096
 GROUP_TOKENS = 1 << 21
 BATCH_BYTES = 4 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+CLOSED_WORD = re.compile(rb"([a-z\x80-\xff]*[a-z])([!-&(-/:-@\[-`{-~]+)")
 PIECES = (
     "start bigint, length bigint, ids binary, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, sequence_length bigint"
@@ -40,11 +43,13 @@ Piece = tuple[int, int, int]  # document, first token, length
 Placed = tuple[int, int, int, int, int]  # document, first token, length, sequence, offset
 
 
-def closest_fill(counts: dict[int, int], space: int) -> dict[int, int]:
-    """The multiset of available lengths whose sum is the largest within ``space``."""
+def closest_fill(lengths: list[int], counts: dict[int, int], space: int) -> dict[int, int]:
+    """The multiset of available lengths whose sum is the largest within
+    ``space``. ``lengths`` is in ascending order and may name used-up ones."""
     reached, steps, limit = 1, [], (1 << (space + 1)) - 1
-    for length in sorted(counts, reverse=True):
-        left, part = min(counts[length], space // length), 1
+    for i in range(bisect_right(lengths, space) - 1, -1, -1):
+        length = lengths[i]
+        left, part = min(counts.get(length, 0), space // length), 1
         while left and not reached >> space & 1:
             part = min(part, left)
             steps.append((length, part, reached))
@@ -64,11 +69,12 @@ def closest_fill(counts: dict[int, int], space: int) -> dict[int, int]:
 def plan_windows(counts: dict[int, int], window: int, max_slack: int) -> list[tuple[dict[int, int], int]]:
     """Combinations of lengths and how often each is used. Lengths for which
     no combination comes within ``max_slack`` of the window are left over."""
-    counts, plan = dict(counts), []
-    for longest in sorted(counts, reverse=True):
-        while counts.get(longest):
-            rest = {n: c - (n == longest) for n, c in counts.items() if n <= longest and c > (n == longest)}
-            used = Counter(closest_fill(rest, window - longest))
+    counts, lengths, plan = dict(counts), sorted(counts), []
+    for longest in reversed(lengths):
+        while counts[longest]:
+            counts[longest] -= 1
+            used = Counter(closest_fill(lengths, counts, window - longest))
+            counts[longest] += 1
             used[longest] += 1
             if window - sum(n * c for n, c in used.items()) > max_slack:
                 break
@@ -76,8 +82,6 @@ def plan_windows(counts: dict[int, int], window: int, max_slack: int) -> list[tu
             plan.append((dict(used), times))
             for n, c in used.items():
                 counts[n] -= c * times
-                if not counts[n]:
-                    del counts[n]
     return plan
 
 
@@ -142,16 +146,20 @@ class Packer:
 class WordIds(dict):
     """Token ids (little-endian 32-bit) of blank-separated words.
 
-    The tokenizer drops white space and never joins text across it, so the ids
-    of a text are those of its words, and repeated words are tokenised once.
+    The tokenizer drops white space and never joins text across it, nor a
+    letter with punctuation after it. So the ids of a text are those of its
+    words and their closing punctuation, and each is tokenised once.
     """
 
     def learn(self, model, words: set[bytes]) -> None:
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = list(words - self.keys())
+        closed = [(w, m[1], m[2]) for w in words - self.keys() if (m := CLOSED_WORD.fullmatch(w))]
+        new = words.difference((w for w, *_ in closed)).union((p for _, *parts in closed for p in parts))
+        new = list(new - self.keys())
         for word, found in zip(new, model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
             self[word] = np.array(found.ids, "<u4").tobytes()
+        self.update((word, self[core] + self[end]) for word, core, end in closed)
 
 
 _WORD_IDS: dict[int, WordIds] = {}
@@ -167,11 +175,12 @@ def text_ids(texts: list[bytes], vocabulary: str) -> Iterator[bytes]:
         while last < len(texts) and (last == first or size + len(texts[last]) <= BATCH_BYTES):
             size += len(texts[last])
             last += 1
-        split = [text.split() for text in texts[first:last]]
+        # Special strings are known by their case; the tokenizer lowers all else itself.
+        split = [(text if b"<|" in text else text.lower()).split() for text in texts[first:last]]
         words = set()
         words.update(*split)
         ids.learn(model, words)
-        yield from (b"".join(map(ids.__getitem__, words)) for words in split)
+        yield from (b"".join(map(ids.__getitem__, text)) for text in split)
         first = last
 
 

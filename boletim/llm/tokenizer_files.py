@@ -31,4 +31,5 @@ def broadcast_file(spark: SparkSession, path: str) -> Broadcast:
 
 @lru_cache(maxsize=2)
 def tokenizer(text: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
     return Tokenizer.from_str(text)
