@@ -72,6 +72,10 @@ class Fragments:
         while borders[-1] < 1 << 40:
             borders.append(borders[-1] + max(1, borders[-1] // 2))
         self.borders = np.array(borders)
+        # Spare fragments, so that even the smallest sets of a class, spread by
+        # chance, fill more fragments than a similar set can spoil.
+        load = least / 150 / (2 * (100 - least) / (100 + least)) if least < 100 else np.inf
+        self.spare = next(f for f in np.arange(1.04, 20, 0.02) if least == 100 or f * (1 - np.exp(-load / f)) >= 1.04) - 1
 
     def digests(self, bounds: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, digest) pairs."""
@@ -85,7 +89,7 @@ class Fragments:
     def _cut(self, bounds: np.ndarray, codes: np.ndarray, rows: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         largest = self.borders[kind + 1] - 1
         differing = (100 - self.least) * 2 * largest // (100 + self.least)  # at most, between similar sets
-        pieces = differing + 1 + differing // 12
+        pieces = differing + 1 + (differing * self.spare).astype(np.int64)
         found_rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         # Empty fragments tell nothing. A set that fills too few is cut again, more finely.
         while len(rows):
@@ -250,13 +254,17 @@ def similar_groups(documents: DataFrame, n: int = 5, least: int = 80, key: str =
     )
     met = documents.sparkSession.read.parquet(folder)
     chosen = members.join(met.select("set_code").distinct(), "set_code").groupBy("set_code").agg(F.min("row_code").alias("row_code"))
-    texts = cut_lineage(rows.join(chosen, "row_code").dropDuplicates(["set_code"]).select("set_code", "text"))
+    texts = cut_lineage(rows.join(chosen, "row_code").dropDuplicates(["row_code"]).select("set_code", "text"))
     profiles = cut_lineage(_profiles(texts, n))
-    blocks = met.groupBy("digest").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    lists = met.join(blocks, "digest")
+    # Similar sets meet in many fragments; lists of the same sets are compared once.
+    content = met.groupBy("digest").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_code")).alias("content"))
+    chosen = content.groupBy("content", "n").agg(F.min("digest").alias("digest"))
+    lists = cut_lineage(met.join(chosen.select("digest", F.ceil(F.col("n") / BLOCK).alias("blocks")), "digest"))
     links = cut_lineage(_similar(_candidates(lists.withColumn("component", F.col("set_code")), profiles, least, True), texts, n, least))
     found = connected_components(links).withColumnRenamed("node", "set_code")
     lists = lists.join(found, "set_code", "left").withColumn("component", F.coalesce("component", "set_code"))
+    apart = lists.groupBy("digest").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+    lists = lists.join(apart.select("digest"), "digest")
     links = links.unionAll(_similar(_candidates(lists, profiles, least, False), texts, n, least))
     group = F.coalesce("component", "set_code")
     joined = cut_lineage(
