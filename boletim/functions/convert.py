@@ -16,6 +16,10 @@ from pyspark.sql import types as T
 # with an exponent (JSON numbers may be printed that way).
 DOT_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# Whole numbers, with or without a zero fraction. Looked up as text, since a cast
+# would round a long fraction away.
+WHOLE_PATTERN = r"^\s*[+-]?([0-9]+\.?0*|\.0+)\s*$"
+
 _WIDE = T.DecimalType(38, 6)
 
 
@@ -27,7 +31,8 @@ def is_blank(c: Column) -> Column:
 def integral_id(c: Column) -> Column:
     """Text to BIGINT for identifiers: '40001234' and '40001234.0' convert;
     fractional values, other text and blanks give NULL."""
-    d = F.when(c.rlike(DOT_DECIMAL_PATTERN), c.try_cast(_WIDE))
+    whole = c.rlike(WHOLE_PATTERN) | c.rlike("[eE]")
+    d = F.when(c.rlike(DOT_DECIMAL_PATTERN) & whole, c.try_cast(_WIDE))
     return F.when(~is_blank(c) & (d == F.floor(d)), d.try_cast(T.LongType()))
 
 

@@ -2,9 +2,8 @@
 
 * ``approx_score_quantiles`` uses Spark's mergeable quantile sketch
   (``percentile_approx``) with a rank error well under one percent.
-* ``approx_distinct_students_per_course`` uses HyperLogLog++ and counts
-  exactly the codes whose estimate is small, where an estimate could be off
-  by one.
+* ``approx_distinct_students_per_course`` uses one theta sketch per code, large
+  enough to count small courses exactly.
 * ``approx_frequent_failed_courses`` needs no sketch: the number of course
   codes is small, so a grouped count with map-side combine is both exact and
   cheaper than a heavy-hitters summary.
@@ -25,7 +24,7 @@ from boletim.policy import DEFAULT_POLICY, GradingPolicy
 from boletim.session import broadcast_if_small
 
 QUANTILE_ACCURACY = 10_000
-SMALL_DISTINCT = 1_000
+SKETCH_SIZE = 15
 HASH_BUCKETS = 1 << 20
 
 
@@ -36,26 +35,20 @@ def approx_score_quantiles(summary: DataFrame, points=(0.5, 0.9)) -> DataFrame:
     return agg.select("course_code", "n_rows", *cols)
 
 
-def approx_distinct_students_per_course(offerings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    coded = offerings.where(F.col("course_code").isNotNull()).select("course_code", "student_id")
-    est = coded.groupBy("course_code").agg(F.approx_count_distinct("student_id", rsd).alias("approx_students"))
-    small = est.where(F.col("approx_students") <= SMALL_DISTINCT).select("course_code")
-    exact = (
-        coded.join(broadcast_if_small(small), "course_code", "left_semi")
-        .groupBy("course_code")
-        .agg(F.count_distinct("student_id").alias("_exact"))
-    )
-    return est.join(exact, "course_code", "left").select(
-        "course_code", F.coalesce("_exact", "approx_students").cast("bigint").alias("approx_students")
-    )
+def approx_distinct_students_per_course(offerings: DataFrame) -> DataFrame:
+    """Distinct students per course code from one sketch each: exact up to
+    about 2 ** ``SKETCH_SIZE`` students, within about one percent beyond."""
+    coded = offerings.where(F.col("course_code").isNotNull())
+    sketch = F.theta_sketch_agg("student_id", SKETCH_SIZE)
+    return coded.groupBy("course_code").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("approx_students"))
 
 
 def approx_frequent_failed_courses(summary: DataFrame, share: float = 0.01, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
     failing = summary.where(F.col("status") != F.lit(policy.passed_label))
     counts = failing.groupBy("course_code").agg(F.count(F.lit(1)).alias("approx_failing"))
-    # The total is one number; reading it to the driver keeps the threshold a literal.
-    total = failing.count()
-    return counts.where(F.col("approx_failing") >= F.lit(total * share)).select("course_code", "approx_failing")
+    # One row per course of the catalog: small enough for a window over all of them.
+    total = F.sum("approx_failing").over(Window.partitionBy())
+    return counts.withColumn("_total", total).where(F.col("approx_failing") >= F.col("_total") * share).drop("_total")
 
 
 def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int, columns) -> DataFrame:

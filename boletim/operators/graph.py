@@ -1,13 +1,8 @@
 """Sections linked by shared students, for exam scheduling.
 
-Two sections are linked when one student is enrolled in both. Emitting those
-links would pair every two students of a large section, so the components
-are found on the bipartite student-section graph instead: every section
-starts with its own id as label, each student takes the smallest label of
-their sections, each section the smallest label of its students, until no
-label changes. Each round is two grouped minimums (combined map-side), the
-section labels are small enough to broadcast, and the labels are
-checkpointed every round so the plan does not grow with the rounds.
+Two sections are linked when one student is enrolled in both. Pairing every two
+sections of a student is not needed for components: each section is linked to
+the student's smallest one, which gives one edge per enrollment at most.
 """
 
 from __future__ import annotations
@@ -15,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boletim.operators.components import connected_components
 from boletim.operators.course_stats import IN_PROGRESS
-from boletim.session import broadcast_if_small, cut_lineage
-
-MAX_ROUNDS = 200
+from boletim.session import cut_lineage
 
 
 def enrollment_edges(offerings: DataFrame, status: str = IN_PROGRESS) -> DataFrame:
@@ -29,39 +23,19 @@ def enrollment_edges(offerings: DataFrame, status: str = IN_PROGRESS) -> DataFra
     )
 
 
-def connected_sections(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
-    """(section labels, student labels) once no label changes."""
-    edges = cut_lineage(edges)
-    sections = cut_lineage(edges.select("offering_id").distinct().withColumn("label", F.col("offering_id")))
-    students = None
-    for _ in range(max_rounds):
-        students = cut_lineage(
-            edges.join(broadcast_if_small(sections), "offering_id").groupBy("student_id").agg(F.min("label").alias("label"))
-        )
-        proposed = edges.join(students, "student_id").groupBy("offering_id").agg(F.min("label").alias("_new"))
-        updated = cut_lineage(
-            sections.join(proposed, "offering_id", "left").select(
-                "offering_id", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label")
-            )
-        )
-        changed = updated.join(sections.withColumnRenamed("label", "_old"), "offering_id").where(
-            F.col("label") != F.col("_old")
-        )
-        sections = updated
-        if changed.isEmpty():
-            break
-    return sections, students
-
-
 def co_enrollment_components(offerings: DataFrame) -> DataFrame:
     """Per in-progress section: its component (smallest section id in it), the
     number of sections and the distinct students of the component."""
-    sections, students = connected_sections(enrollment_edges(offerings))
-    sizes = sections.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    people = students.groupBy("label").agg(F.count(F.lit(1)).alias("n_students"))
-    return sections.join(sizes, "label").join(people, "label", "left").select(
-        "offering_id",
-        F.col("label").alias("component_id"),
-        "component_size",
-        F.coalesce("n_students", F.lit(0)).cast("bigint").alias("n_students"),
+    enrolled = cut_lineage(enrollment_edges(offerings))
+    # Rows without a student show no shared student, so they link nothing.
+    firsts = enrolled.groupBy("student_id").agg(F.min("offering_id").alias("first"))
+    edges = enrolled.join(firsts, "student_id").select(F.col("offering_id").alias("a"), F.col("first").alias("b")).distinct()
+    found = connected_components(edges).withColumnRenamed("node", "offering_id")
+    sections = enrolled.select("offering_id").distinct().join(found, "offering_id", "left")
+    sections = cut_lineage(sections.withColumn("component_id", F.coalesce("component", "offering_id")).drop("component"))
+    sizes = sections.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    named = firsts.join(sections, F.col("first") == F.col("offering_id"))
+    people = named.groupBy("component_id").agg(F.count("student_id").alias("n_students"))
+    return sections.join(sizes, "component_id").join(people, "component_id", "left").select(
+        "offering_id", "component_id", "component_size", F.coalesce("n_students", F.lit(0)).cast("bigint").alias("n_students")
     )

@@ -32,6 +32,8 @@ DOCUMENT_SCHEMA = T.StructType(
     [T.StructField("data", T.ArrayType(ITEM_SCHEMA)), T.StructField("_corrupt", T.StringType())]
 )
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 ITEM_COLUMNS = tuple(f.lower() for f in FEED_FIELDS)
 DOC_COLUMNS = ("doc_id", "student_id", "load_id", "received_at")
 
@@ -42,7 +44,8 @@ CHECKED_FIELDS = (("idturmadisc", "id"), ("codprova", "id"), ("valor", "grade"),
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Adds ``valid`` (the body is well-formed JSON) and ``items`` (NULL unless
-    the body has a data array of objects). Other top-level keys and extra item
+    the body has a data array; an element that is not an object is an item
+    of NULLs). Other top-level keys and extra item
     keys are ignored.
 
     Every body is parsed once, by ``from_json``. Only a body that parser flags
@@ -50,11 +53,15 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     which tells well-formed JSON of another shape (valid, no items) from
     broken text (invalid) without a second full parse of every document."""
     parsed = documents.withColumn(
-        "_p", F.from_json(F.col("body"), DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+        "_p", F.from_json(F.col("body"), DOCUMENT_SCHEMA, STRICT_JSON | {"columnNameOfCorruptRecord": "_corrupt"})
     )
     clean = F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
     valid = F.when(clean, F.lit(True)).otherwise(F.expr("try_parse_json(body)").isNotNull())
-    return parsed.withColumn("valid", valid).withColumn("items", F.when(clean, F.col("_p.data"))).drop("_p")
+    # One element that is not an object must not cost the others: read them singly.
+    elements = F.from_json("body", "data array<string>", STRICT_JSON)["data"]
+    singly = F.transform(elements, lambda e: F.from_json(e, ITEM_SCHEMA, STRICT_JSON))
+    items = F.when(clean, F.col("_p.data")).when(valid, singly)
+    return parsed.withColumn("valid", valid).withColumn("items", items).drop("_p")
 
 
 def invalid_documents(parsed: DataFrame) -> DataFrame:
