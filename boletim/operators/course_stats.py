@@ -386,19 +386,21 @@ GROUP BY d.offering_id, d.slot
 """
 
 EXAM_CORRELATION_SQL = """
-WITH wide AS (
-    SELECT o.student_id, o.course_code, o.course_name,
-           MAX(CASE WHEN a.slot = 'P1' THEN a.grade END) AS p1,
-           MAX(CASE WHEN a.slot = 'P2' THEN a.grade END) AS p2
-    FROM offerings o LEFT JOIN assessments a
-      ON a.student_id = o.student_id AND a.offering_id = o.offering_id
-    WHERE o.course_code IS NOT NULL
+WITH exams AS (
+    SELECT student_id, course_code, course_name, slot, CAST(MAX(grade) AS DOUBLE) AS grade
+    FROM offerings JOIN (SELECT student_id, offering_id, slot, grade FROM assessments) USING (student_id, offering_id)
+    WHERE course_code IS NOT NULL AND slot IN ('P1', 'P2') AND grade IS NOT NULL
     GROUP BY ALL
+), pairs AS (
+    SELECT a.course_code, a.grade AS first_exam, b.grade AS second_exam
+    FROM exams a JOIN exams b
+      ON a.slot = 'P1' AND b.slot = 'P2' AND a.student_id = b.student_id
+     AND a.course_code = b.course_code AND a.course_name IS NOT DISTINCT FROM b.course_name
 )
 SELECT course_code, COUNT(*) AS n_pairs,
-       CASE WHEN COUNT(*) >= 3 AND VAR_SAMP(CAST(p1 AS DOUBLE)) > 0 AND VAR_SAMP(CAST(p2 AS DOUBLE)) > 0
-            THEN CORR(CAST(p1 AS DOUBLE), CAST(p2 AS DOUBLE)) END AS corr_p1_p2
-FROM wide WHERE p1 IS NOT NULL AND p2 IS NOT NULL GROUP BY course_code
+       CASE WHEN COUNT(*) >= 3 AND VAR_SAMP(first_exam) > 0 AND VAR_SAMP(second_exam) > 0
+            THEN CORR(first_exam, second_exam) END AS corr_p1_p2
+FROM pairs GROUP BY course_code
 """
 
 GRADE_CHANGE_COUNTS_DAILY_SQL = """

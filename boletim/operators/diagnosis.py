@@ -66,17 +66,12 @@ def render_report_text(summary: DataFrame) -> DataFrame:
 def prompt_parts(policy: GradingPolicy = DEFAULT_POLICY) -> tuple[str, str]:
     """The text before and after each student's table."""
     mark = f"{policy.pass_mark:.1f}"
-    before = (
-        "Você é um analista de desempenho educacional. A tabela a seguir mostra, "
-        "para cada disciplina de um estudante, a meta de aprovação, a nota ponderada "
-        "atual e a situação.\n\n"
-    )
+    before = "Responda como analista de desempenho educacional. Notas de um estudante, uma disciplina por linha:\n\n"
     after = (
-        "\n\nEscreva a resposta em três seções numeradas:\n"
-        "1. Resumo executivo: um panorama do desempenho do estudante no período.\n"
-        f"2. Análise de risco: as disciplinas mais abaixo da meta de aprovação ({mark}) "
-        "e a prioridade de cada uma.\n"
-        "3. Plano de ação: os próximos passos concretos para recuperar as notas.\n"
+        "\n\nUse somente estes dados e numere as três partes da resposta:\n"
+        "1. Resumo executivo, em um parágrafo.\n"
+        f"2. Análise de risco: ordene por urgência o que está mais longe de {mark} e justifique a ordem.\n"
+        "3. Plano de ação: tarefas para as próximas semanas, da mais urgente à menos urgente.\n"
     )
     return before, after
 

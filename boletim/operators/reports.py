@@ -94,47 +94,43 @@ def rank_risk(summary: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> Dat
 
 
 # Reference SQL (DuckDB) over tables offerings, assessments and weights; the
-# tests run it as an independent statement of the scoring rules. SCORED_SQL
-# holds the shared steps: best grade per slot, make-up substitution, missing
-# coursework as zero, and the exact weighted sum ``raw``.
-SCORED_SQL = """
-WITH graded AS (
-    SELECT o.student_id, o.course_code, o.course_name,
-           MAX(CASE WHEN a.slot = 'P1' THEN a.grade END) AS p1,
-           MAX(CASE WHEN a.slot = 'P2' THEN a.grade END) AS p2,
-           MAX(CASE WHEN a.slot = 'P3' THEN a.grade END) AS p3,
-           MAX(CASE WHEN a.slot = 'P4' THEN a.grade END) AS p4,
-           MAX(CASE WHEN a.slot = 'SUB1' THEN a.grade END) AS sub1,
-           MAX(CASE WHEN a.slot = 'SUB2' THEN a.grade END) AS sub2,
-           MAX(CASE WHEN a.slot = 'T1' THEN a.grade END) AS t1,
-           MAX(CASE WHEN a.slot = 'T2' THEN a.grade END) AS t2,
-           MAX(CASE WHEN a.slot = 'T3' THEN a.grade END) AS t3,
-           MAX(CASE WHEN a.slot = 'T4' THEN a.grade END) AS t4
-    FROM offerings o
-    LEFT JOIN assessments a
-      ON a.student_id = o.student_id AND a.offering_id = o.offering_id
-    WHERE o.course_code IS NOT NULL
-    GROUP BY o.student_id, o.course_code, o.course_name
+# tests run it as an independent statement of the scoring rules. It works on
+# lists: the best grade of each slot is looked up in a map, and the score is the
+# sum over a course's list of final grades against its list of weights.
+MAKE_UPS = {"p1": "sub1", "p2": "sub1", "p3": "sub2", "p4": "sub2"}
+COURSEWORK = ("t1", "t2", "t3", "t4")
+WEIGHTED = (*MAKE_UPS, *COURSEWORK)
+
+
+def _better(slot: str, make_up: str) -> str:
+    missing = f"CASE WHEN {slot} IS NULL OR {make_up} IS NULL THEN 0 END"
+    return f"GREATEST({slot}, {make_up}, {missing}) AS {slot}"
+
+
+SCORED_SQL = f"""
+WITH slot_best AS (
+    SELECT student_id, course_code, course_name, slot, MAX(grade) AS grade
+    FROM (SELECT student_id, offering_id, course_code, course_name FROM offerings WHERE course_code IS NOT NULL)
+    LEFT JOIN (SELECT student_id, offering_id, slot, grade FROM assessments) USING (student_id, offering_id)
+    GROUP BY ALL
+), course_grades AS (
+    SELECT student_id, course_code, course_name,
+           MAP_FROM_ENTRIES(LIST(ROW(slot, grade)) FILTER (slot IS NOT NULL)) AS best
+    FROM slot_best GROUP BY ALL
+), graded AS (
+    SELECT * EXCLUDE (best), {", ".join(f"best['{s.upper()}'] AS {s}" for s in (*WEIGHTED, "sub1", "sub2"))}
+    FROM course_grades
 ), final AS (
-    SELECT student_id, course_code, course_name, sub1, sub2,
-           GREATEST(COALESCE(p1, 0), COALESCE(sub1, 0)) AS p1,
-           GREATEST(COALESCE(p2, 0), COALESCE(sub1, 0)) AS p2,
-           GREATEST(COALESCE(p3, 0), COALESCE(sub2, 0)) AS p3,
-           GREATEST(COALESCE(p4, 0), COALESCE(sub2, 0)) AS p4,
-           COALESCE(t1, 0) AS t1, COALESCE(t2, 0) AS t2,
-           COALESCE(t3, 0) AS t3, COALESCE(t4, 0) AS t4
+    SELECT * REPLACE ({", ".join([_better(*m) for m in MAKE_UPS.items()] + [f"COALESCE({t}, 0) AS {t}" for t in COURSEWORK])})
     FROM graded
+), course_weights AS (
+    SELECT course_code AS weighted_code, [{", ".join(f"CAST(w_{s} AS DECIMAL(9,6))" for s in WEIGHTED)}] AS shares
+    FROM weights
 ), scored AS (
-    SELECT f.*,
-           f.p1 * COALESCE(CAST(w.w_p1 AS DECIMAL(9,6)), 0)
-         + f.p2 * COALESCE(CAST(w.w_p2 AS DECIMAL(9,6)), 0)
-         + f.p3 * COALESCE(CAST(w.w_p3 AS DECIMAL(9,6)), 0)
-         + f.p4 * COALESCE(CAST(w.w_p4 AS DECIMAL(9,6)), 0)
-         + f.t1 * COALESCE(CAST(w.w_t1 AS DECIMAL(9,6)), 0)
-         + f.t2 * COALESCE(CAST(w.w_t2 AS DECIMAL(9,6)), 0)
-         + f.t3 * COALESCE(CAST(w.w_t3 AS DECIMAL(9,6)), 0)
-         + f.t4 * COALESCE(CAST(w.w_t4 AS DECIMAL(9,6)), 0) AS raw
-    FROM final f LEFT JOIN weights w ON w.course_code = f.course_code
+    SELECT final.*, COALESCE((
+        SELECT SUM(mark * share) FROM (SELECT UNNEST([{", ".join(WEIGHTED)}]) AS mark, UNNEST(shares) AS share)
+    ), 0) AS raw
+    FROM final LEFT JOIN course_weights ON weighted_code = course_code
 )
 """
 
