@@ -25,7 +25,7 @@ WINDOW = 5
 MIN_LITERALS = 3
 MIN_SHARE = 0.6
 BLOCK_WINDOWS = 2_000_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles g kg mg gram grams ounce ounces pound pounds ton tons "
