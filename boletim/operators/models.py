@@ -1,14 +1,13 @@
 """Statistical models over the gradebook.
 
 ``ability_difficulty_fit`` fits grade = student ability + course difficulty by
-least squares. Eliminating the abilities leaves a linear system in the
-difficulties alone, one unknown per course code. Its matrix is a sum of one
-small outer product per student; tasks accumulate those sums for their own
-students (no pair of rows is ever materialised) and the driver only adds the
-partial matrices and solves a system the size of the course catalog, the
-way normal-equation solvers aggregate a Gramian. Abilities then follow in
-one distributed pass. Difficulties are centred to mean zero within each
-connected group of codes, which fixes the one free constant per group.
+least squares. With the abilities eliminated, the difficulties solve a linear
+system whose matrix is never built: conjugate gradients only need its product
+with a vector, which is one pass over the grade sums per student and course.
+The vectors are tables with one row per course, so neither the number of
+students nor that of courses is limited by the driver's memory. Difficulties
+are centred to mean zero within each connected group of students and courses,
+which fixes the one free constant per group.
 
 ``pass_outcome_model`` is a logistic regression (Spark MLlib) on early grades
 and course weights, trained on past-term outcomes.
@@ -16,23 +15,21 @@ and course weights, trained on past-term outcomes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boletim.operators.components import connected_components
 from boletim.operators.course_stats import IN_PROGRESS, PAST_FAILED, PAST_PASSED
 from boletim.policy import DEFAULT_POLICY, GradingPolicy
 from boletim.schema import WEIGHT, WEIGHT_COLUMNS
-from boletim.session import broadcast_if_small
+from boletim.session import BROADCAST_ROW_LIMIT, broadcast_if_small, cut_lineage
 
-# Largest course catalog whose difficulty system is solved on the driver.
-MAX_CODES = 20_000
+# The fit ends when the remaining error, relative to that of equal difficulties,
+# is below this.
+PRECISION = 1e-8
 
 
 def graded_rows(offerings: DataFrame, assessments: DataFrame, policy: GradingPolicy = DEFAULT_POLICY, low=0, high=10) -> DataFrame:
@@ -44,96 +41,70 @@ def graded_rows(offerings: DataFrame, assessments: DataFrame, policy: GradingPol
     return a.join(o, ["student_id", "offering_id"]).select("student_id", "course_code", "grade")
 
 
-def _gramian_accumulator(n_codes: int):
-    """Per partition: the sum of -outer(counts)/n over the partition's students."""
+def _course_residual(sums: DataFrame, values: DataFrame, value: str, result: str) -> DataFrame:
+    """(course_code, result): over all grades of a course, the sum of the
+    course's value less the mean value of the student's grades."""
+    mean = F.sum(F.col("cnt") * F.col(value)).over(Window.partitionBy("student_id")) / F.col("n_s")
+    apart = sums.join(values, "course_code").withColumn("_apart", F.col("cnt") * (F.col(value) - mean))
+    return apart.groupBy("course_code").agg(F.sum("_apart").alias(result))
 
-    def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = np.zeros((n_codes, n_codes))
-        for b in batches:
-            for idx, cnt, n_s in zip(b["idx"], b["cnt"], b["n_s"]):
-                i = np.asarray(idx, dtype=np.int64)
-                c = np.asarray(cnt, dtype=float)
-                m[np.ix_(i, i)] -= np.outer(c, c) / float(n_s)
-        rows, cols = np.nonzero(m)
-        yield pd.DataFrame({"i": rows.astype("int32"), "j": cols.astype("int32"), "v": m[rows, cols]})
 
-    return accumulate
+def _difficulties(sums: DataFrame) -> DataFrame:
+    """(course_code, d, n_grades) from the grade sums per student and course."""
+    mean = F.sum("g_sum").over(Window.partitionBy("student_id")) / F.col("n_s")
+    start = sums.withColumn("_b", F.col("g_sum") - F.col("cnt") * mean).groupBy("course_code").agg(
+        F.sum("cnt").alias("n_grades"), F.sum("_b").alias("r")
+    )
+    state = cut_lineage(start.select("course_code", "n_grades", F.lit(0.0).alias("d"), "r", (F.col("r") / F.col("n_grades")).alias("p")))
+    small, first = state.count() <= BROADCAST_ROW_LIMIT, None
+    while True:
+        vector = state.select("course_code", "p")
+        product = _course_residual(sums, F.broadcast(vector) if small else vector, "p", "ap")
+        state = cut_lineage(state.join(product, "course_code"))
+        error, curve, cross, square = state.agg(
+            F.sum(F.col("r") * F.col("r") / F.col("n_grades")),
+            F.sum(F.col("p") * F.col("ap")),
+            F.sum(F.col("r") * F.col("ap") / F.col("n_grades")),
+            F.sum(F.col("ap") * F.col("ap") / F.col("n_grades")),
+        ).first()
+        first = error if first is None else first
+        if not error or error <= PRECISION**2 * first or curve <= 0:
+            return state.select("course_code", "d", "n_grades")
+        step = error / curve
+        turn = max(0.0, error - 2 * step * cross + step * step * square) / error
+        r = F.col("r") - step * F.col("ap")
+        state = state.select(
+            "course_code", "n_grades", (F.col("d") + step * F.col("p")).alias("d"), r.alias("r"), (r / F.col("n_grades") + turn * F.col("p")).alias("p")
+        )
+
+
+def _centred(difficulties: DataFrame, sums: DataFrame) -> DataFrame:
+    """Difficulties shifted to average zero over the courses of each group that
+    students connect."""
+    least = F.min("course_code").over(Window.partitionBy("student_id"))
+    groups = connected_components(sums.select(F.col("course_code").alias("a"), least.alias("b")))
+    grouped = difficulties.join(groups.withColumnRenamed("node", "course_code"), "course_code", "left")
+    group = Window.partitionBy(F.coalesce("component", "course_code"))
+    return grouped.select("course_code", (F.col("d") - F.avg("d").over(group)).alias("d"), "n_grades")
 
 
 def ability_difficulty_fit(offerings: DataFrame, assessments: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
-    spark = offerings.sparkSession
+    """(entity, entity_key, estimate, n_grades) of every student and course code."""
     rows = graded_rows(offerings, assessments, policy)
-    per_sc = rows.groupBy("student_id", "course_code").agg(F.count(F.lit(1)).alias("cnt"), F.sum("grade").alias("g_sum"))
-    codes = [r[0] for r in per_sc.select("course_code").distinct().orderBy("course_code").collect()]
-    if not codes:
-        return spark.createDataFrame([], "entity string, entity_key string, estimate double, n_grades bigint")
-    if len(codes) > MAX_CODES:
-        raise ValueError(f"{len(codes)} course codes exceed the catalog size this fit solves on the driver")
-    k = len(codes)
-    index = spark.createDataFrame([(c, i) for i, c in enumerate(codes)], "course_code string, idx int")
-    # The index has one row per course code, at most MAX_CODES (checked above).
-    per_sc = per_sc.join(F.broadcast(index), "course_code")
-    per_s = per_sc.groupBy("student_id").agg(
-        F.collect_list("idx").alias("idx"), F.collect_list("cnt").alias("cnt"),
-        F.sum("cnt").alias("n_s"), F.sum("g_sum").alias("g_s"),
-    )
-    # Each task emits its partial matrix as (i, j, v) entries; Spark sums them,
-    # so the driver receives at most one value per pair of codes.
-    partial = per_s.select("idx", "cnt", "n_s").mapInPandas(_gramian_accumulator(k), "i int, j int, v double")
-    m = np.zeros((k, k))
-    for r in partial.groupBy("i", "j").agg(F.sum("v").alias("v")).toLocalIterator():
-        m[r["i"], r["j"]] = r["v"]
-    # Diagonal: grades per code. Right-hand side: sum over rows of (grade - student mean).
-    code_stats = per_sc.join(per_s.select("student_id", (F.col("g_s") / F.col("n_s")).alias("mean_s")), "student_id")
-    by_code = code_stats.groupBy("idx").agg(
-        F.sum("cnt").alias("n_c"), F.sum(F.col("g_sum") - F.col("cnt") * F.col("mean_s")).alias("b")
-    ).collect()
-    b = np.zeros(k)
-    for r in by_code:
-        m[r["idx"], r["idx"]] += r["n_c"]
-        b[r["idx"]] = r["b"]
-    d = np.linalg.lstsq(m, b, rcond=None)[0]
-    d = _centre_per_component(m, d)
-    diff = spark.createDataFrame([(codes[i], float(d[i])) for i in range(k)], "course_code string, d double")
-    grades_per_code = per_sc.groupBy("course_code").agg(F.sum("cnt").alias("n_grades"))
-    course_rows = diff.join(grades_per_code, "course_code").select(
-        F.lit("course").alias("entity"), F.col("course_code").alias("entity_key"),
-        F.col("d").alias("estimate"), F.col("n_grades").cast("bigint"),
+    per_course = rows.groupBy("student_id", "course_code").agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum("grade").alias("g_sum")
     )
-    abil = per_sc.join(broadcast_if_small(diff), "course_code").groupBy("student_id").agg(
-        ((F.sum("g_sum") - F.sum(F.col("cnt") * F.col("d"))) / F.sum("cnt")).alias("estimate"),
-        F.sum("cnt").cast("bigint").alias("n_grades"),
+    sums = cut_lineage(per_course.withColumn("n_s", F.sum("cnt").over(Window.partitionBy("student_id"))))
+    courses = cut_lineage(_centred(_difficulties(sums), sums))
+    abilities = sums.join(broadcast_if_small(courses.select("course_code", "d")), "course_code").groupBy("student_id").agg(
+        (F.sum(F.col("g_sum") - F.col("cnt") * F.col("d")) / F.sum("cnt")).alias("estimate"),
+        F.sum("cnt").alias("n_grades"),
     )
-    student_rows = abil.select(
+    return abilities.select(
         F.lit("student").alias("entity"), F.col("student_id").cast("string").alias("entity_key"), "estimate", "n_grades"
+    ).unionByName(
+        courses.select(F.lit("course").alias("entity"), F.col("course_code").alias("entity_key"), F.col("d").alias("estimate"), "n_grades")
     )
-    return student_rows.unionByName(course_rows)
-
-
-def _centre_per_component(m: np.ndarray, d: np.ndarray) -> np.ndarray:
-    """Codes sharing a student have a non-zero off-diagonal entry; within each
-    connected group the difficulties are shifted to average zero."""
-    k = len(d)
-    parent = list(range(k))
-
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    rows, cols = np.nonzero(np.abs(m) > 1e-12)
-    for i, j in zip(rows, cols):
-        ri, rj = find(i), find(j)
-        if ri != rj:
-            parent[ri] = rj
-    groups: dict[int, list[int]] = {}
-    for i in range(k):
-        groups.setdefault(find(i), []).append(i)
-    out = d.copy()
-    for members in groups.values():
-        out[members] -= out[members].mean()
-    return out
 
 
 FEATURES = ("p1", "p2", "t1", "has_p1", "has_p2", "has_t1", *WEIGHT_COLUMNS)

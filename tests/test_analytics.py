@@ -94,8 +94,22 @@ def test_ability_difficulty_matches_least_squares(spark, sf_small):
     got = {(r.entity, r.entity_key): r.estimate for r in jobs.ability_difficulty_fit(spark, sf_small).collect()}
     ours = np.array([got[("student", str(r.student_id))] + got[("course", r.course_code)] for r in rows])
     assert np.max(np.abs(ours - fitted)) < 1e-6
-    d = np.array([got[("course", c)] for c in codes])
-    assert abs(d.mean()) < 1e-6 or len(codes) > 1
+
+
+def test_difficulties_average_zero_in_each_connected_group(spark):
+    # Students 1 and 2 tie A to B; student 3 alone took C and D; E stands alone.
+    taken = {(1, "A"): 8.0, (1, "B"): 5.0, (2, "A"): 6.0, (2, "B"): 3.0, (3, "C"): 9.0, (3, "D"): 2.0, (4, "E"): 7.0}
+    offerings = spark.createDataFrame(
+        [(s, i, c) for i, (s, c) in enumerate(taken)], "student_id bigint, offering_id bigint, course_code string"
+    )
+    assessments = spark.createDataFrame(
+        [(s, i, "P1", g) for i, ((s, _), g) in enumerate(taken.items())],
+        "student_id bigint, offering_id bigint, slot string, grade double",
+    )
+    got = {r.entity_key: r.estimate for r in models.ability_difficulty_fit(offerings, assessments).collect()}
+    expected = {"A": 1.5, "B": -1.5, "C": 3.5, "D": -3.5, "E": 0.0, "1": 6.5, "2": 4.5, "3": 5.5, "4": 7.0}
+    assert got == pytest.approx(expected, abs=1e-6)
+    assert models.ability_difficulty_fit(offerings.limit(0), assessments).count() == 0
 
 
 def test_components_match_union_find(spark, sf_mid):
