@@ -3,7 +3,9 @@
 Each job reads the gradebook tables under ``tables_dir`` (see
 ``boletim.sources.tables``) and returns a lazy DataFrame; nothing is collected.
 Jobs that persist intermediate state write under the session's checkpoint
-folder (``boletim.session.checkpoint_dir``).
+folder (``boletim.session.checkpoint_dir``). Jobs that store tables or rejected
+rows besides what they return take the folder for them as ``output_dir``; by
+default that is a new folder under the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -52,9 +54,15 @@ def _parsed(t: GradebookTables):
     return feed.parse_documents(t.feed_documents)
 
 
-def scan_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every item of every valid feed document, fields kept as text."""
-    return feed.scan_feed(_parsed(_tables(spark, tables_dir))).select(*ITEM_OUT)
+def scan_feed(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every item of every valid feed document, fields kept as text. The ids of
+    documents that are not valid JSON are written to ``rejected_documents``."""
+    output_dir = output_dir or new_work_dir(spark, "feed-scan")
+    loads.scan_with_documents(_parsed(_tables(spark, tables_dir))).write.parquet(f"{output_dir}/scanned")
+    scanned = spark.read.parquet(f"{output_dir}/scanned")
+    rejected = scanned.where(~F.col("valid")).select("doc_id", "student_id", "load_id")
+    rejected.write.parquet(f"{output_dir}/rejected_documents")
+    return scanned.where(F.col("item_pos").isNotNull()).select(*ITEM_OUT)
 
 
 def scan_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,11 +124,14 @@ def upsert_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.upsert_assessments(t.assessments, w.feed_assessments.drop("load_id")).select(*ASSESSMENTS.fieldNames())
 
 
-def apply_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_overrides(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stored assessments after applying every accepted override line in
-    (load, student, line) order, without feed documents."""
+    (load, student, line) order, without feed documents. The other lines are
+    written to ``rejected_lines`` with the names of their failing cells."""
     t = _tables(spark, tables_dir)
     converted = lines.convert_override_lines(lines.scan_overrides(t.override_lines))
+    rejected = converted.where(F.size("failed_columns") > 0).select("student_id", "load_id", "line_no", "failed_columns")
+    rejected.write.parquet(f"{output_dir or new_work_dir(spark, 'overrides')}/rejected_lines")
     accepted = converted.where(F.size("failed_columns") == 0).withColumn(
         "order", F.struct(F.col("load_id"), F.col("line_no"))
     )
@@ -156,12 +167,14 @@ def rebuild_store_from_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebuild_counts(spark, tables_dir, new_work_dir(spark, "gradebook-rebuild"))
 
 
-def refresh_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weights in force after the last weights file version."""
-    from boletim.operators.weights import refresh_weights as refresh
-
+def refresh_weights(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Weights in force after the last weights file version, written whole to
+    ``weights``; the rejected lines of all versions go to ``rejected_lines``."""
     t = _tables(spark, tables_dir)
-    return refresh(t.weights, t.weight_lines)
+    output_dir = output_dir or new_work_dir(spark, "weights")
+    loads.weight_versions(t.weight_lines)[1].write.parquet(f"{output_dir}/rejected_lines")
+    weights_ops.refresh_weights(t.weights, t.weight_lines).write.parquet(f"{output_dir}/weights")
+    return spark.read.parquet(f"{output_dir}/weights")
 
 
 # ---------------------------------------------------------------------------
@@ -180,21 +193,24 @@ def _assessment_timeline(t: GradebookTables, upto: int | None = None):
     return timeline, base_load
 
 
-def grade_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _appended_changes(t: GradebookTables, output_dir: str | None, upto: int | None = None) -> DataFrame:
+    timeline, _ = _assessment_timeline(t, upto)
+    rows = history.grade_changes(timeline, history.last_change_ids(t.grade_changes), DEFAULT_CALENDAR)
+    return history.append_changes(rows, f"{output_dir or new_work_dir(t.spark, 'change-log')}/grade_changes")
+
+
+def grade_change_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grades new or changed by the first raw load, numbered after each
-    student's existing change log."""
+    student's existing change log and appended to ``grade_changes``."""
     t = _tables(spark, tables_dir)
-    first = _first_load(t)
-    timeline, _ = _assessment_timeline(t, upto=first)
-    rows = history.grade_changes(timeline, history.last_change_ids(t.grade_changes), DEFAULT_CALENDAR)
+    rows = _appended_changes(t, output_dir, upto=_first_load(t))
     return rows.select("change_id", "student_id", "offering_id", "assessment_id", "slot", "new_grade", "changed_at")
 
 
-def change_log_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The change log of every raw load in turn, numbering continued per student."""
-    t = _tables(spark, tables_dir)
-    timeline, _ = _assessment_timeline(t)
-    rows = history.grade_changes(timeline, history.last_change_ids(t.grade_changes), DEFAULT_CALENDAR)
+def change_log_incremental(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The change log of every raw load in turn, numbering continued per
+    student, appended to ``grade_changes``."""
+    rows = _appended_changes(_tables(spark, tables_dir), output_dir)
     return rows.select("change_id", "student_id", "offering_id", "assessment_id", "slot", "new_grade", "load_id")
 
 
@@ -503,22 +519,23 @@ def status_from_rounded_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 POINT_IN_TIME_LOAD = 90
 
 
-def _term(spark: SparkSession, tables_dir: str, reuse_changes: bool = True) -> asof.LoadedTerm:
+def _term(spark: SparkSession, tables_dir: str, reuse_changes: bool = False, upto: int | None = None) -> asof.LoadedTerm:
     t = _tables(spark, tables_dir)
     raw = _raw(t)
-    return asof.loaded_term(t, raw, ingest_plan.first_raw_load(raw) - 1, reuse_changes=reuse_changes)
+    base_load = ingest_plan.first_raw_load(raw) - 1
+    return asof.loaded_term(t, raw.restrict(base_load, upto), base_load, reuse_changes=reuse_changes)
 
 
 def point_in_time_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The performance summary as it stood right after load 90."""
-    offerings, assessments, weights = _term(spark, tables_dir, reuse_changes=False).state(POINT_IN_TIME_LOAD)
+    offerings, assessments, weights = _term(spark, tables_dir, upto=POINT_IN_TIME_LOAD).state(POINT_IN_TIME_LOAD)
     return reports.performance_summary(offerings, assessments, weights)
 
 
 def status_flips_between_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Courses whose pass outcome differs between the stored state and the
     state after every raw load."""
-    term = _term(spark, tables_dir, reuse_changes=False)
+    term = _term(spark, tables_dir)
     after = term.state()
     return snapshots.status_flips(
         (term.base_offerings, term.base_assessments, term.base_weights), after
@@ -533,7 +550,7 @@ def score_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_summary_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A stored summary kept current load by load, read after the last load."""
     root = new_work_dir(spark, "summary-store")
-    refresh.write_refresh(spark, root, _term(spark, tables_dir))
+    refresh.write_refresh(spark, root, _term(spark, tables_dir, reuse_changes=True))
     return refresh.read_summary(spark, root)
 
 

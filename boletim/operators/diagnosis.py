@@ -8,9 +8,9 @@
   from ``mapInPandas`` tasks: one client per task, a bounded pool of threads
   per task (calls wait on the network, not on the CPU), three attempts, a
   five-second wait after a service-unavailable error.
-* ``diagnose_once`` stores every answer the first time it is obtained and
-  reuses it when the job or a task runs again, so a retried task never calls
-  the model twice for the same prompt.
+* ``diagnose_once`` asks in parts and stores each part's answers as soon as it
+  is complete. A rerun asks only for prompts that failed or have no answer, also
+  after a run that died.
 
 Prompts carry grades, so there is no default client: the caller passes a
 factory that builds one on each executor.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from boletim.functions.convert import short_decimal_text
 from boletim.policy import DEFAULT_POLICY, GradingPolicy
-from boletim.session import fs_exists, fs_list, fs_write_text
+from boletim.session import cut_lineage, fs_exists, new_work_dir
 
 REPORT_COLUMNS = ("course_code", "course_name", "pass_mark", "score", "status")
 RESULT_SCHEMA = "student_id bigint, response string, error string, attempts int"
@@ -141,33 +141,40 @@ def diagnose_once(
     prompts: DataFrame,
     client_factory: Callable[[], object],
     answers_dir: str,
+    prompts_per_part: int = 10_000,
     **options,
 ) -> DataFrame:
-    """Call the model only for prompts without a stored answer, store the new
-    answers as a complete run, and return the stored answer of every prompt.
-
-    Answers are keyed by student and a hash of the prompt, so a changed report
-    asks again while a rerun of the same report reuses what was paid for."""
-    keyed = prompts.withColumn("prompt_hash", F.sha2("prompt", 256))
-    done = _stored_answers(spark, answers_dir)
-    todo = keyed if done is None else keyed.join(done.select("student_id", "prompt_hash"), ["student_id", "prompt_hash"], "left_anti")
-    run = f"run-{int(time.time() * 1000):015d}"
-    fresh = llm_diagnosis(todo.select("student_id", "prompt"), client_factory, **options)
-    fresh.join(todo.select("student_id", "prompt_hash"), "student_id").write.mode("errorifexists").parquet(
-        f"{answers_dir}/{run}"
-    )
-    fs_write_text(spark, f"{answers_dir}/{run}/_COMPLETE", run)
-    stored = _stored_answers(spark, answers_dir)
-    return keyed.join(stored, ["student_id", "prompt_hash"]).select("student_id", "response", "error", "attempts")
-
-
-def _stored_answers(spark: SparkSession, answers_dir: str) -> DataFrame | None:
-    runs = [r for r in fs_list(spark, answers_dir) if fs_exists(spark, f"{answers_dir}/{r}/_COMPLETE")]
-    if not runs:
-        return None
-    df = spark.read.parquet(*[f"{answers_dir}/{r}" for r in runs]).withColumn("_file", F.input_file_name())
-    first = Window.partitionBy("student_id", "prompt_hash").orderBy("_file")
-    return df.withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r", "_file")
+    """Call the model for prompts without a stored response and return the
+    outcome of every prompt.
+
+    Outcomes are keyed by student and a hash of the prompt, so a changed report
+    asks again while a rerun of the same report reuses what was paid for. They
+    are stored after every ``prompts_per_part`` prompts, about as many as a
+    lost run or a lost executor can cost."""
+    keyed = cut_lineage(prompts.select("student_id", "prompt", F.sha2("prompt", 256).alias("prompt_hash")))
+    key = ["student_id", "prompt_hash"]
+    answered = _outcomes(spark, answers_dir).where(F.col("response").isNotNull())
+    todo = keyed.join(answered, key, "left_anti")
+    parts = -(-todo.count() // prompts_per_part)
+    if parts:
+        waiting = new_work_dir(spark, "prompts")
+        todo.withColumn("part", F.pmod(F.xxhash64(*key), F.lit(parts))).write.partitionBy("part").parquet(waiting)
+        hashes = spark.read.schema("student_id bigint, prompt string, prompt_hash string, part bigint").parquet(waiting)
+        for part in range(parts):
+            chosen = hashes.where(F.col("part") == part)
+            fresh = llm_diagnosis(chosen, client_factory, **options).join(chosen.select(*key), "student_id")
+            fresh.withColumn("asked_at", F.current_timestamp()).write.mode("append").parquet(answers_dir)
+    return keyed.join(_outcomes(spark, answers_dir), key).select("student_id", "response", "error", "attempts")
+
+
+def _outcomes(spark: SparkSession, answers_dir: str) -> DataFrame:
+    """The response of each prompt asked so far, or else its last error."""
+    schema = f"{RESULT_SCHEMA}, prompt_hash string, asked_at timestamp"
+    if not fs_exists(spark, answers_dir):
+        return spark.createDataFrame([], schema)
+    best = F.max_by(F.struct("response", "error", "attempts"), F.struct(F.col("response").isNotNull(), "asked_at"))
+    stored = spark.read.schema(schema).parquet(answers_dir).groupBy("student_id", "prompt_hash").agg(best.alias("_best"))
+    return stored.select("student_id", "prompt_hash", "_best.*")
 
 
 def diagnosis_batch(

@@ -1,11 +1,15 @@
 """Exports of reports as CSV or Parquet folders.
 
-An export never deletes: each call writes a new version folder under the
-export folder, globally sorted by the report's key columns, and Spark's
-``_SUCCESS`` marker completes it. ``read_export`` returns the newest
-complete version, so a new export replaces the previous one for every
-reader at the moment it completes, and a failed export leaves the previous
-one in place.
+Rows are written to a folder beside the target, which takes the target's name
+once it is complete: readers see the old export or the new one, never a mix,
+and a failed export leaves the old one in place. The old export is kept as
+``<folder>.replaced-<id>``, for its owner to delete. Only folders that hold an
+export are replaced; any other folder with content is refused.
+
+CSV files follow RFC 4180: quotes are doubled and a quoted value may hold line
+breaks. Read them in Spark with ``escape`` set to ``"`` and ``multiLine`` on.
+Null is an empty value, an empty text is ``""``; Spark tells them apart if
+``nullValue`` is set to a text that does not occur, as ``read_export`` does.
 
 Row positions (``row_no``) are computed without a single-partition window:
 the sorted rows are checkpointed, each partition's row count becomes an
@@ -15,13 +19,16 @@ the partition.
 
 from __future__ import annotations
 
-import time
 import unicodedata
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.session import broadcast_if_small, checkpoint_dir, fs_exists, fs_list
+from boletim.session import broadcast_if_small, checkpoint_dir, fs_exists, fs_list, fs_rename, fs_write_text
+
+# Tells an export from any other folder. Readers skip names with an underscore.
+MARKER = "_EXPORT"
 
 # Display headers of the detail report, in column order.
 DETAIL_HEADERS = {
@@ -48,18 +55,23 @@ def ascii_name(header: str) -> str:
 
 
 def _csv_options(io):
-    """Header, UTF-8, and text kept exactly: Spark's CSV writer trims blanks
-    around values unless told not to, which would change padded names."""
-    return (
-        io.option("header", True)
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+    """Header, UTF-8, and text kept exactly: Spark trims blanks around values
+    and escapes quotes with a backslash unless told not to."""
+    return io.options(header=True, encoding="UTF-8", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def _new_version(spark: SparkSession, folder: str) -> str:
-    return f"{folder.rstrip('/')}/v-{int(time.time() * 1000):015d}"
+def _replace_export(rows: DataFrame, folder: str, fmt: str) -> None:
+    spark, folder, name = rows.sparkSession, folder.rstrip("/"), uuid.uuid4().hex[:12]
+    if fmt not in ("csv", "parquet"):
+        raise ValueError(f"unknown export format {fmt!r}")
+    if fs_list(spark, folder) and not fs_exists(spark, f"{folder}/{MARKER}"):
+        raise FileExistsError(f"{folder} holds something other than an export")
+    fresh = f"{folder}.new-{name}"
+    _csv_options(rows.write).csv(fresh) if fmt == "csv" else rows.write.parquet(fresh)
+    fs_write_text(spark, f"{fresh}/{MARKER}", fmt)
+    if fs_exists(spark, folder):
+        fs_rename(spark, folder, f"{folder}.replaced-{name}")
+    fs_rename(spark, fresh, folder)
 
 
 def with_positions(sorted_rows: DataFrame) -> DataFrame:
@@ -81,35 +93,19 @@ def with_positions(sorted_rows: DataFrame) -> DataFrame:
 
 
 def export_report(report: DataFrame, folder: str, fmt: str = "csv", keys=None) -> DataFrame:
-    """Write ``report`` sorted by ``keys`` as a new version of the export and
-    return the rows written with their 1-based ``row_no``."""
+    """Write ``report`` sorted by ``keys`` in place of the folder's last export
+    and return the rows written with their 1-based ``row_no``."""
     keys = list(keys or report.columns)
-    ordered = report.orderBy(*keys)
-    writer = ordered.write.mode("errorifexists")
-    target = _new_version(report.sparkSession, folder)
-    if fmt == "csv":
-        _csv_options(writer).csv(target)
-    elif fmt == "parquet":
-        writer.parquet(target)
-    else:
-        raise ValueError(f"unknown export format {fmt!r}")
+    _replace_export(report.orderBy(*keys), folder, fmt)
     written = read_export(report.sparkSession, folder, fmt, schema=report.schema)
     return with_positions(written.orderBy(*keys)).select("row_no", *report.columns)
 
 
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    done = [v for v in fs_list(spark, folder) if v.startswith("v-") and fs_exists(spark, f"{folder}/{v}/_SUCCESS")]
-    return f"{folder.rstrip('/')}/{done[-1]}" if done else None
-
-
 def read_export(spark: SparkSession, folder: str, fmt: str = "csv", schema=None) -> DataFrame:
-    path = latest_version(spark, folder)
-    if path is None:
-        raise FileNotFoundError(f"no complete export under {folder}")
-    if fmt == "csv":
-        reader = _csv_options(spark.read)
-        return reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
-    return spark.read.parquet(path)
+    if fmt == "parquet":
+        return spark.read.parquet(folder)
+    reader = _csv_options(spark.read).options(multiLine=True, nullValue="\0")
+    return reader.schema(schema).csv(folder) if schema is not None else reader.csv(folder)
 
 
 def detail_for_export(detail: DataFrame) -> DataFrame:
@@ -122,8 +118,7 @@ def detail_report_export(detail: DataFrame, folder: str) -> DataFrame:
     code and name; return the rows written under ASCII column names."""
     shown = detail_for_export(detail)
     keys = ["student_id", DETAIL_HEADERS["course_code"], DETAIL_HEADERS["course_name"]]
-    target = _new_version(detail.sparkSession, folder)
-    _csv_options(shown.orderBy(*keys).write.mode("errorifexists")).csv(target)
+    _replace_export(shown.orderBy(*keys), folder, "csv")
     back = read_export(detail.sparkSession, folder, "csv", schema=shown.schema)
     return back.select(*[F.col(f"`{c}`").alias(ascii_name(c)) for c in back.columns])
 

@@ -14,7 +14,7 @@ a client re-sent its feed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -168,10 +168,29 @@ def summary_with_decimal(scored: DataFrame, policy: GradingPolicy) -> DataFrame:
     )
 
 
+def without_repeats(base: DataFrame, changes: DataFrame, key, values, base_load: int) -> DataFrame:
+    """``changes`` without those that leave a key's ``values`` as they were.
+    Feeds send the whole grade list at every load, so most changes go."""
+    k = list(key)
+    stored = base.select(*k, *values, F.lit(base_load).cast("bigint").alias("load_id"))
+    by_load = Window.partitionBy(*k).orderBy("load_id")
+    value = F.struct(*values)
+    # The first change after repeated stored rows ends them all, whatever its values.
+    repeated = F.coalesce(F.lag("load_id", 2).over(by_load) == base_load, F.lit(False)) & (F.lag("load_id").over(by_load) == base_load)
+    same = F.lag(value).over(by_load).eqNullSafe(value) & ~repeated
+    complete = merge.key_is_complete(k)
+    rows = stored.where(complete).unionByName(changes.where(complete).select(*stored.columns)).withColumn("_same", same)
+    kept = rows.where((F.col("load_id") > base_load) & ~F.col("_same")).drop("_same")
+    return kept.unionByName(changes.where(~complete).select(*stored.columns))
+
+
 def score_trajectory(term: LoadedTerm, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Each course's score after the base load and after every later load
     where it changed; a course appearing counts as a change. A code with
     several weights rows counts its smallest score."""
+    o = without_repeats(term.base_offerings, term.offering_changes, L.OFFERING_KEY, OFFERING_VALUES, term.base_load)
+    a = without_repeats(term.base_assessments, term.assessment_changes, L.ASSESSMENT_KEY, ("grade",), term.base_load)
+    term = replace(term, offering_changes=cut_lineage(o), assessment_changes=cut_lineage(a))
     events = student_events(term)
     rows = summaries_at(term, events, policy)
     per_course = rows.groupBy("as_of", "student_id", "course_code", "course_name").agg(F.min("score_dec").alias("s"))

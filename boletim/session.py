@@ -92,6 +92,14 @@ def fs_list(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def fs_rename(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder; fails if the file system refuses."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(p, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"cannot rename {path} to {target}")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin repartition an input that arrives in fewer partitions than
     the cluster has cores (for example one large Parquet row group), so that

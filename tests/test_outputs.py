@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from boletim import jobs
 from boletim.operators import diagnosis, export, reports
+from boletim.sources import lines
 from tests.helpers import assert_same_rows
 
 
@@ -24,6 +25,22 @@ def test_export_round_trip_and_replace(spark, sf_small, scratch_dir):
     assert keys == sorted(keys)
 
 
+def test_csv_export_keeps_odd_text_and_replaces_the_last_one(spark, scratch_dir):
+    names = ['say "hi"', "two\nlines", "cr\r\nlf", " padded ", "a,b", "back\\slash\\", "", None, '"', "#x"]
+    rows = spark.createDataFrame(list(enumerate(names)), "student_id bigint, course_name string")
+    for report in (rows.limit(3), rows):
+        export.export_report(report, f"{scratch_dir}/odd", "csv", ["student_id"])
+    plain = spark.read.options(header=True, escape='"', multiLine=True, nullValue="\0").csv(f"{scratch_dir}/odd")
+    assert {int(r.student_id): r.course_name for r in plain.collect()} == dict(enumerate(names))
+
+
+def test_export_refuses_other_folders(spark, scratch_dir):
+    spark.range(3).write.parquet(f"{scratch_dir}/mine")
+    with pytest.raises(FileExistsError):
+        export.export_report(spark.range(2), f"{scratch_dir}/mine", "parquet")
+    assert spark.read.parquet(f"{scratch_dir}/mine").count() == 3
+
+
 def test_parquet_export(spark, sf_small, scratch_dir):
     summary = jobs.performance_summary(spark, sf_small)
     export.export_report(summary, f"{scratch_dir}/p", "parquet", jobs.SUMMARY_KEYS)
@@ -35,7 +52,7 @@ def test_detail_export_headers(spark, sf_small, scratch_dir):
     detail = reports.performance_detail(t.offerings, t.assessments, t.weights)
     out = export.detail_report_export(detail, f"{scratch_dir}/d")
     assert out.columns == ["student_id", "codigo", "disciplina", "p1", "p2", "p3", "p4", "t1", "t2", "t3", "t4", "meta", "nota_atual", "status"]
-    raw = spark.read.option("header", True).csv(export.latest_version(spark, f"{scratch_dir}/d"))
+    raw = spark.read.option("header", True).csv(f"{scratch_dir}/d")
     assert raw.columns[1:4] == ["Código", "Disciplina", "P1"] and raw.count() == detail.count()
 
 
@@ -105,16 +122,58 @@ def test_no_wait_after_last_attempt():
     assert waits == [5, 5]
 
 
-def test_answers_are_stored_once(spark, scratch_dir):
+def test_a_rerun_asks_only_for_missing_answers(spark, scratch_dir):
+    answers = f"{scratch_dir}/answers"
+    first = diagnosis.diagnose_once(
+        spark, _prompts(spark), lambda: ScriptedClient(SCRIPT), answers, prompts_per_part=2, wait_s=0.01
+    )
+    assert {r.student_id: r.response for r in first.collect()} == {1: "answer 1", 2: "answer 2", 3: None, 4: None}
+
+    class Later:
+        def generate(self, prompt, request_id):
+            return f"later {request_id}"
+
+    again = diagnosis.diagnose_once(spark, _prompts(spark), Later, answers, wait_s=0.01)
+    assert {r.student_id: r.response for r in again.collect()} == {1: "answer 1", 2: "answer 2", 3: "later 3", 4: "later 4"}
+
+
+def test_a_died_run_keeps_its_finished_parts(spark, scratch_dir):
     answers = f"{scratch_dir}/answers"
-    first = diagnosis.diagnose_once(spark, _prompts(spark), lambda: ScriptedClient(SCRIPT), answers, wait_s=0.01).collect()
 
-    def refuse():
-        raise AssertionError("the model was called again")
+    def dying():
+        if len(list(Path(answers).glob("part-*"))):
+            raise RuntimeError("made-up crash after the first part")
+        return ScriptedClient({})
 
-    class Refusing:
+    prompts = spark.createDataFrame([(i, f"prompt {i}") for i in range(40)], "student_id bigint, prompt string")
+    with pytest.raises(Exception, match="made-up crash"):
+        diagnosis.diagnose_once(spark, prompts, dying, answers, prompts_per_part=10, wait_s=0.01)
+    kept = {r.student_id for r in spark.read.parquet(answers).collect()}
+    assert 0 < len(kept) < 40
+
+    class Later:
         def generate(self, prompt, request_id):
-            refuse()
+            return "later"
+
+    out = diagnosis.diagnose_once(spark, prompts, Later, answers, wait_s=0.01).collect()
+    assert {r.student_id for r in out if r.response != "later"} == kept and len(out) == 40
+
+
+def test_single_steps_write_their_outputs(spark, odd_dir, scratch_dir):
+    t = jobs._tables(spark, odd_dir)
+    jobs.scan_feed(spark, odd_dir, f"{scratch_dir}/scan")
+    bad = {r.doc_id for r in jobs.reject_bad_rows(spark, odd_dir).where("item_pos = -1").collect()}
+    assert {r.doc_id for r in spark.read.parquet(f"{scratch_dir}/scan/rejected_documents").collect()} == bad
+
+    jobs.apply_overrides(spark, odd_dir, f"{scratch_dir}/overrides")
+    rejected = spark.read.parquet(f"{scratch_dir}/overrides/rejected_lines")
+    converted = lines.convert_override_lines(lines.scan_overrides(t.override_lines))
+    assert rejected.count() == converted.where("size(failed_columns) > 0").count()
+
+    returned = jobs.refresh_weights(spark, odd_dir, f"{scratch_dir}/weights").collect()
+    assert_same_rows(spark.read.parquet(f"{scratch_dir}/weights/weights").collect(), returned)
 
-    again = diagnosis.diagnose_once(spark, _prompts(spark), Refusing, answers, wait_s=0.01).collect()
-    assert_same_rows(again, first)
+    once = jobs.grade_change_log(spark, odd_dir, f"{scratch_dir}/log").count()
+    assert jobs.grade_change_log(spark, odd_dir, f"{scratch_dir}/log").count() == once
+    whole = jobs.change_log_incremental(spark, odd_dir, f"{scratch_dir}/log").collect()
+    assert_same_rows(whole, jobs.change_log_incremental(spark, odd_dir).collect())
