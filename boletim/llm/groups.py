@@ -1,11 +1,27 @@
-"""Whole groups of sorted rows inside a partition."""
+"""How rows reach Python: in batches of bounded size and in whole groups."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs started inside exchange at most ``rows`` rows at a time with Python.
+    Spark counts rows, not bytes, so rows that hold whole texts need fewer."""
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, min(rows, int(before)) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
 
 
 def whole_groups(records: Iterable[pa.RecordBatch], keys: list[str], rows: int = 1) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -27,13 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boletim.llm.groups import whole_groups
+from boletim.llm.groups import batches_of, whole_groups
 from boletim.llm.wordcodes import mix, ngram_codes, word_batches
 from boletim.operators.components import connected_components
 from boletim.session import cut_lineage, new_work_dir
 
 PARTS = 4
 BLOCK = 1500
+ROWS_AT_ONCE = 1024
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -240,6 +241,11 @@ def similar_groups(documents: DataFrame, n: int = 5, least: int = 80, key: str =
     component has no other. ``row_code`` tells rows with equal keys apart, and
     ``group_code`` tells components apart whose keys are equal.
     """
+    with batches_of(documents.sparkSession, ROWS_AT_ONCE):  # a pair carries two whole texts
+        return _grouped(documents, n, least, key, text)
+
+
+def _grouped(documents: DataFrame, n: int, least: int, key: str, text: str) -> DataFrame:
     rows = documents.select(F.col(key).alias("_key"), F.xxhash64(key, text).alias("row_code"), F.col(text).alias("text"))
     members = cut_lineage(shingle_members(rows, n))
     folder = new_work_dir(documents.sparkSession, "fragments")
