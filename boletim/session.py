@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 # catalog; beyond it the join falls back to a shuffle join.
 BROADCAST_ROW_LIMIT = 200_000
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
@@ -117,3 +121,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     a lost executor recomputes from the copy, not from the raw input."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Jobs planned inside delete their shuffle files when they end, not when the
+    driver next collects garbage. For plans of many steps that each write their
+    result: the disks then hold the shuffles of one step, not of all."""
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
