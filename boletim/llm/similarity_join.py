@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from boletim.llm.groups import batches_of, whole_groups
 from boletim.llm.wordcodes import mix, ngram_codes, word_batches
 from boletim.operators.components import connected_components
-from boletim.session import cut_lineage, new_work_dir
+from boletim.session import cut_lineage, new_work_dir, shuffles_freed
 
 PARTS = 4
 BLOCK = 1500
@@ -241,7 +241,8 @@ def similar_groups(documents: DataFrame, n: int = 5, least: int = 80, key: str =
     component has no other. ``row_code`` tells rows with equal keys apart, and
     ``group_code`` tells components apart whose keys are equal.
     """
-    with batches_of(documents.sparkSession, ROWS_AT_ONCE):  # a pair carries two whole texts
+    spark = documents.sparkSession
+    with batches_of(spark, ROWS_AT_ONCE), shuffles_freed(spark):  # a pair carries two whole texts
         return _grouped(documents, n, least, key, text)
 
 

@@ -20,7 +20,7 @@ from boletim.llm.quality_rules import with_statistics
 from boletim.llm.repeated_passages import remove_repeats
 from boletim.llm.similarity_join import first_of_groups
 from boletim.llm.tokenizer_files import default_folder
-from boletim.session import cut_lineage, new_work_dir
+from boletim.session import cut_lineage, new_work_dir, shuffles_freed
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages applied to the ``documents`` of a folder."""
     folder, docs = new_work_dir(spark, "corpus"), read_table(spark, sf_dir, "documents")
-    for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
-        docs = spark.read.parquet(f"{folder}/{i}")
+    with shuffles_freed(spark):
+        for i, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
+            docs = spark.read.parquet(f"{folder}/{i}")
     return docs
