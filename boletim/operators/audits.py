@@ -87,8 +87,8 @@ def malformed_value_audit(items_with_failures: DataFrame) -> DataFrame:
 
 def feed_document_dedup(documents: DataFrame) -> DataFrame:
     """Documents re-sent with byte-identical bodies for one student and load,
-    collapsed to the earliest copy."""
-    agg = documents.groupBy("student_id", "load_id", "body").agg(
+    collapsed to the earliest copy. Bodies are shuffled as SHA-256 digests."""
+    agg = documents.groupBy("student_id", "load_id", F.sha2("body", 256).alias("_body")).agg(
         F.min(F.struct("received_at", "doc_id")).alias("_first"),
         F.count(F.lit(1)).alias("n_copies"),
         F.max("received_at").alias("last_received_at"),
