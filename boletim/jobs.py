@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.operators import approx, audits, course_stats, diagnosis, export, graph, merge, models, reports, scoring, whatif
+from boletim.operators import approx, audits, completeness, course_stats, diagnosis, export, graph, merge, models, reports, scoring, whatif
 from boletim.operators import weights as weights_ops
 from boletim.plans import asof, history, loads, refresh, snapshots
 from boletim.plans import ingest as ingest_plan
@@ -21,7 +21,7 @@ from boletim.plans.calendar import DEFAULT_CALENDAR
 from boletim.policy import DEFAULT_POLICY
 from boletim.functions.convert import utc_date
 from boletim.schema import ASSESSMENTS, OFFERINGS, WEIGHT_COLUMNS
-from boletim.session import new_work_dir
+from boletim.session import cut_lineage, new_work_dir
 from boletim.sources import feed, lines
 from boletim.sources.tables import GradebookTables
 from boletim.streaming import gradebook_stream
@@ -156,7 +156,9 @@ def ingest_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_offerings_all_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored offerings after applying every raw load in order."""
-    return _ingested_store(spark, tables_dir).read("offerings")
+    t = _tables(spark, tables_dir)
+    writes = loads.load_writes(t.feed_documents, None).offerings
+    return merge.upsert(t.offerings, writes, loads.OFFERING_KEY).select(*OFFERINGS.fieldNames())
 
 
 def rebuild_store_from_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,7 +189,7 @@ def _assessment_timeline(t: GradebookTables, upto: int | None = None):
     base_load = ingest_plan.first_raw_load(raw) - 1
     if upto is not None:
         raw = raw.restrict(base_load, upto)
-    w = loads.load_writes(raw.feed_documents, raw.override_lines)
+    w = loads.load_writes(raw.feed_documents, raw.override_lines, materialise=True)
     changes = loads.load_changes(w.assessments, loads.ASSESSMENT_KEY)
     timeline = history.key_timeline(t.assessments, changes, loads.ASSESSMENT_KEY, ("grade", "assessment_id"), base_load)
     return timeline, base_load
@@ -272,7 +274,7 @@ def score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_students_per_course(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best scores per course code, ties kept."""
-    return course_stats.top_students_per_course(_summary(spark, tables_dir))
+    return course_stats.top_students_per_course(cut_lineage(_summary(spark, tables_dir)))
 
 
 def at_risk_students(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,7 +367,7 @@ def approx_frequent_failed_courses(spark: SparkSession, tables_dir: str) -> Data
 
 def stratified_audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible five percent sample of summary rows per course code."""
-    return approx.stratified_audit_sample(_summary(spark, tables_dir))
+    return approx.stratified_audit_sample(cut_lineage(_summary(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------------------
@@ -557,7 +559,7 @@ def incremental_summary_refresh(spark: SparkSession, tables_dir: str) -> DataFra
 def override_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each applied override still decides its grade after the last load."""
     t = _tables(spark, tables_dir)
-    return snapshots.override_survival(loads.load_writes(t.feed_documents, t.override_lines))
+    return snapshots.override_survival(loads.load_writes(t.feed_documents, t.override_lines, materialise=True))
 
 
 # ---------------------------------------------------------------------------
@@ -655,3 +657,46 @@ def override_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Override lines per load: applied, rejected, or ignored for want of a document."""
     t = _tables(spark, tables_dir)
     return audits.override_line_audit(t.override_lines, _parsed(t))
+
+
+# ---------------------------------------------------------------------------
+# What is missing or contradictory
+# ---------------------------------------------------------------------------
+
+# The loads of the term after the stored state.
+FIRST_LOAD, LAST_LOAD = 61, 120
+
+
+def student_feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student and load of the term, whether a valid feed document arrived."""
+    t = _tables(spark, tables_dir)
+    return completeness.student_feed_coverage(_parsed(t), t.offerings, FIRST_LOAD, LAST_LOAD)
+
+
+def course_weight_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load of the term, course codes taken that the weights in force do not list."""
+    t = _tables(spark, tables_dir)
+    base = FIRST_LOAD - 1
+    changes = loads.load_changes(loads.load_writes(t.feed_documents, None).offerings, loads.OFFERING_KEY)
+    held = asof.intervals(t.offerings, changes, loads.OFFERING_KEY, ("course_code",), base)
+    codes = weights_ops.weights_by_version(t.weights, t.weight_lines, base).select("version_load_id", "course_code")
+    versions = [base, *weights_ops.version_ids(t.weight_lines)]
+    return completeness.course_weight_coverage(held, codes, versions, FIRST_LOAD, LAST_LOAD)
+
+
+def missing_grade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students still without a grade that classmates of their section have."""
+    t = _tables(spark, tables_dir)
+    return completeness.missing_grade_report(t.offerings, t.assessments)
+
+
+def change_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assessments whose stored grade is not the last one in the change log."""
+    t = _tables(spark, tables_dir)
+    return completeness.change_log_reconciliation(t.grade_changes, t.assessments)
+
+
+def official_outcome_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past sections whose official outcome contradicts their weighted score."""
+    t = _tables(spark, tables_dir)
+    return completeness.official_outcome_check(t.offerings, t.assessments, t.weights)

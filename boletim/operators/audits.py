@@ -20,22 +20,17 @@ from boletim.sources import feed
 def feed_load_audit(parsed: DataFrame) -> DataFrame:
     """Control totals per load: documents, invalid documents, items, rejected
     items, distinct students and valid documents without items."""
-    n_items = F.coalesce(F.size("items"), F.lit(0))
-    n_items = F.when(F.col("items").isNull(), F.lit(0)).otherwise(n_items)
-    docs = parsed.groupBy("load_id").agg(
+    n_items = F.when(F.col("items").isNull(), F.lit(0)).otherwise(F.size("items"))
+    rejected = F.filter("items", lambda item: F.size(feed.failed_columns_expr(lambda name: item[name.upper()])) > 0)
+    n_rejected = F.when(F.col("items").isNull(), F.lit(0)).otherwise(F.size(rejected))
+    return parsed.groupBy("load_id").agg(
         F.count(F.lit(1)).alias("n_documents"),
         F.count_if(~F.col("valid")).alias("n_invalid"),
         F.sum(n_items).cast("bigint").alias("n_items"),
+        F.sum(n_rejected).cast("bigint").alias("n_rejected_items"),
         F.count_distinct("student_id").alias("n_students"),
         F.count_if(F.col("valid") & (n_items == 0)).alias("n_empty"),
     )
-    items = feed.with_failed_columns(feed.scan_feed(parsed))
-    rejected = items.groupBy("load_id").agg(F.count_if(F.size("failed_columns") > 0).alias("n_rejected_items"))
-    return docs.join(rejected, "load_id", "left").select(
-        "load_id", "n_documents", "n_invalid", "n_items",
-        F.coalesce("n_rejected_items", F.lit(0)).cast("bigint").alias("n_rejected_items"),
-        "n_students", "n_empty",
-    )
 
 
 def late_document_audit(documents: DataFrame, calendar: LoadCalendar = DEFAULT_CALENDAR) -> DataFrame:

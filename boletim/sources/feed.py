@@ -28,8 +28,11 @@ from boletim.functions.convert import dot_decimal, dot_decimal_failed, integral_
 from boletim.schema import FEED_FIELDS, GRADE
 
 ITEM_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FEED_FIELDS])
-DOCUMENT_SCHEMA = T.StructType(
-    [T.StructField("data", T.ArrayType(ITEM_SCHEMA)), T.StructField("_corrupt", T.StringType())]
+DOCUMENT_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(ITEM_SCHEMA))])
+# Bodies are read inside a list, since the JSON readers stop at the end of the first
+# value: text after it breaks the list or adds a value to it.
+WRAPPED_SCHEMA = T.StructType(
+    [T.StructField("body", T.ArrayType(DOCUMENT_SCHEMA)), T.StructField("_corrupt", T.StringType())]
 )
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -43,7 +46,7 @@ CHECKED_FIELDS = (("idturmadisc", "id"), ("codprova", "id"), ("valor", "grade"),
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Adds ``valid`` (the body is well-formed JSON) and ``items`` (NULL unless
+    """Adds ``valid`` (the body is one well-formed JSON value) and ``items`` (NULL unless
     the body has a data array; an element that is not an object is an item
     of NULLs). Other top-level keys and extra item
     keys are ignored.
@@ -52,15 +55,18 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     as corrupt is checked again by the strict parser (``try_parse_json``),
     which tells well-formed JSON of another shape (valid, no items) from
     broken text (invalid) without a second full parse of every document."""
+    wrapped = F.concat(F.lit('{"body":['), F.col("body"), F.lit("]}"))
     parsed = documents.withColumn(
-        "_p", F.from_json(F.col("body"), DOCUMENT_SCHEMA, STRICT_JSON | {"columnNameOfCorruptRecord": "_corrupt"})
+        "_p", F.from_json(wrapped, WRAPPED_SCHEMA, STRICT_JSON | {"columnNameOfCorruptRecord": "_corrupt"})
     )
-    clean = F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
-    valid = F.when(clean, F.lit(True)).otherwise(F.expr("try_parse_json(body)").isNotNull())
+    clean = F.col("_p").isNotNull() & F.col("_p._corrupt").isNull() & (F.size("_p.body") == 1)
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    single = F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    valid = F.when(clean, F.lit(True)).otherwise(single)
     # One element that is not an object must not cost the others: read them singly.
     elements = F.from_json("body", "data array<string>", STRICT_JSON)["data"]
     singly = F.transform(elements, lambda e: F.from_json(e, ITEM_SCHEMA, STRICT_JSON))
-    items = F.when(clean, F.col("_p.data")).when(valid, singly)
+    items = F.when(clean, F.col("_p.body")[0]["data"]).when(valid, singly)
     return parsed.withColumn("valid", valid).withColumn("items", items).drop("_p")
 
 
@@ -86,11 +92,12 @@ def scan_feed(parsed: DataFrame) -> DataFrame:
     )
 
 
-def failed_columns_expr() -> F.Column:
-    """Sorted names of the checked fields whose non-blank text fails to convert."""
+def failed_columns_expr(cell=F.col) -> F.Column:
+    """Sorted names of the checked fields whose non-blank text fails to convert;
+    ``cell`` gives the text of a field by its lower-case name."""
     checks = []
     for name, kind in CHECKED_FIELDS:
-        failed = integral_id_failed(F.col(name)) if kind == "id" else dot_decimal_failed(F.col(name), GRADE)
+        failed = integral_id_failed(cell(name)) if kind == "id" else dot_decimal_failed(cell(name), GRADE)
         checks.append(F.when(failed, F.lit(name)))
     return F.array_sort(F.array_compact(F.array(*checks)))
 
@@ -102,11 +109,14 @@ def with_failed_columns(items: DataFrame) -> DataFrame:
 def reject_bad_rows(parsed: DataFrame) -> DataFrame:
     """One row per item with ``failed_columns`` (empty when the item is good),
     plus one row per invalid body with item_pos -1 and ``['body']``."""
-    items = with_failed_columns(scan_feed(parsed)).select("doc_id", "item_pos", "failed_columns")
-    bodies = invalid_documents(parsed).select(
-        "doc_id", F.lit(-1).cast("int").alias("item_pos"), F.array(F.lit("body")).alias("failed_columns")
+    rows = parsed.select("doc_id", "valid", F.posexplode_outer("items").alias("item_pos", "item"))
+    is_item = F.col("item_pos").isNotNull()
+    failed = failed_columns_expr(lambda name: F.col("item")[name.upper()])
+    return rows.where(is_item | ~F.col("valid")).select(
+        "doc_id",
+        F.coalesce("item_pos", F.lit(-1)).alias("item_pos"),
+        F.when(is_item, failed).otherwise(F.array(F.lit("body"))).alias("failed_columns"),
     )
-    return items.unionByName(bodies)
 
 
 def conform_schema(items: DataFrame) -> DataFrame:

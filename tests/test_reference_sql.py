@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from boletim import jobs
-from boletim.operators import audits, course_stats, reports
+from boletim.operators import audits, completeness, course_stats, reports
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -29,6 +29,8 @@ CASES = [
     (jobs.late_document_audit, audits.LATE_DOCUMENT_AUDIT_SQL),
     (jobs.feed_document_dedup, audits.FEED_DOCUMENT_DEDUP_SQL),
     (jobs.check_constraints, audits.CHECK_CONSTRAINTS_SQL),
+    (jobs.missing_grade_report, completeness.MISSING_GRADE_REPORT_SQL),
+    (jobs.change_log_reconciliation, completeness.CHANGE_LOG_RECONCILIATION_SQL),
 ]
 
 

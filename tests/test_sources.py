@@ -25,6 +25,12 @@ BODIES = [
     (6, '{"data": []}'),
     (7, ""),
     (8, '{"data": {"IDTURMADISC": 1}}'),
+    (9, '{"data": []} and more'),
+    (10, '{"data": []}, {"data": []}'),
+    (11, '{"data": []} {"data": []}'),
+    (12, ' [1, 2]\n'),
+    (13, '[1], 2'),
+    (14, "null"),
 ]
 
 
@@ -36,7 +42,7 @@ def _docs(spark):
 def test_validity_and_items(spark):
     parsed = feed.parse_documents(_docs(spark))
     valid = {r.doc_id: r.valid for r in parsed.collect()}
-    assert valid == {1: True, 2: True, 3: False, 4: True, 5: True, 6: True, 7: False, 8: True}
+    assert valid == {1: True, 2: True, 3: False, 4: True, 5: True, 6: True, 7: False, 8: True, **dict.fromkeys((9, 10, 11, 13), False), 12: True, 14: True}
     items = feed.scan_feed(parsed).orderBy("doc_id", "item_pos").collect()
     assert [(r.doc_id, r.item_pos) for r in items] == [(1, 0), (2, 0), (2, 1)]
     first = items[0]
