@@ -159,6 +159,15 @@ def test_reparameterised_questions_are_found(spark):
     assert decontamination.find_leaks(found, asked.limit(0)).count() == 0
 
 
+def test_items_without_telling_windows_are_found_whole(spark):
+    items = ["Solve 17 + 25.", "2 3 5 7 11 13 17", "Anna Berta Carla Dora Emil", "?", "", None]
+    asked = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = ["He was told: solve 17 + 25! Then he left.", "Solve 17 - 25.", "Solve 17 + 26.", "1 2 3 5 7 11 13 17 19", "2 3 5 7 11 13", "so anna berta carla dora emil", "what ?", "", None]
+    found = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.share) for r in decontamination.find_leaks(found, asked).collect()} == {(0, 0, 1.0), (3, 1, 1.0), (5, 2, 1.0)}
+    assert {r.doc_id for r in decontamination.remove_leaks(found, asked).collect()} == {1, 2, 4, 6, 7, 8}
+
+
 def test_vector_groups_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(30, 16))
