@@ -8,6 +8,7 @@ distance bounds the true one and no near pair is lost. Likewise a list is
 probed whenever a point within the allowed distance can lie in its cell. What
 passes is measured again by the exact cosine in double precision.
 
+Vectors of different lengths are never near; each length has its own centroids.
 Copies of a vector count as one with a weight. Lists are cut into blocks and
 every block of queries meets every block of members in a task of its own. A
 task returns link counts and one link per vector to the first of its local
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,9 +104,19 @@ def first_of_component(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
-def _compare(group: pd.DataFrame, model: Quantiser, least: float, radius: float) -> pd.DataFrame:
+def fit_by_length(kinds: DataFrame) -> dict[int, Quantiser]:
+    """A quantiser for each length of the vectors, from a sample of each."""
+    lengths = [r["length"] for r in kinds.select("length").distinct().collect()]
+    models = {}
+    for n in lengths:
+        sample = kinds.where(F.col("length") == n).orderBy(F.xxhash64("code")).limit(SAMPLE).select("vector").toPandas()["vector"]
+        models[n] = Quantiser.fit(unit(sample))
+    return models
+
+
+def _compare(group: pd.DataFrame, models: dict[int, Quantiser], least: float, radius: float) -> pd.DataFrame:
     """Links between the queries and members of one block."""
-    coarse_list = int(group["list"].iloc[0])
+    coarse_list, model = int(group["list"].iloc[0]), models[int(group["length"].iloc[0])]
     queries, members = group[group["asks"]], group[~group["asks"]]
     out = pd.DataFrame({"code": [], "links": [], "root": []}).astype("int64")
     if queries.empty or members.empty:
@@ -138,9 +150,9 @@ def vector_groups(
 
     Two rows are linked if their labels are equal and the cosine of their
     vectors is at least ``least``. Rows without a label, and vectors that are
-    null, zero or hold a null or non-finite number, are linked with nothing, nor
-    are vectors of another length than the most frequent one. Copies and
-    repeated rows are linked with each other.
+    null, zero or hold a null or non-finite number, are linked with nothing.
+    Vectors of different lengths are not linked. Copies and repeated rows are
+    linked with each other.
     """
     spark = vectors.sparkSession
     radius = float(np.sqrt(max(0.0, 2 - 2 * least)))
@@ -152,21 +164,21 @@ def vector_groups(
     )
     rows = cut_lineage(rows)
     valid = rows.where(F.col("code").isNotNull())
-    length = valid.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    lonely = rows.select(F.col("_key").alias(key), F.lit(0).cast("bigint").alias("n_links"), F.col("_key").alias("component_id"), F.lit(True).alias("kept"))
-    if length is None:
-        return lonely
-    kinds = valid.where(F.size("vector") == length["n"]).groupBy("code").agg(
+    kinds = valid.groupBy("code").agg(
         F.count("*").alias("copies"), F.any_value("label").alias("label"), F.any_value("vector").alias("vector")
     )
-    kinds = cut_lineage(kinds)
-    sample = kinds.orderBy(F.xxhash64("code")).limit(SAMPLE).select("vector").toPandas()["vector"]
-    model = spark.sparkContext.broadcast(Quantiser.fit(unit(sample)))
+    kinds = cut_lineage(kinds.withColumn("length", F.size("vector")))
+    fitted = fit_by_length(kinds)
+    if not fitted:
+        return rows.select(F.col("_key").alias(key), F.lit(0).cast("bigint").alias("n_links"), F.col("_key").alias("component_id"), F.lit(True).alias("kept"))
+    models = spark.sparkContext.broadcast(fitted)
 
     def assign(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for record in records:
-            for part in (record.slice(i, 2000) for i in range(0, len(record), 2000)):
-                own, near = model.value.probes(unit(part.column("vector").to_pylist()), radius)
+            lengths = record.column("length")
+            alike = ((n, record.filter(pc.equal(lengths, n))) for n in lengths.unique().to_pylist())
+            for n, part in ((n, rows.slice(i, 2000)) for n, rows in alike for i in range(0, len(rows), 2000)):
+                own, near = models.value[n].probes(unit(part.column("vector").to_pylist()), radius)
                 near &= np.arange(near.shape[1]) >= own[:, None]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(own, pa.int32()), pa.array([np.flatnonzero(n) for n in near], pa.list_(pa.int32()))],
@@ -174,26 +186,26 @@ def vector_groups(
                 )
 
     kind = rows.schema["label"].dataType.simpleString(), rows.schema["vector"].dataType.simpleString()
-    placed = kinds.mapInArrow(assign, f"code bigint, copies bigint, label {kind[0]}, vector {kind[1]}, own int, probes array<int>")
+    placed = kinds.mapInArrow(assign, f"code bigint, copies bigint, label {kind[0]}, vector {kind[1]}, length int, own int, probes array<int>")
     placed = cut_lineage(placed)
     asked = placed.withColumn("list", F.explode("probes")).drop("probes").withColumn("asks", F.lit(True))
     held = placed.withColumn("list", F.col("own")).drop("probes").withColumn("asks", F.lit(False))
     both = asked.unionByName(held)
-    sizes = both.groupBy("label", "list").agg(*[
+    sizes = both.groupBy("label", "length", "list").agg(*[
         F.greatest(F.lit(1), F.ceil(F.count_if(F.col("asks") == side) / BLOCK)).cast("int").alias(name)
         for side, name in ((True, "_asking"), (False, "_holding"))
     ])
     own_block = F.pmod(F.xxhash64("code"), F.when(F.col("asks"), F.col("_asking")).otherwise(F.col("_holding"))).cast("int")
-    blocks = both.join(sizes, ["label", "list"]).withColumn("_own", own_block)
+    blocks = both.join(sizes, ["label", "length", "list"]).withColumn("_own", own_block)
     blocks = blocks.withColumn("_other", F.explode(F.sequence(F.lit(0), F.when(F.col("asks"), F.col("_holding")).otherwise(F.col("_asking")) - 1)))
     blocks = blocks.select(
-        "label", "list", "code", "copies", "vector", "own", "asks",
+        "label", "length", "list", "code", "copies", "vector", "own", "asks",
         F.when(F.col("asks"), F.col("_own")).otherwise(F.col("_other")).alias("_q"),
         F.when(F.col("asks"), F.col("_other")).otherwise(F.col("_own")).alias("_m"),
     )
     links = cut_lineage(
-        blocks.groupBy("label", "list", "_q", "_m").applyInPandas(
-            lambda group: _compare(group, model.value, least, radius), "code bigint, links bigint, root bigint"
+        blocks.groupBy("label", "length", "list", "_q", "_m").applyInPandas(
+            lambda group: _compare(group, models.value, least, radius), "code bigint, links bigint, root bigint"
         )
     )
     linked = links.groupBy("code").agg(F.sum("links").alias("_links"))

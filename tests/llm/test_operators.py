@@ -184,6 +184,14 @@ def test_vector_groups_match_all_pairs(spark):
     assert vector_duplicates.vector_groups(frame.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, float(i), 0.0], 1) for i in range(5)]
+    rows += [(10, [1.0, 2.0], 1), (11, [1.0, 2.0], 1), (12, [1.0, 2.01], 1), (13, [2.0, -1.0], 1), (14, [1.0, 2.0], 2), (20, [3.0], 1), (21, [4.0], 1)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.vector_groups(frame).collect()}
+    assert [found[i] for i in (10, 11, 12, 13, 14, 20, 21)] == [(2, 10), (2, 10), (2, 10), (0, 13), (0, 14), (1, 20), (1, 20)]
+
+
 def test_languages_and_quality_on_held_out_documents(spark, sf_mid):
     from boletim.llm import jobs
 
