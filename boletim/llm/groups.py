@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,9 @@ def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
         spark.conf.set(BATCH_ROWS, before)
 
 
-def whole_groups(records: Iterable[pa.RecordBatch], keys: list[str], rows: int = 1) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """(table, bounds): at least ``rows`` rows at a time, if there are so many,
-    never cutting a group of rows with equal ``keys``. Rows must come sorted by
+def whole_groups(records: Iterable[pa.RecordBatch], keys: list[str], rows: int = 1, size: float = inf) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """(table, bounds): at least ``rows`` rows or ``size`` bytes at a time, if there
+    are so many, never cutting a group of rows with equal ``keys``. Rows must come sorted by
     integer keys; group ``i`` lies between ``bounds[i]`` and ``bounds[i + 1]``.
     """
     held: list[pa.RecordBatch] = []
@@ -34,7 +35,7 @@ def whole_groups(records: Iterable[pa.RecordBatch], keys: list[str], rows: int =
         if not len(record):
             continue
         held.append(record)
-        if sum(map(len, held)) < rows:
+        if sum(map(len, held)) < rows and sum(r.nbytes for r in held) < size:
             continue
         table = pa.Table.from_batches(held)
         starts = _starts(table, keys)

@@ -10,8 +10,8 @@ at least ``length`` words deep, built in groups that fit in memory:
 * Each task builds the subtrees of its groups: it refines classes of equal
   beginnings from one word to two, four and so on up to the whole window, and
   takes the smallest document below each node of full depth.
-* A group with more than ``group_rows`` stretches, such as a passage in a third
-  of all documents, is split by longer prefixes: each window's full text, so
+* A group with more than ``group_rows`` stretches or ``group_bytes`` of text, such
+  as a passage in a third of all documents or one word over and over, is split by longer prefixes: each window's full text, so
   that a node is a plain grouped minimum, combined before the shuffle.
 """
 
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boletim.llm.groups import whole_groups
@@ -30,7 +30,9 @@ from boletim.session import new_work_dir
 
 SEED_WORDS = 8
 GROUP_ROWS = 50_000
+GROUP_BYTES = 32 << 20
 BATCH_STRETCHES = 20_000
+BATCH_BYTES = 16 << 20
 SPANS = "row_code bigint, first bigint, last bigint"
 
 
@@ -151,7 +153,7 @@ def _tree_spans(group: pa.Table, length: int) -> pa.RecordBatch:
 
 def _grouped_spans(stretches: DataFrame, length: int) -> DataFrame:
     def build(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, _ in whole_groups(records, ["seed"], BATCH_STRETCHES):
+        for group, _ in whole_groups(records, ["seed"], BATCH_STRETCHES, BATCH_BYTES):
             yield _tree_spans(group, length)
 
     return stretches.repartition("seed").sortWithinPartitions("seed").mapInArrow(build, SPANS)
@@ -176,13 +178,22 @@ def _split_spans(stretches: DataFrame, length: int) -> DataFrame:
 
     windows = stretches.mapInArrow(cut, "code bigint, other bigint, place bigint, row_code bigint, first bigint")
     nodes = windows.groupBy("code", "other").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest")
-    return windows.join(nodes.drop("latest"), ["code", "other"]).where("earliest < place").select(
-        "row_code", "first", (F.col("first") + length).alias("last")
-    )
+    repeated = windows.join(nodes.drop("latest"), ["code", "other"]).where("earliest < place").select("row_code", "first")
+    # Neighbouring windows become one span, so that a long repeat stays one row.
+    run = F.col("first") - F.dense_rank().over(Window.partitionBy("row_code").orderBy("first"))
+    return repeated.withColumn("run", run).groupBy("row_code", "run").agg(
+        F.min("first").alias("first"), (F.max("first") + length).alias("last")
+    ).drop("run")
+
+
+def large_groups(stretches: DataFrame, group_rows: int, group_bytes: int) -> DataFrame:
+    """Seeds of the groups with too many stretches or too much text for one task."""
+    sizes = stretches.groupBy("seed").agg(F.count("*").alias("n"), F.sum(F.octet_length("stretch")).alias("size"))
+    return sizes.where((F.col("n") > group_rows) | (F.col("size") > group_bytes)).select("seed")
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text", group_rows: int = GROUP_ROWS
+    documents: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text", group_rows: int = GROUP_ROWS, group_bytes: int = GROUP_BYTES
 ) -> DataFrame:
     """``documents`` with ``n_words``, ``n_removed`` and ``kept_text``: the words
     not covered by a repeated window, joined by single spaces.
@@ -204,7 +215,7 @@ def remove_repeats(
     wanted = seeds.join(shared.select("seed"), "seed").groupBy("row_code").agg(F.collect_set("seed").alias("seeds"))
     _stretches(rows.join(wanted, "row_code"), length).write.parquet(f"{folder}/stretches")
     stretches = spark.read.parquet(f"{folder}/stretches")
-    large = stretches.groupBy("seed").count().where(F.col("count") > group_rows).select("seed")
+    large = large_groups(stretches, group_rows, group_bytes)
     spans = _grouped_spans(stretches.join(large, "seed", "left_anti"), length).unionAll(
         _split_spans(stretches.join(large, "seed", "left_semi"), length)
     )

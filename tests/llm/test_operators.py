@@ -10,11 +10,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from boletim.llm import chat_format, decontamination, language_id, packing, quality_rules
+from boletim.llm import chat_format, decontamination, groups, language_id, packing, quality_rules
 from boletim.llm import repeated_passages, sharding, similarity_join, token_counts, vector_duplicates
 
 DOCUMENT = "doc_id long, text string, n_words long, seeds string"  # the last two clash with the operators' names
@@ -149,6 +150,16 @@ def test_repeats_match_brute_force(documents, empty, group_rows):
     assert len(found) == len(texts()) and repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_groups_of_long_stretches_are_split(spark, documents):
+    rows = [(1, i, "again " * 5_000) for i in range(3)] + [(2, i, "again " * 50) for i in range(3)]
+    stretches = spark.createDataFrame(rows, "seed long, place long, stretch string")
+    assert [r.seed for r in repeated_passages.large_groups(stretches, 50_000, 50_000).collect()] == [1]
+    batches = [pa.RecordBatch.from_pydict({"seed": [i], "stretch": ["again " * 5_000]}) for i in range(6)]
+    assert [len(t) for t, _ in groups.whole_groups(batches, ["seed"], 20_000, 50_000)] == [1] * 6
+    whole, split = (repeated_passages.remove_repeats(documents, group_bytes=n).collect() for n in (1 << 30, 1_000))
+    assert sorted(map(str, whole)) == sorted(map(str, split))
+
+
 def test_reparameterised_questions_are_found(spark):
     question = "In a shop {} buys {} apples and then gives {} apples to her friend before she walks {} miles home again."
     asked = spark.createDataFrame([(1, question.format("Ana", 7, 3, 7)), (2, "too short"), (3, None)], "item_id long, text string")
