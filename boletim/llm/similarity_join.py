@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boletim.llm.groups import batches_of, whole_groups
@@ -148,6 +148,17 @@ def _fragment_rows(documents: DataFrame, n: int, least: int, text: str) -> DataF
     return documents.select(text).mapInArrow(cut, "digest bigint, set_code bigint")
 
 
+def meetings(fragments: DataFrame) -> DataFrame:
+    """The distinct rows (digest, set_code) whose digest at least two sets have.
+    Copies are combined before any row moves."""
+    spark, folder = fragments.sparkSession, new_work_dir(fragments.sparkSession, "fragments")
+    fragments.distinct().write.parquet(f"{folder}/all")
+    sets = spark.read.parquet(f"{folder}/all")
+    ends = sets.groupBy("digest").agg(F.min("set_code").alias("first"), F.max("set_code").alias("last"))
+    sets.join(ends.where("first < last").select("digest"), "digest", "left_semi").write.parquet(f"{folder}/met")
+    return spark.read.parquet(f"{folder}/met")
+
+
 def _profiles(texts: DataFrame, n: int) -> DataFrame:
     """(set_code, size, profile): n-grams in each of 256 parts of the order, 255 at most."""
 
@@ -249,17 +260,7 @@ def similar_groups(documents: DataFrame, n: int = 5, least: int = 80, key: str =
 def _grouped(documents: DataFrame, n: int, least: int, key: str, text: str) -> DataFrame:
     rows = documents.select(F.col(key).alias("_key"), F.xxhash64(key, text).alias("row_code"), F.col(text).alias("text"))
     members = cut_lineage(shingle_members(rows, n))
-    folder = new_work_dir(documents.sparkSession, "fragments")
-    whole = Window.partitionBy("digest")
-    (
-        _fragment_rows(rows, n, least, "text")
-        .withColumns({"first": F.min("set_code").over(whole), "last": F.max("set_code").over(whole)})
-        .where("first < last")
-        .select("digest", "set_code")
-        .distinct()
-        .write.parquet(folder)
-    )
-    met = documents.sparkSession.read.parquet(folder)
+    met = meetings(_fragment_rows(rows, n, least, "text"))
     chosen = members.join(met.select("set_code").distinct(), "set_code").groupBy("set_code").agg(F.min("row_code").alias("row_code"))
     texts = cut_lineage(rows.join(chosen, "row_code").dropDuplicates(["row_code"]).select("set_code", "text"))
     profiles = cut_lineage(_profiles(texts, n))

@@ -136,6 +136,12 @@ def test_similar_groups_match_all_pairs(documents, empty, n, least):
     assert similarity_join.similar_groups(empty).count() == 0
 
 
+def test_copies_meet_once(spark):
+    rows = [(1, 7)] * 50 + [(2, 7)] * 50 + [(2, 8)] * 3 + [(3, 9)]
+    fragments = spark.createDataFrame(rows, "digest long, set_code long")
+    assert sorted(similarity_join.meetings(fragments).collect()) == [(2, 7), (2, 8)]
+
+
 @pytest.mark.parametrize("group_rows", [50_000, 2])
 def test_repeats_match_brute_force(documents, empty, group_rows):
     rows, first, expected = {i: (t or "").split() for i, t, *_ in texts() if i is not None}, {}, {}
