@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from boletim.llm.decontamination import find_leaks
 from boletim.llm.language_id import count_ngrams, fit_languages, identify, mark_rejected
 from boletim.llm.packing import pack_documents
+from boletim.llm.phrases import mine_phrases
 from boletim.llm.quality_rules import STATISTICS, RuleModel, fit_rules, with_statistics
 from boletim.llm.repeated_passages import remove_repeats
+from boletim.llm.secrets_scan import GUESSED, KINDS, find_secrets
 from boletim.llm.sharding import shuffle_into_shards
 from boletim.llm.token_counts import count_tokens
 from boletim.llm.similarity_join import similar_groups
@@ -113,3 +115,21 @@ def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings of equal label with a cosine of 0.98 or more."""
     return vector_groups(read_table(spark, tables_dir, "embeddings"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+
+    def places(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = [kind for kind in KINDS if kind != GUESSED]
+    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in known]
+    base = places(F.filter("secrets", lambda s: s["kind"] != GUESSED))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))

@@ -88,23 +88,24 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ends, np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
 
 
-def word_batches(texts: pa.Array, lower: bool = False) -> Iterator[WordBatch]:
-    """All words of ``texts`` in order, in chunks of whole rows."""
+def word_batches(texts: pa.Array, lower: bool = False, blank: np.ndarray = _BLANK) -> Iterator[WordBatch]:
+    """All words of ``texts`` in order, in chunks of whole rows. ``blank`` tells
+    for each byte whether it separates words."""
     offsets, data = text_buffer(texts)
     row, rows = 0, len(texts)
     while row < rows:
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
         last = min(last, rows)
-        yield _cut(row, offsets[row : last + 1] - offsets[row], data[offsets[row] : offsets[last]], lower)
+        yield _cut(row, offsets[row : last + 1] - offsets[row], data[offsets[row] : offsets[last]], lower, blank)
         row = last
 
 
-def _cut(first_row: int, offsets: np.ndarray, data: np.ndarray, lower: bool) -> WordBatch:
+def _cut(first_row: int, offsets: np.ndarray, data: np.ndarray, lower: bool, blank: np.ndarray) -> WordBatch:
     n = len(data)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(n + 2, bool)
-    np.logical_not(_BLANK[data], out=inside[1:-1])
+    np.logical_not(blank[data], out=inside[1:-1])
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
