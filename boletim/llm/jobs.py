@@ -129,7 +129,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def places(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    known = [kind for kind in KINDS if kind != GUESSED]
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in known]
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in KINDS if kind != GUESSED]
     base = places(F.filter("secrets", lambda s: s["kind"] != GUESSED))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
