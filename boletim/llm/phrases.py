@@ -1,16 +1,16 @@
 """Phrases whose words belong together, mined from stripes.
 
-A stripe is the counter of the words that follow one prefix. Tasks build the
-stripes of their own texts; stripes of one prefix are then merged element by
-element. What remains of the merged stripes holds all that scoring needs: an
-entry is the count of a phrase, the entry of a shorter prefix is the total of a
-longer one, and the largest entries around a phrase tell whether a longer
-phrase subsumes it.
-
-A phrase is never more frequent than its parts. So stripes of longer prefixes
+A stripe is the counter of what follows one word: the next word or the next two
+or three. Tasks build the stripes of their own texts; stripes of one word are
+then merged element by element. What remains of the merged stripes holds all
+that scoring needs: an entry is the count of a phrase, the entry of a shorter
+prefix is the total of a longer one, and the largest entries around a phrase
+tell whether a longer phrase subsumes it.
+
+A phrase is never more frequent than its parts. So stripes of longer phrases
 only take word pairs that may be frequent themselves; a bit table of fixed size
 tells which. It errs only towards keeping, so no frequent phrase is missed. The
-stripe of a common prefix is cut by its next words into parts that each fit in
+stripe of a common word is cut by its entries into parts that each fit in
 memory.
 """
 
@@ -38,15 +38,16 @@ BLANKS[list(b" \t")] = True
 
 FILTER_BITS = 27
 BITS_A_ROW = 32768  # of Spark's bitmap functions
-STRIPE_WORDS = 1 << 20  # occurrences of a prefix beyond which its stripe is cut
+STRIPE_WORDS = 1 << 20  # occurrences of a word beyond which its stripe is cut
 HELD_WORDS = 1 << 21
 ENTRIES_A_ROW = 1024
 ROWS_AT_ONCE = 2048
 NO_LANGUAGE = "und"
 
-KEYS = ["p1", "p2", "p3", "part"]
-STRIPES = "word_group bigint, p1 bigint, p2 bigint, p3 bigint, part bigint, next array<bigint>, n array<bigint>"
-ENTRIES = "word_group bigint, p1 bigint, p2 bigint, p3 bigint, next bigint, n bigint"
+KEYS = ["w1", "part"]
+WORDS = ["w1", "w2", "w3", "w4"]  # codes; 0 where a phrase is shorter
+STRIPES = ["word_group", "w1", "part", "w2", "w3", "w4", "n"]
+STRIPE_TYPES = "word_group bigint, w1 bigint, part bigint, w2 array<bigint>, w3 array<bigint>, w4 array<bigint>, n array<bigint>"
 
 
 def _bit_table(positions: DataFrame) -> Broadcast:
@@ -69,107 +70,101 @@ def _bit(code: Column) -> Column:
     return code.bitwiseAND((1 << FILTER_BITS) - 1).alias("bit")
 
 
-def _build(prefix: list[np.ndarray], following: np.ndarray, parts: np.ndarray, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Stripes of the given occurrences, one row for each prefix and part."""
-    name = prefix[0] if len(prefix) == 1 else mix(reduce(lambda h, p: mix(h) ^ p, prefix))
-    order = np.lexsort((following, name))
-    prefix, following, parts, groups = [p[order] for p in prefix], following[order], parts[order], groups[order]
-    part = (following >> np.uint64(32)) * parts >> np.uint64(32)  # rises with the code, so parts lie together
-    new = np.ones(len(following), bool)
-    new[1:] = part[1:] != part[:-1]
-    for p in prefix:
-        new[1:] |= p[1:] != p[:-1]
-    fresh = new.copy()
-    fresh[1:] |= following[1:] != following[:-1]
+def _build(words: list[np.ndarray], parts: np.ndarray, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stripes of the given occurrences of phrases, one row for each first word and part."""
+    rest = words[1] if len(words) == 2 else mix(reduce(lambda h, w: mix(h) ^ w, words[1:]))
+    order = np.lexsort((rest, words[0]))
+    words, rest, parts, groups = [w[order] for w in words], rest[order], parts[order], groups[order]
+    part = (rest >> np.uint64(32)) * parts >> np.uint64(32)  # rises with the code, so parts lie together
+    new, fresh = np.ones((2, len(rest)), bool)
+    new[1:] = (words[0][1:] != words[0][:-1]) | (part[1:] != part[:-1])
+    fresh[1:] = np.logical_or.reduce([new[1:], *(w[1:] != w[:-1] for w in words[1:])])
     entries = np.flatnonzero(fresh)
-    times = np.diff(entries, append=len(following))
     starts = np.flatnonzero(new[entries])
     sizes = np.diff(starts, append=len(entries))
     rows = -(-sizes // ENTRIES_A_ROW)
     inside = np.arange(rows.sum()) - np.repeat(np.cumsum(rows) - rows, rows)
     starts = np.repeat(starts, rows) + inside * ENTRIES_A_ROW
     at = entries[starts]
-    absent = np.zeros(len(at), np.int64)
-    columns = [groups[at], *(p[at].view(np.int64) for p in prefix), *[absent] * (3 - len(prefix)), part[at].astype(np.int64)]
-    bounds = pa.array(np.append(starts, len(entries)), pa.int32())
-    lists = [pa.ListArray.from_arrays(bounds, pa.array(v)) for v in (following[entries].view(np.int64), times)]
-    batch = pa.RecordBatch.from_arrays([*map(pa.array, columns), *lists], [c.split()[0] for c in STRIPES.split(", ")])
+    bounds, none = pa.array(np.append(starts, len(entries)), pa.int32()), pa.array(np.zeros(len(starts) + 1), pa.int32())
+    lists = [pa.ListArray.from_arrays(bounds, pa.array(w[entries].view(np.int64))) for w in words[1:]]
+    lists += [pa.ListArray.from_arrays(none, pa.array([], pa.int64()))] * (4 - len(words))
+    lists.append(pa.ListArray.from_arrays(bounds, pa.array(np.diff(entries, append=len(rest)))))
+    columns = [pa.array(c) for c in (groups[at], words[0][at].view(np.int64), part[at].astype(np.int64))]
+    batch = pa.RecordBatch.from_arrays([*columns, *lists], STRIPES)
     for i in range(0, len(batch), ROWS_AT_ONCE):
         yield batch.slice(i, ROWS_AT_ONCE)
 
 
 def build_stripes(texts: DataFrame, lengths: tuple[int, ...], frequent: Broadcast, common: Broadcast) -> DataFrame:
-    """Stripes of all prefixes of the given ``lengths`` in ``texts`` (word_group, text).
+    """Stripes of the phrases of ``lengths`` words in ``texts`` (word_group, text).
 
-    ``frequent`` marks words if the prefixes have one word, else pairs of words;
+    ``frequent`` marks words if the phrases have two, else pairs of words;
     ``common`` holds (codes in order, number of parts) of the words whose
     stripes are cut.
     """
+    longest = max(lengths)
 
     def build(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, (names, cuts) = frequent.value, common.value
-        held: dict[int, list[tuple]] = {m: [] for m in lengths}
-
-        def stripes(m: int) -> Iterator[pa.RecordBatch]:
-            if held[m]:
-                *prefix, following, parts, groups = map(np.concatenate, zip(*held[m]))
-                held[m].clear()
-                yield from _build(prefix, following, parts, groups)
-
+        held: list[tuple] = []
         for record in records:
             languages = record.column(0).to_numpy()
             for batch in word_batches(record.column(1), lower=True, blank=BLANKS):
                 row, codes = grouped_codes(batch, languages)
                 piece = np.cumsum(BREAKS[batch.data], dtype=np.int32)[batch.starts]
                 linked = (piece[1:] == piece[:-1]) & (row[1:] == row[:-1])
-                if lengths == (1,):
+                if longest == 2:
                     known = _marked(table, codes)
                     linked &= known[1:] & known[:-1]
                 else:
                     linked &= _marked(table, codes[:-1] ^ (codes[1:] >> np.uint64(7)))
-                at = np.minimum(np.searchsorted(names, codes), len(names) - 1)
-                parts = np.where(names[at] == codes, cuts[at], np.uint64(1))
                 for m in lengths:
-                    count = max(len(codes) - m, 0)
-                    start = np.flatnonzero(np.logical_and.reduce([linked[i : i + count] for i in range(m)]))
-                    fewest = np.minimum.reduce([parts[start + i] for i in range(m)])
-                    held[m].append((*(codes[start + i] for i in range(m + 1)), fewest, languages[batch.first_row + row[start]]))
-                    if sum(len(h[0]) for h in held[m]) >= HELD_WORDS:
-                        yield from stripes(m)
-        for m in lengths:
-            yield from stripes(m)
-
-    return texts.mapInArrow(build, STRIPES)
+                    count = max(len(codes) - m + 1, 0)
+                    start = np.flatnonzero(np.logical_and.reduce([linked[i : i + count] for i in range(m - 1)]))
+                    words = [codes[start + i] for i in range(m)] + [np.zeros(len(start), np.uint64)] * (longest - m)
+                    at = np.minimum(np.searchsorted(names, words[0]), len(names) - 1)
+                    parts = np.where(names[at] == words[0], cuts[at], np.uint64(1))
+                    held.append((*words, parts, languages[batch.first_row + row[start]]))
+                if sum(len(h[0]) for h in held) >= HELD_WORDS:
+                    *words, parts, groups = map(np.concatenate, zip(*held))
+                    held.clear()
+                    yield from _build(words, parts, groups)
+        if held:
+            *words, parts, groups = map(np.concatenate, zip(*held))
+            yield from _build(words, parts, groups)
+
+    return texts.mapInArrow(build, STRIPE_TYPES)
 
 
 def merge_stripes(stripes: DataFrame, least: int) -> DataFrame:
-    """Entries of at least ``least`` in the stripes merged element by element."""
+    """(word_group, w1, w2, w3, w4, n): entries of at least ``least`` in the
+    stripes merged element by element."""
 
     def merge(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(records, KEYS, ROWS_AT_ONCE):
-            lists = [table.column(c).combine_chunks() for c in ("next", "n")]
-            following, times = (column.flatten().to_numpy() for column in lists)
-            sizes = lists[0].value_lengths().to_numpy()
+            lists = [table.column(c).combine_chunks() for c in STRIPES[3:]]
+            *words, times = (column.flatten().to_numpy() for column in lists)
+            words = [w if len(w) else np.zeros(len(times), np.int64) for w in words]
+            sizes = lists[-1].value_lengths().to_numpy()
             stripe = np.repeat(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), sizes)
-            order = np.lexsort((following, stripe))
-            following, times, stripe = following[order], times[order], stripe[order]
+            order = np.lexsort((*(w for w in reversed(words) if w.any()), stripe))
+            words, times, stripe = [w[order] for w in words], times[order], stripe[order]
             new = np.ones(len(order), bool)
-            new[1:] = (following[1:] != following[:-1]) | (stripe[1:] != stripe[:-1])
+            new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in (stripe, *words)])
             at = np.flatnonzero(new)
-            total = np.add.reduceat(times, at)
+            total = np.add.reduceat(times, at) if len(at) else times
             kept = at[total >= least]
-            rows = table.select(["word_group", "p1", "p2", "p3"]).take(pa.array(bounds[:-1][stripe[kept]])).combine_chunks()
-            columns = [c.combine_chunks() for c in rows.columns]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(following[kept]), pa.array(total[total >= least])], [c.split()[0] for c in ENTRIES.split(", ")]
-            )
+            row = bounds[:-1][stripe[kept]]
+            columns = [*(table.column(c).to_numpy()[row] for c in STRIPES[:2]), *(w[kept] for w in words), total[total >= least]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word_group", *WORDS, "n"])
 
     held = stripes.repartition(*KEYS).sortWithinPartitions(*KEYS)
-    return held.mapInArrow(merge, ENTRIES)
+    return held.mapInArrow(merge, ", ".join(f"{c} bigint" for c in ("word_group", *WORDS, "n")))
 
 
 def _as_phrases(entries: DataFrame) -> DataFrame:
-    words = F.filter(F.array("p1", "p2", "p3", "next"), lambda w: w != 0)
+    words = F.filter(F.array(*WORDS), lambda w: w != 0)
     return entries.select("word_group", words.alias("words"), F.col("n").alias("a"))
 
 
@@ -181,9 +176,9 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, least: int) -> DataFram
     long = known.where(F.col("n") > STRIPE_WORDS).select("code", F.ceil(F.col("n") / STRIPE_WORDS)).collect()
     cut = np.array(sorted((c % (1 << 64), parts) for c, parts in long) or [(0, 1)], np.uint64)
     common = sc.broadcast((cut[:, 0].copy(), cut[:, 1].copy()))
-    pairs = cut_lineage(merge_stripes(build_stripes(texts, (1,), _bit_table(known.select(_bit(F.col("code")))), common), least))
-    marks = F.col("p1").bitwiseXOR(F.shiftrightunsigned("next", 7))
-    longer = cut_lineage(merge_stripes(build_stripes(texts, (2, 3), _bit_table(pairs.select(_bit(marks))), common), least))
+    pairs = cut_lineage(merge_stripes(build_stripes(texts, (2,), _bit_table(known.select(_bit(F.col("code")))), common), least))
+    marks = F.col("w1").bitwiseXOR(F.shiftrightunsigned("w2", 7))
+    longer = cut_lineage(merge_stripes(build_stripes(texts, (3, 4), _bit_table(pairs.select(_bit(marks))), common), least))
     single = known.select("word_group", F.array("code").alias("words"), F.col("n").alias("a"))
     return single.unionAll(_as_phrases(pairs)).unionAll(_as_phrases(longer))
 
