@@ -155,9 +155,19 @@ def text_secrets(text: str, ranks: dict[str, int], least_bits: float = LEAST_BIT
 
 
 def frequent_words(texts: DataFrame, most: int = GUESSED_WORDS) -> dict[str, int]:
-    """Ranks of the ``most`` frequent words of three letters or more in ``text``."""
+    """Ranks of the ``most`` frequent words of three letters or more in ``text``.
+
+    A histogram of the counts first tells from which count on words can be
+    among them, so that only those are sorted and sent to the driver.
+    """
     counts = word_totals(texts.select(F.lit(0).cast("bigint").alias("word_group"), "text"), LETTERS)
-    first = counts.where(F.length("word").between(3, LONGEST_WORD)).orderBy(F.desc("n"), "word").limit(most)
+    counts = cut_lineage(counts.where(F.length("word").between(3, LONGEST_WORD)).select("word", "n", F.floor(16 * F.log2("n")).alias("size")))
+    left, least = most, 0
+    for size, words in sorted(counts.groupBy("size").count().collect(), reverse=True):
+        left, least = left - words, size
+        if left <= 0:
+            break
+    first = counts.where(F.col("size") >= least).orderBy(F.desc("n"), "word").limit(most)
     return {row.word: i + 1 for i, row in enumerate(first.select("word").collect())}
 
 
