@@ -19,19 +19,32 @@ DOT_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*
 # Whole numbers, with or without a zero fraction. Looked up as text, since a cast
 # would round a long fraction away.
 WHOLE_PATTERN = r"^\s*[+-]?([0-9]+\.?0*|\.0+)\s*$"
+SCIENTIFIC_PATTERN = r"^\s*[+-]?([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]{1,9})\s*$"
+
+# Any Unicode white space, from start to end.
+BLANK_PATTERN = r"(?U)\A\s*\z"
 
 _WIDE = T.DecimalType(38, 6)
 
 
 def is_blank(c: Column) -> Column:
-    """NULL, empty or only white space."""
-    return c.isNull() | (F.trim(c) == F.lit(""))
+    """NULL, empty or only white space, line breaks and no-break spaces included."""
+    return c.isNull() | c.rlike(BLANK_PATTERN)
+
+
+def _whole_scientific(c: Column) -> Column:
+    """Whether a number such as 4.2e1 is whole: its exponent and the zeros at its
+    end make up for every digit after the dot. Decided on the text, exactly."""
+    before, after, exponent = (F.regexp_extract(c, SCIENTIFIC_PATTERN, i) for i in (1, 2, 3))
+    digits = F.concat(before, after)
+    kept = F.length(F.regexp_replace(digits, "0+$", ""))
+    return (kept == 0) | (F.length(digits) - kept + exponent.try_cast("int") >= F.length(after))
 
 
 def integral_id(c: Column) -> Column:
     """Text to BIGINT for identifiers: '40001234' and '40001234.0' convert;
     fractional values, other text and blanks give NULL."""
-    whole = c.rlike(WHOLE_PATTERN) | c.rlike("[eE]")
+    whole = F.when(c.rlike("[eE]"), _whole_scientific(c)).otherwise(c.rlike(WHOLE_PATTERN))
     d = F.when(c.rlike(DOT_DECIMAL_PATTERN) & whole, c.try_cast(_WIDE))
     return F.when(~is_blank(c) & (d == F.floor(d)), d.try_cast(T.LongType()))
 

@@ -35,6 +35,16 @@ WRAPPED_SCHEMA = T.StructType(
     [T.StructField("body", T.ArrayType(DOCUMENT_SCHEMA)), T.StructField("_corrupt", T.StringType())]
 )
 
+# A number that is the value of a feed field, or any string. Replaced by
+# NUMBERS_AS_TEXT, the number gets quotes and the string stays as it is, so that the
+# JSON reader can't print the number anew. Malformed numbers don't match and stay
+# malformed.
+NUMBER_OR_STRING = (
+    rf'("(?:{"|".join(FEED_FIELDS)})"\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}}])'
+    r'|"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+)
+NUMBERS_AS_TEXT = '$1"$2$3"'
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 ITEM_COLUMNS = tuple(f.lower() for f in FEED_FIELDS)
@@ -48,25 +58,30 @@ CHECKED_FIELDS = (("idturmadisc", "id"), ("codprova", "id"), ("valor", "grade"),
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Adds ``valid`` (the body is one well-formed JSON value) and ``items`` (NULL unless
     the body has a data array; an element that is not an object is an item
-    of NULLs). Other top-level keys and extra item
-    keys are ignored.
+    of NULLs). Fields hold their text, numbers as the body writes them (10.00,
+    1e2). Other top-level keys and extra item keys are ignored.
 
     Every body is parsed once, by ``from_json``. Only a body that parser flags
     as corrupt is checked again by the strict parser (``try_parse_json``),
     which tells well-formed JSON of another shape (valid, no items) from
     broken text (invalid) without a second full parse of every document."""
-    wrapped = F.concat(F.lit('{"body":['), F.col("body"), F.lit("]}"))
+    body = F.regexp_replace("body", NUMBER_OR_STRING, NUMBERS_AS_TEXT)
+    wrapped = F.concat(F.lit('{"body":['), body, F.lit("]}"))
     parsed = documents.withColumn(
         "_p", F.from_json(wrapped, WRAPPED_SCHEMA, STRICT_JSON | {"columnNameOfCorruptRecord": "_corrupt"})
     )
     clean = F.col("_p").isNotNull() & F.col("_p._corrupt").isNull() & (F.size("_p.body") == 1)
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     single = F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    valid = F.when(clean, F.lit(True)).otherwise(single)
+    # A text that closes the list and opens another key is not one value. Only texts
+    # with a key after a list can do so.
+    keys = F.coalesce(F.size(F.json_object_keys(wrapped)), F.lit(0))
+    alone = ~F.col("body").rlike(r'\]\s*,\s*"') | (keys == 1)
+    valid = F.when(clean, alone).otherwise(single & alone)
     # One element that is not an object must not cost the others: read them singly.
-    elements = F.from_json("body", "data array<string>", STRICT_JSON)["data"]
+    elements = F.from_json(body, "data array<string>", STRICT_JSON)["data"]
     singly = F.transform(elements, lambda e: F.from_json(e, ITEM_SCHEMA, STRICT_JSON))
-    items = F.when(clean, F.col("_p.body")[0]["data"]).when(valid, singly)
+    items = F.when(clean & alone, F.col("_p.body")[0]["data"]).when(valid, singly)
     return parsed.withColumn("valid", valid).withColumn("items", items).drop("_p")
 
 

@@ -10,8 +10,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from boletim.functions.convert import dot_decimal, integral_id, short_decimal_text
-from boletim.schema import FEED_DOCUMENTS, GRADE
+from boletim.functions.convert import dot_decimal, integral_id, integral_id_failed, short_decimal_text
+from boletim.schema import FEED_DOCUMENTS, FEED_FIELDS, GRADE
 from boletim.sources import feed, lines
 
 T0 = datetime.datetime(2026, 10, 2, 3, 0, 0)
@@ -51,6 +51,28 @@ def test_validity_and_items(spark):
     assert items[2].nota is None and items[2].coddisc is None
 
 
+def test_numbers_keep_their_text(spark):
+    numbers = ["10.00", "1e2", "-0", "-0.50", "1E+2", "12345678901234567890123", "0.1000000000000000055"]
+    inside = r'a \\\" \"NOTA\": 1.50 }'
+    bodies = [f'{{"data":[{{"NOTA" : {n}, "ETAPA":"{inside}", "VALOR":{n}}}]}}' for n in numbers]
+    broken = ["01", "1.", "1e", ".5", "+1", "--1", "1.5.2", "1 2", "0x1", "NaN"]
+    bodies += [f'{{"data":[{{"NOTA":{n}}}]}}' for n in broken]
+    bodies += ['{"data":[{"NOTA":1}]}],"x":[1', '{"data":[]}],"body":[{}', '{"data":[{"NOTA":2.50}],"x":[1]}', '{"data":[1, {"NOTA":2.50}],"x":[1]}']
+    parsed = feed.parse_documents(spark.createDataFrame([(i, 9, 61, T0, b) for i, b in enumerate(bodies)], FEED_DOCUMENTS))
+    assert [r.valid for r in parsed.orderBy("doc_id").collect()] == [True] * 7 + [False] * 12 + [True] * 2
+    items = {(r.doc_id, r.item_pos): r for r in feed.scan_feed(parsed).collect()}
+    assert [items[i, 0].nota for i in range(7)] == numbers == [items[i, 0].valor for i in range(7)]
+    assert items[0, 0].etapa == r'a \" "NOTA": 1.50 }'
+    assert items[19, 0].nota == "2.50" == items[20, 1].nota and items[20, 0].nota is None
+
+
+def test_long_texts_with_escapes_are_read(spark):
+    text = r"\u00e9\n" * 200_000
+    body = f'{{"data":[{{"EXTRA":"{text}","NOTA":1.0}}]}}'
+    parsed = feed.parse_documents(spark.createDataFrame([(1, 9, 61, T0, body)], FEED_DOCUMENTS))
+    assert [r.nota for r in feed.scan_feed(parsed).collect()] == ["1.0"]
+
+
 def test_reject_bad_rows(spark):
     rejects = {(r.doc_id, r.item_pos): r.failed_columns for r in feed.reject_bad_rows(feed.parse_documents(_docs(spark))).collect()}
     assert rejects[(1, 0)] == []
@@ -72,6 +94,15 @@ def test_conversions(spark):
     assert by["-0.25"][1] == Decimal("-0.2500") and by[" 12 "][0] == 12
 
 
+def test_scientific_ids_and_blank_cells(spark):
+    whole = {"4.2e1": 42, "1e-7": None, "400012340000001e-7": None, "420e-1": 42, "0e-9": 0, "4.25e1": None, "1e400": None, "5E3": 5000}
+    blank = ["", " ", "\t", "\n", "\u00a0 \u2003"]
+    df = spark.createDataFrame([(t,) for t in [*whole, *blank]], "s string")
+    rows = df.select("s", integral_id(F.col("s")).alias("i"), integral_id_failed(F.col("s")).alias("failed")).collect()
+    assert {r.s: r.i for r in rows if r.s in whole} == whole
+    assert {r.s: r.failed for r in rows} == {t: i is None for t, i in whole.items()} | dict.fromkeys(blank, False)
+
+
 def test_short_decimal_text(spark):
     df = spark.createDataFrame([(Decimal("6.00"),), (Decimal("0.40"),), (Decimal("0.88"),), (Decimal("12.50"),), (Decimal("-1.00"),)], "d decimal(12,2)")
     assert [r.t for r in df.select(short_decimal_text(F.col("d")).alias("t")).collect()] == ["6.0", "0.4", "0.88", "12.5", "-1.0"]
@@ -102,16 +133,18 @@ def test_scan_feed_matches_python_parser(spark, sf_mid):
     from boletim.sources.tables import GradebookTables
 
     docs = pq.read_table(f"{sf_mid}/feed_documents.parquet").to_pylist()
-    expected = 0
+    expected = set()
     for d in docs:
         try:
-            body = json.loads(d["body"])
+            body = json.loads(d["body"], parse_float=str, parse_int=str)
         except ValueError:
             continue
         data = body.get("data") if isinstance(body, dict) else None
-        expected += len(data) if isinstance(data, list) else 0
-    got = feed.scan_feed(feed.parse_documents(GradebookTables(spark, sf_mid).feed_documents)).count()
-    assert got == expected
+        for i, item in enumerate(data if isinstance(data, list) else []):
+            expected.add((d["doc_id"], i, *(item.get(f) for f in FEED_FIELDS)))
+    found = feed.scan_feed(feed.parse_documents(GradebookTables(spark, sf_mid).feed_documents))
+    rows = found.select("doc_id", "item_pos", *(f.lower() for f in FEED_FIELDS)).collect()
+    assert len(rows) == len(expected) and set(map(tuple, rows)) == expected
 
 
 def test_file_readers(spark, scratch_dir):
