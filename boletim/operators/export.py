@@ -2,8 +2,10 @@
 
 Rows are written to a folder beside the target, which takes the target's name
 once it is complete: readers see the old export or the new one, never a mix,
-and a failed export leaves the old one in place. The old export is kept as
-``<folder>.replaced-<id>``, for its owner to delete. Only folders that hold an
+and a failed export leaves the old one in place. A call that stops between
+moving the old export away and the new one in is completed by the next call that
+writes or reads the folder. The old export is kept as ``<folder>.replaced-<id>``,
+for its owner to delete. Only folders that hold an
 export are replaced; any other folder with content is refused.
 
 CSV files follow RFC 4180: quotes are doubled and a quoted value may hold line
@@ -60,8 +62,23 @@ def _csv_options(io):
     return io.options(header=True, encoding="UTF-8", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
+def complete_swap(spark: SparkSession, folder: str) -> None:
+    """Put a complete new export in place if a stopped call left the folder missing."""
+    folder = folder.rstrip("/")
+    if fs_exists(spark, folder):
+        return
+    parent, _, name = folder.rpartition("/")
+    beside = fs_list(spark, parent)
+    moved = [entry.rpartition("-")[2] for entry in beside if entry.startswith(f"{name}.replaced-")]
+    for swap in moved:
+        if f"{name}.new-{swap}" in beside:
+            fs_rename(spark, f"{folder}.new-{swap}", folder)
+            return
+
+
 def _replace_export(rows: DataFrame, folder: str, fmt: str) -> None:
     spark, folder, name = rows.sparkSession, folder.rstrip("/"), uuid.uuid4().hex[:12]
+    complete_swap(spark, folder)
     if fmt not in ("csv", "parquet"):
         raise ValueError(f"unknown export format {fmt!r}")
     if fs_list(spark, folder) and not fs_exists(spark, f"{folder}/{MARKER}"):
@@ -102,6 +119,7 @@ def export_report(report: DataFrame, folder: str, fmt: str = "csv", keys=None) -
 
 
 def read_export(spark: SparkSession, folder: str, fmt: str = "csv", schema=None) -> DataFrame:
+    complete_swap(spark, folder)
     if fmt == "parquet":
         return spark.read.parquet(folder)
     reader = _csv_options(spark.read).options(multiLine=True, nullValue="\0")

@@ -67,6 +67,13 @@ def upsert(current: DataFrame, incoming: DataFrame, key: Sequence[str], order: s
     return both.where(F.col("_incoming") | ~F.col("_written")).select(*current.columns)
 
 
+def replace_rows(current: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """As ``upsert`` for ``changes`` that hold one row per complete key already.
+    Stored rows are only filtered, so few changes cost no shuffle of the table."""
+    kept = current.join(changes.select(*key), list(key), "left_anti")
+    return kept.select(*current.columns).unionAll(changes.select(*current.columns))
+
+
 def upsert_offerings(current: DataFrame, incoming: DataFrame, order: str = "order") -> DataFrame:
     """Merge offering rows on (student_id, offering_id)."""
     return upsert(current, incoming, ("student_id", "offering_id"), order)

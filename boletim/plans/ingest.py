@@ -1,11 +1,11 @@
-"""Apply raw loads to a snapshot store, resumably.
-
-``ingest`` finds the loads after the store's last committed one, turns them
-into per-load changes in one distributed pass (``boletim.plans.loads``),
-writes the changes and the quarantined rejects into a fresh run folder,
-commits the loads in order and compacts a new snapshot. Running it again
-after a stop continues from the last committed load; files of the stopped
-run are never read, so the result equals an uninterrupted run.
+"""Apply raw loads to a snapshot store, load by load.
+
+``ingest`` finds the loads after the store's last finished one. One distributed
+pass turns them into per-load changes (``boletim.plans.loads``) and writes these
+and the quarantined rejects into a fresh run folder. Each load is then finished
+in turn: its snapshot is written, then its marker. Running it again after a stop
+goes on after the last finished load, so finished loads are kept and the result
+equals an uninterrupted run.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def first_raw_load(raw: RawLoads) -> int:
 
 def write_run(store: SnapshotStore, raw: RawLoads, run: str) -> list[int]:
     """Write the changes and rejects of every load in ``raw`` into ``run``
-    without committing; returns the loads written."""
+    without finishing any; returns the loads written, in order."""
     spark = store.spark
     pending = raw.load_ids()
     if not pending:
@@ -108,26 +108,16 @@ def write_run(store: SnapshotStore, raw: RawLoads, run: str) -> list[int]:
     return pending
 
 
-def ingest(store: SnapshotStore, raw: RawLoads, upto: int | None = None, snapshot: bool = True) -> list[int]:
-    """Apply every raw load after the last committed one (up to ``upto``);
-    returns the loads applied."""
-    after = store.last_committed()
-    todo = raw.restrict(after, upto)
+def ingest(store: SnapshotStore, raw: RawLoads, upto: int | None = None) -> list[int]:
+    """Apply every raw load after the last finished one (up to ``upto``), each
+    before the next; returns the loads applied."""
     run = new_run_id()
-    applied = write_run(store, todo, run)
-    store.commit(run, applied)
-    if applied and snapshot:
-        store.write_snapshot(max(applied), run)
-    return applied
+    loads = write_run(store, raw.restrict(store.last_finished(), upto), run)
+    for load in loads:
+        store.finish_load(run, load)
+    return loads
 
 
 def open_store(spark: SparkSession, root: str, tables_dir: str, base_load: int) -> SnapshotStore:
     require_tables(spark, tables_dir, RAW_TABLES + STORED_TABLES)
     return SnapshotStore(spark, root).initialise(tables_dir, base_load)
-
-
-def resume_ingest(store: SnapshotStore, raw: RawLoads) -> list[int]:
-    """Continue after a stop: the last committed load is found from the
-    markers, files of an uncommitted run are ignored, and the remaining loads
-    are applied and committed in order."""
-    return ingest(store, raw)

@@ -1,34 +1,33 @@
-"""A gradebook store of Parquet snapshots and per-load changes.
+"""A gradebook store of Parquet snapshots, one after each load.
 
 Plain Parquet has no upsert, and overwriting a table while reading it fails,
 so the store never rewrites or deletes anything:
 
     <root>/BASE                                 tables folder and load of the base state
-    <root>/runs/<run>/<table>/load_id=<L>/      changes written by one ingest run
-    <root>/commits/load-<L>                     marker naming the run that holds load L
-    <root>/snapshots/<L>-<run>/<table>/          full state after load L
-    <root>/snapshots/<L>-<run>/_COMPLETE        marker written after all its tables
-
-A load counts only once its commit marker exists, and markers are created in
-load order after the run's files are complete. A run that stops half way
-leaves files no marker names; readers ignore them, and the next run writes a
-fresh run folder. The state after any committed load ``L`` is the newest
-complete snapshot at or before ``L`` plus the committed changes after it,
-merged with last-write-wins (``boletim.operators.merge``), so every load's
-state stays readable and a snapshot is a compaction, not a requirement.
-
-This layout assumes one writer at a time.
+    <root>/runs/<run>/<table>/load_id=<L>/      changes and rejects written by one ingest run
+    <root>/snapshots/<L>-<run>/<table>/         offerings and assessments after load L
+    <root>/commits/load-<L>                     marker naming the run that finished load L
+
+A load is finished before the next one begins: its snapshot is the one before
+with the rows it wrote put in their place, and its marker is written last. A run
+that stops leaves files no marker names; readers ignore them, and the next run
+goes on after the last finished load. The few versions of the weights table stay
+with the changes of their runs.
+
+A snapshot reads and writes each table once and shuffles it only if the load's
+changes are too large to be broadcast. This layout assumes one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.operators.merge import upsert
+from boletim.operators.merge import replace_rows
 from boletim.schema import ASSESSMENTS, OFFERINGS, WEIGHTS
 from boletim.session import fs_exists, fs_list, fs_read_text, fs_write_text
 from boletim.sources.tables import read_table
@@ -63,19 +62,7 @@ class SnapshotStore:
         folder, load = fs_read_text(self.spark, self.path("BASE")).splitlines()[:2]
         return folder, int(load)
 
-    # -- commits ----------------------------------------------------------
-    def committed(self) -> dict[int, str]:
-        """Committed load -> run holding its changes."""
-        out = {}
-        for name in fs_list(self.spark, self.path("commits")):
-            if name.startswith("load-"):
-                out[int(name[5:])] = fs_read_text(self.spark, self.path("commits", name)).strip()
-        return out
-
-    def last_committed(self) -> int:
-        done = self.committed()
-        return max(done) if done else self.base()[1]
-
+    # -- writes -----------------------------------------------------------
     def write_changes(self, run: str, table: str, changes: DataFrame) -> None:
         """Write one table's changes of a run, partitioned by load. The
         rebalance hint lets adaptive execution size the files of each load
@@ -85,68 +72,50 @@ class SnapshotStore:
             self.path("runs", run, table)
         )
 
-    def commit(self, run: str, loads) -> None:
-        """Mark loads complete, in load order, once their files are written."""
-        for load in sorted(loads):
-            marker = self.path("commits", f"load-{int(load):06d}")
-            if not fs_exists(self.spark, marker):
-                fs_write_text(self.spark, marker, run)
+    def finish_load(self, run: str, load: int) -> None:
+        """Write the snapshot after ``load`` from the changes of ``run``, then its marker."""
+        for table, key in KEYS.items():
+            state, changes = self.read(table), self.path("runs", run, table, f"load_id={load}")
+            if fs_exists(self.spark, changes):
+                state = replace_rows(state, self.spark.read.parquet(changes), key)
+            state.write.mode("errorifexists").parquet(self._snapshot(load, run, table))
+        fs_write_text(self.spark, self._marker(load), run)
+
+    def _marker(self, load: int) -> str:
+        return self.path("commits", f"load-{load:06d}")
+
+    def _snapshot(self, load: int, run: str, table: str) -> str:
+        return self.path("snapshots", f"{load:06d}-{run}", table)
 
     # -- reads ------------------------------------------------------------
-    def changes(self, table: str, after: int, upto: int | None = None, committed: dict[int, str] | None = None) -> DataFrame | None:
-        """Committed changes of ``table`` for loads in (after, upto]."""
-        by_run: dict[str, list[int]] = {}
-        for load, run in (committed if committed is not None else self.committed()).items():
-            if load > after and (upto is None or load <= upto):
-                by_run.setdefault(run, []).append(load)
-        parts = []
-        for run, loads in sorted(by_run.items()):
-            path = self.path("runs", run, table)
-            if fs_exists(self.spark, path):
-                parts.append(self.spark.read.parquet(path).where(F.col("load_id").isin(loads)))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def snapshots(self) -> list[tuple[int, str]]:
-        out = []
-        for name in fs_list(self.spark, self.path("snapshots")):
-            if fs_exists(self.spark, self.path("snapshots", name, "_COMPLETE")):
-                out.append((int(name.split("-")[0]), name))
-        return sorted(out)
-
-    def _base_table(self, table: str, upto: int | None) -> tuple[DataFrame, int]:
-        usable = [s for s in self.snapshots() if upto is None or s[0] <= upto]
-        if usable:
-            load, name = usable[-1]
-            df = self.spark.read.parquet(self.path("snapshots", name, table))
-            return df.select(*SCHEMAS[table].fieldNames()), load
-        folder, load = self.base()
-        return read_table(self.spark, folder, table), load
-
-    def read(self, table: str, upto: int | None = None, committed: dict[int, str] | None = None) -> DataFrame:
-        """State of ``table`` after load ``upto`` (default: the last committed)."""
-        base, base_load = self._base_table(table, upto)
-        changes = self.changes(table, base_load, upto, committed)
-        if changes is None:
-            return base
+    def finished_loads(self, upto: int | None = None) -> list[int]:
+        """Finished loads in order, up to ``upto``."""
+        loads = [int(name[5:]) for name in fs_list(self.spark, self.path("commits")) if name.startswith("load-")]
+        return sorted(load for load in loads if upto is None or load <= upto)
+
+    def last_finished(self) -> int:
+        return max([self.base()[1], *self.finished_loads()])
+
+    def _run_of(self, load: int) -> str:
+        return fs_read_text(self.spark, self._marker(load)).strip()
+
+    def read(self, table: str, upto: int | None = None) -> DataFrame:
+        """State of ``table`` after load ``upto`` (default: the last finished)."""
+        loads, folder = self.finished_loads(upto), self.base()[0]
         if table == "weights":
-            return weights_in_force(base, changes)
-        return upsert(base, changes, KEYS[table], "order").select(*SCHEMAS[table].fieldNames())
-
-    def write_snapshot(self, upto: int | None = None, run: str | None = None) -> str:
-        """Compact the state after ``upto`` into a new complete snapshot; the
-        previous snapshot stays readable until the marker is written."""
-        upto = self.last_committed() if upto is None else upto
-        name = f"{upto:06d}-{run or new_run_id()}"
-        committed = self.committed()
-        for table in ("offerings", "assessments", "weights"):
-            self.read(table, upto, committed).write.mode("errorifexists").parquet(self.path("snapshots", name, table))
-        fs_write_text(self.spark, self.path("snapshots", name, "_COMPLETE"), str(upto))
-        return name
+            return self._weights(loads, read_table(self.spark, folder, table))
+        if not loads:
+            return read_table(self.spark, folder, table)
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self._snapshot(loads[-1], self._run_of(loads[-1]), table))
+
+    def _weights(self, loads: list[int], base: DataFrame) -> DataFrame:
+        for run, group in groupby(reversed(loads), self._run_of):
+            path, held = self.path("runs", run, "weights"), list(group)
+            if fs_exists(self.spark, path):
+                versions = self.spark.read.parquet(path).where(F.col("load_id").between(min(held), max(held)))
+                if not versions.isEmpty():
+                    return weights_in_force(base, versions)
+        return base
 
 
 def weights_in_force(base: DataFrame, versions: DataFrame) -> DataFrame:

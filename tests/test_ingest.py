@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from boletim import jobs
+from boletim.plans import ingest as ingest_plan
+from boletim.plans.store import SnapshotStore
+from boletim.sources.tables import GradebookTables
 from tests.helpers import assert_same_rows
 from tests.replay_model import Replay
 
@@ -89,3 +92,33 @@ def test_grade_change_log_first_load(spark, folder):
         counter[sid] = counter.get(sid, 0) + 1
         expected.append((counter[sid], sid, oid, aid, slot, g, at))
     assert_same_rows(jobs.grade_change_log(spark, folder).collect(), expected)
+
+
+def test_stopped_run_keeps_its_finished_loads(spark, folder, replayed, scratch_dir, monkeypatch):
+    """A run that dies while it writes load 76 keeps the loads before it, each
+    with its snapshot; the next run goes on from there."""
+    raw = ingest_plan.raw_loads(GradebookTables(spark, folder))
+    store = ingest_plan.open_store(spark, f"{scratch_dir}/store", folder, raw.load_ids()[0] - 1)
+    finish = SnapshotStore.finish_load
+
+    def dying(self, run, load):
+        if load == 76:
+            self.read("offerings").write.parquet(self._snapshot(load, run, "offerings"))
+            raise KeyboardInterrupt
+        finish(self, run, load)
+
+    monkeypatch.setattr(SnapshotStore, "finish_load", dying)
+    with pytest.raises(KeyboardInterrupt):
+        ingest_plan.ingest(store, raw)
+    monkeypatch.undo()
+    assert store.finished_loads() == [load for load in raw.load_ids() if load <= 75]
+    model = Replay(folder)
+    for load in model.loads:
+        model.apply(load)
+        if load in (61, 75):
+            assert_same_rows(store.read("assessments", load).collect(), [tuple(r[c] for c in ACOLS) for r in model.assessments.all()])
+            assert_same_rows(store.read("offerings", load).collect(), [tuple(r[c] for c in OCOLS) for r in model.offerings.all()])
+    applied = ingest_plan.ingest(store, raw)
+    assert applied == [load for load in raw.load_ids() if load > 75] and ingest_plan.ingest(store, raw) == []
+    assert_same_rows(store.read("assessments").collect(), [tuple(r[c] for c in ACOLS) for r in replayed.assessments.all()])
+    assert_same_rows(store.read("weights").collect(), jobs.refresh_weights(spark, folder).collect())
