@@ -10,10 +10,12 @@ default that is a new folder under the checkpoint folder.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.operators import approx, audits, completeness, course_stats, diagnosis, export, graph, merge, models, reports, scoring, whatif
+from boletim.operators import approx, audits, completeness, course_stats, diagnosis, export, graph, merge, models, reports, scoring, stale_grades, study_plan, whatif
 from boletim.operators import weights as weights_ops
 from boletim.plans import asof, history, loads, refresh, snapshots
 from boletim.plans import ingest as ingest_plan
@@ -140,20 +142,39 @@ def apply_overrides(spark: SparkSession, tables_dir: str, output_dir: str | None
     )
 
 
-def _ingested_store(spark: SparkSession, tables_dir: str, upto: int | None = None):
+def _ingested_store(spark: SparkSession, tables_dir: str, folder: str | None = None):
     t = _tables(spark, tables_dir)
     raw = _raw(t)
-    store = ingest_plan.open_store(spark, new_work_dir(spark, "gradebook-store"), tables_dir, ingest_plan.first_raw_load(raw) - 1)
-    ingest_plan.ingest(store, raw, upto=upto)
+    folder = folder or new_work_dir(spark, "gradebook-store")
+    store = ingest_plan.open_store(spark, folder, tables_dir, ingest_plan.first_raw_load(raw) - 1)
+    ingest_plan.ingest(store, raw)
     return store
 
 
 def ingest_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored assessments after applying every raw load in order, through the
-    snapshot store (changes, quarantine, commit markers, final snapshot)."""
+    snapshot store (changes, quarantine, a snapshot and a marker for each load)."""
     return _ingested_store(spark, tables_dir).read("assessments")
 
 
+def load_and_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply every raw load to the stored gradebook, then write the detail report.
+
+    The store keeps the updated tables, after each load, and the rejects; the
+    loads' grade changes are appended to ``grade_changes`` and the report
+    replaces that in ``detail_report``. Returns the report's rows."""
+    output_dir = output_dir or new_work_dir(spark, "gradebook")
+    t = _tables(spark, tables_dir)
+    store = _ingested_store(spark, tables_dir, f"{output_dir}/store")
+    changes = store.changes("assessments")
+    if changes is not None:
+        timeline = history.key_timeline(t.assessments, changes, loads.ASSESSMENT_KEY, ("grade", "assessment_id"), store.base()[1])
+        history.append_changes(history.grade_changes(timeline, history.last_change_ids(t.grade_changes)), f"{output_dir}/grade_changes")
+    detail = cut_lineage(reports.performance_detail(*(store.read(name) for name in ("offerings", "assessments", "weights"))))
+    export.detail_report_export(detail, f"{output_dir}/detail_report")
+    return detail
+
+
 def upsert_offerings_all_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored offerings after applying every raw load in order."""
     t = _tables(spark, tables_dir)
@@ -343,6 +364,22 @@ def makeup_rescue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return whatif.makeup_rescue(_wide(spark, tables_dir))
 
 
+def study_action_plan(spark: SparkSession, tables_dir: str, today: datetime.date = datetime.date(2026, 10, 1)) -> DataFrame:
+    """Coming assessments that can still raise each student's failing courses.
+    ``today`` is by default the day of the stored tables."""
+    t = _tables(spark, tables_dir)
+    return study_plan.study_action_plan(t.offerings, t.assessments, t.weights, today)
+
+
+def stale_grade_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grades stored after all raw loads that the students' latest feeds lack."""
+    t = _tables(spark, tables_dir)
+    w = loads.load_writes(t.feed_documents, t.override_lines, materialise=True)
+    offerings = merge.upsert(t.offerings, w.offerings, loads.OFFERING_KEY)
+    assessments = merge.upsert(t.assessments, w.assessments, loads.ASSESSMENT_KEY)
+    return stale_grades.stale_grade_audit(w.items, offerings, assessments)
+
+
 def weights_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores and outcomes that change under the newest weights file."""
     t = _tables(spark, tables_dir)

@@ -56,6 +56,11 @@ def _grades(policy: GradingPolicy) -> dict[str, Column]:
     return {s: F.col(slot_column(s)) for s in policy.slots}
 
 
+def score_with(marks: dict[str, Column], policy: GradingPolicy = DEFAULT_POLICY) -> Column:
+    """The exact score of a ``graded_wide`` row if the slots in ``marks`` had these grades."""
+    return _score_of(_grades(policy) | marks, policy)
+
+
 def _is_graded(s: str, policy: GradingPolicy) -> Column:
     subs = dict(policy.makeup_for)
     own = F.col(slot_column(s)).isNotNull()

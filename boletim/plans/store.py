@@ -21,8 +21,11 @@ changes are too large to be broadcast. This layout assumes one writer at a time.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,12 +76,17 @@ class SnapshotStore:
         )
 
     def finish_load(self, run: str, load: int) -> None:
-        """Write the snapshot after ``load`` from the changes of ``run``, then its marker."""
-        for table, key in KEYS.items():
+        """Write the snapshot after ``load`` from the changes of ``run``, its tables
+        side by side, then its marker."""
+
+        def write(table: str) -> None:
             state, changes = self.read(table), self.path("runs", run, table, f"load_id={load}")
             if fs_exists(self.spark, changes):
-                state = replace_rows(state, self.spark.read.parquet(changes), key)
+                state = replace_rows(state, self.spark.read.schema(SCHEMAS[table]).parquet(changes), KEYS[table])
             state.write.mode("errorifexists").parquet(self._snapshot(load, run, table))
+
+        with ThreadPoolExecutor(len(KEYS)) as pool:
+            list(pool.map(write, KEYS))
         fs_write_text(self.spark, self._marker(load), run)
 
     def _marker(self, load: int) -> str:
@@ -103,24 +111,28 @@ class SnapshotStore:
         """State of ``table`` after load ``upto`` (default: the last finished)."""
         loads, folder = self.finished_loads(upto), self.base()[0]
         if table == "weights":
-            return self._weights(loads, read_table(self.spark, folder, table))
+            base, versions = read_table(self.spark, folder, table), self.changes(table, upto)
+            return base if versions is None else weights_in_force(base, versions)
         if not loads:
             return read_table(self.spark, folder, table)
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._snapshot(loads[-1], self._run_of(loads[-1]), table))
 
-    def _weights(self, loads: list[int], base: DataFrame) -> DataFrame:
-        for run, group in groupby(reversed(loads), self._run_of):
-            path, held = self.path("runs", run, "weights"), list(group)
-            if fs_exists(self.spark, path):
-                versions = self.spark.read.parquet(path).where(F.col("load_id").between(min(held), max(held)))
-                if not versions.isEmpty():
-                    return weights_in_force(base, versions)
-        return base
+    def changes(self, table: str, upto: int | None = None) -> DataFrame | None:
+        """The changes or rejects of ``table`` in all finished loads up to ``upto``."""
+        loads = sorted((self._run_of(load), load) for load in self.finished_loads(upto))
+        parts = []
+        for run, group in groupby(loads, itemgetter(0)):
+            if fs_exists(self.spark, self.path("runs", run, table)):
+                held = F.col("load_id").isin([load for _, load in group])
+                parts.append(self.spark.read.parquet(self.path("runs", run, table)).where(held))
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def weights_in_force(base: DataFrame, versions: DataFrame) -> DataFrame:
     """The newest weights version replaces the table whole; with no version
     the base stays. ``versions`` holds accepted lines with their load_id."""
+    if versions.isEmpty():
+        return base.select(*WEIGHTS.fieldNames())
     # A global aggregate: exactly one row, safe to broadcast.
     newest = versions.agg(F.max("load_id").alias("_v"))
     latest = versions.join(F.broadcast(newest), versions["load_id"] == newest["_v"], "inner")

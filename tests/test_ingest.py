@@ -94,11 +94,11 @@ def test_grade_change_log_first_load(spark, folder):
     assert_same_rows(jobs.grade_change_log(spark, folder).collect(), expected)
 
 
-def test_stopped_run_keeps_its_finished_loads(spark, folder, replayed, scratch_dir, monkeypatch):
+def test_stopped_run_keeps_its_finished_loads(spark, odd_dir, scratch_dir, monkeypatch):
     """A run that dies while it writes load 76 keeps the loads before it, each
     with its snapshot; the next run goes on from there."""
-    raw = ingest_plan.raw_loads(GradebookTables(spark, folder))
-    store = ingest_plan.open_store(spark, f"{scratch_dir}/store", folder, raw.load_ids()[0] - 1)
+    raw = ingest_plan.raw_loads(GradebookTables(spark, odd_dir))
+    store = ingest_plan.open_store(spark, f"{scratch_dir}/store", odd_dir, raw.load_ids()[0] - 1)
     finish = SnapshotStore.finish_load
 
     def dying(self, run, load):
@@ -112,7 +112,7 @@ def test_stopped_run_keeps_its_finished_loads(spark, folder, replayed, scratch_d
         ingest_plan.ingest(store, raw)
     monkeypatch.undo()
     assert store.finished_loads() == [load for load in raw.load_ids() if load <= 75]
-    model = Replay(folder)
+    model = Replay(odd_dir)
     for load in model.loads:
         model.apply(load)
         if load in (61, 75):
@@ -120,5 +120,5 @@ def test_stopped_run_keeps_its_finished_loads(spark, folder, replayed, scratch_d
             assert_same_rows(store.read("offerings", load).collect(), [tuple(r[c] for c in OCOLS) for r in model.offerings.all()])
     applied = ingest_plan.ingest(store, raw)
     assert applied == [load for load in raw.load_ids() if load > 75] and ingest_plan.ingest(store, raw) == []
-    assert_same_rows(store.read("assessments").collect(), [tuple(r[c] for c in ACOLS) for r in replayed.assessments.all()])
-    assert_same_rows(store.read("weights").collect(), jobs.refresh_weights(spark, folder).collect())
+    assert_same_rows(store.read("assessments").collect(), [tuple(r[c] for c in ACOLS) for r in model.assessments.all()])
+    assert_same_rows(store.read("weights").collect(), jobs.refresh_weights(spark, odd_dir).collect())
