@@ -11,6 +11,13 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Let all later jobs of the session exchange about ``size`` at a time with
+    Python. This bounds memory however long the rows are and changes no result."""
+    spark.conf.set(BATCH_BYTES, size)
 
 
 @contextmanager
