@@ -14,29 +14,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.llm.decontamination import remove_leaks
+from boletim.llm.groups import limit_batches
 from boletim.llm.jobs import END_OF_DOCUMENT, quality_model, read_table
 from boletim.llm.packing import pack_documents
-from boletim.llm.quality_rules import with_statistics
+from boletim.llm.quality_rules import MAX_LABELLED, with_statistics
 from boletim.llm.repeated_passages import remove_repeats
 from boletim.llm.similarity_join import first_of_groups
 from boletim.llm.tokenizer_files import default_folder
-from boletim.session import cut_lineage, new_work_dir, shuffles_freed
+from boletim.session import new_work_dir, shuffles_freed
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules do not reject."""
-    measured = cut_lineage(with_statistics(docs.select("doc_id", "text")).drop("text"))
+    """Documents that the quality rules do not reject.
+
+    The rules learn from at most ``MAX_LABELLED`` labelled documents, so only
+    those are measured before. Other columns may have any name."""
+    limit_batches(spark)
+    labelled = read_table(spark, sf_dir, "labels").where(F.col("quality").isNotNull()).select("doc_id").distinct()
+    n = labelled.count()
+    chosen = F.broadcast(labelled.sample(MAX_LABELLED / n, 7) if n > MAX_LABELLED else labelled)
+    measured = with_statistics(docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")).drop("text")
     score = quality_model(spark, sf_dir, measured).score()
-    return with_statistics(docs).where(score >= 0.5).select(docs.columns)
+    names = [f"_{i}" for i in range(len(docs.columns))]
+    scored = with_statistics(docs.toDF(*names), names[docs.columns.index("text")])
+    return scored.where(score >= 0.5).select(*names).toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with 80 percent of their 5-word shingles in common."""
+    limit_batches(spark)
     return first_of_groups(docs, n=5, least=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 50 words or more that an earlier one holds."""
+    limit_batches(spark)
     cut = F.col("n_removed") > 0
     return remove_repeats(docs).withColumns({
         "text": F.when(cut, F.col("kept_text")).otherwise(F.col("text")),
@@ -46,11 +58,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    limit_batches(spark)
     return remove_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents, with their token ids, placed in windows of 4096 tokens."""
+    limit_batches(spark)
     return pack_documents(docs, os.path.join(default_folder(), "word_bpe_49k.json"), END_OF_DOCUMENT)
 
 
