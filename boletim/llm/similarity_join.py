@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boletim.llm.groups import batches_of, whole_groups
@@ -153,9 +153,9 @@ def meetings(fragments: DataFrame) -> DataFrame:
     Copies are combined before any row moves."""
     spark, folder = fragments.sparkSession, new_work_dir(fragments.sparkSession, "fragments")
     fragments.distinct().write.parquet(f"{folder}/all")
-    sets = spark.read.parquet(f"{folder}/all")
-    ends = sets.groupBy("digest").agg(F.min("set_code").alias("first"), F.max("set_code").alias("last"))
-    sets.join(ends.where("first < last").select("digest"), "digest", "left_semi").write.parquet(f"{folder}/met")
+    sets, digest = spark.read.parquet(f"{folder}/all"), Window.partitionBy("digest")
+    ends = sets.withColumns({"first": F.min("set_code").over(digest), "last": F.max("set_code").over(digest)})
+    ends.where("first < last").drop("first", "last").write.parquet(f"{folder}/met")
     return spark.read.parquet(f"{folder}/met")
 
 
