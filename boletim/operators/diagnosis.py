@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boletim.functions.convert import short_decimal_text
+from boletim.operators.answer_journal import AnswerJournal
 from boletim.policy import DEFAULT_POLICY, GradingPolicy
 from boletim.session import cut_lineage, fs_exists, new_work_dir
 
@@ -107,17 +108,30 @@ def llm_diagnosis(
     wait_s: float = 5.0,
     partitions: int | None = None,
     threads_per_task: int = 16,
+    journal_dir: str | None = None,
 ) -> DataFrame:
     """(student_id, response, error, attempts) per prompt. ``partitions``
     bounds the number of concurrent tasks, ``threads_per_task`` the calls in
-    flight per task."""
+    flight per task. With ``journal_dir``, a folder that all executors share,
+    a task that runs again asks no answered prompt again."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
+        journal = AnswerJournal(journal_dir) if journal_dir else None
+
+        def ask(call: tuple[str, str]) -> tuple[str | None, str | None, int]:
+            prompt, request_id = call
+            if journal and (known := journal.find(request_id, prompt)):
+                return known[0], None, known[1]
+            response, error, made = call_with_retries(client, prompt, request_id, attempts, wait_s)
+            if journal and response is not None:
+                journal.keep(request_id, prompt, response, made)
+            return response, error, made
+
         with ThreadPoolExecutor(max_workers=threads_per_task) as pool:
             for batch in batches:
                 calls = zip(batch["prompt"], batch["student_id"].astype(str))
-                results = list(pool.map(lambda pr: call_with_retries(client, pr[0], pr[1], attempts, wait_s), calls))
+                results = list(pool.map(ask, calls))
                 yield pd.DataFrame(
                     {
                         "student_id": batch["student_id"].astype("int64"),
@@ -149,8 +163,9 @@ def diagnose_once(
 
     Outcomes are keyed by student and a hash of the prompt, so a changed report
     asks again while a rerun of the same report reuses what was paid for. They
-    are stored after every ``prompts_per_part`` prompts, about as many as a
-    lost run or a lost executor can cost."""
+    are stored after every ``prompts_per_part`` prompts. Until then single answers
+    are kept in ``<answers_dir>-journal``, so that a lost executor or run costs only
+    the calls in flight. The journal can be deleted between runs."""
     keyed = cut_lineage(prompts.select("student_id", "prompt", F.sha2("prompt", 256).alias("prompt_hash")))
     key = ["student_id", "prompt_hash"]
     answered = _outcomes(spark, answers_dir).where(F.col("response").isNotNull())
@@ -162,7 +177,8 @@ def diagnose_once(
         hashes = spark.read.schema("student_id bigint, prompt string, prompt_hash string, part bigint").parquet(waiting)
         for part in range(parts):
             chosen = hashes.where(F.col("part") == part)
-            fresh = llm_diagnosis(chosen, client_factory, **options).join(chosen.select(*key), "student_id")
+            answers = llm_diagnosis(chosen, client_factory, journal_dir=f"{answers_dir.rstrip('/')}-journal", **options)
+            fresh = answers.join(chosen.select(*key), "student_id")
             fresh.withColumn("asked_at", F.current_timestamp()).write.mode("append").parquet(answers_dir)
     return keyed.join(_outcomes(spark, answers_dir), key).select("student_id", "response", "error", "attempts")
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
 
 from boletim import jobs
 from boletim.operators import diagnosis, export, reports
+from boletim.plans import history
 from boletim.sources import lines
 from tests.helpers import assert_same_rows
 
@@ -159,6 +161,64 @@ def test_a_died_run_keeps_its_finished_parts(spark, scratch_dir):
     assert {r.student_id for r in out if r.response != "later"} == kept and len(out) == 40
 
 
+def test_a_killed_task_asks_no_answered_prompt_again(spark, scratch_dir):
+    calls = Path(scratch_dir, "calls")
+
+    class Dying:
+        """Made up: its process dies at the first request for student 25."""
+
+        def generate(self, prompt, request_id):
+            with calls.open("a") as log:
+                log.write(f"{request_id}\n")
+            if request_id == "25" and calls.read_text().split().count("25") == 1:
+                os._exit(1)
+            return f"answer {request_id}"
+
+    prompts = spark.createDataFrame([(i, f"prompt {i}") for i in range(40)], "student_id bigint, prompt string")
+    options = {"partitions": 1, "threads_per_task": 1}
+    with pytest.raises(Exception):
+        diagnosis.diagnose_once(spark, prompts, Dying, f"{scratch_dir}/answers", **options)
+    before = calls.read_text().split()
+    out = diagnosis.diagnose_once(spark, prompts, Dying, f"{scratch_dir}/answers", **options).collect()
+    assert {r.student_id: r.response for r in out} == {i: f"answer {i}" for i in range(40)}
+    assert len(before) > 1 and sorted(calls.read_text().split(), key=int) == sorted([*map(str, range(40)), "25"], key=int)
+
+
+def test_a_stopped_swap_is_completed(spark, scratch_dir, monkeypatch):
+    folder, old, new = f"{scratch_dir}/report", spark.range(3), spark.range(5)
+    export.export_report(old, folder, "parquet")
+    rename, done = export.fs_rename, []
+
+    def stopping(*paths):
+        if done:
+            raise KeyboardInterrupt
+        done.append(paths)
+        rename(*paths)
+
+    monkeypatch.setattr(export, "fs_rename", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        export.export_report(new, folder, "parquet")
+    monkeypatch.undo()
+    assert not Path(folder).exists()
+    assert export.read_export(spark, folder, "parquet").count() == 5
+    export.export_report(old, folder, "parquet")
+    assert export.read_export(spark, folder, "parquet").count() == 3
+
+
+def test_a_stopped_append_loses_no_changes(spark, scratch_dir, monkeypatch):
+    rows = spark.createDataFrame([(i, load) for load in (61, 62) for i in range(3)], "change_id long, load_id long")
+
+    def stopping(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(history, "fs_write_text", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        history.append_changes(rows.where("load_id = 61"), scratch_dir)
+    monkeypatch.undo()
+    history.append_changes(rows.where("load_id = 61"), scratch_dir)
+    assert_same_rows(history.append_changes(rows, scratch_dir).collect(), rows.collect())
+
+
 def test_single_steps_write_their_outputs(spark, odd_dir, scratch_dir):
     t = jobs._tables(spark, odd_dir)
     jobs.scan_feed(spark, odd_dir, f"{scratch_dir}/scan")
