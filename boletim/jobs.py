@@ -586,9 +586,10 @@ def score_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asof.score_trajectory(_term(spark, tables_dir))
 
 
-def incremental_summary_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A stored summary kept current load by load, read after the last load."""
-    root = new_work_dir(spark, "summary-store")
+def incremental_summary_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A stored summary kept current load by load, read after the last load. With
+    the ``output_dir`` of an earlier call, only the loads since then are applied."""
+    root = output_dir or new_work_dir(spark, "summary-store")
     refresh.write_refresh(spark, root, _term(spark, tables_dir, reuse_changes=True))
     return refresh.read_summary(spark, root)
 

@@ -116,15 +116,19 @@ def student_events(term: LoadedTerm) -> DataFrame:
     return out.distinct().withColumnRenamed("load_id", "as_of")
 
 
-def weights_by_event(term: LoadedTerm, as_of_loads: DataFrame) -> DataFrame:
-    """The weights catalog in force at each distinct ``as_of``."""
-    from boletim.plans.loads import weight_versions
-
-    accepted, _ = weight_versions(term.weight_lines)
+def weights_catalog(term: LoadedTerm) -> tuple[DataFrame, list[int]]:
+    """Every version of the weights with its ``version`` (the load that brought
+    it), and the versions in order; the stored weights are the first."""
+    accepted, _ = L.weight_versions(term.weight_lines)
     catalog = stored_weights(term.base_weights).withColumn("version", F.lit(term.base_load).cast("bigint")).unionByName(
         accepted.where(F.col("load_id") > term.base_load).select(F.col("load_id").alias("version"), "course_code", *WEIGHT_COLUMNS)
     )
-    versions = [term.base_load] + [v for v in version_ids(term.weight_lines) if v > term.base_load]
+    return catalog, [term.base_load] + [v for v in version_ids(term.weight_lines) if v > term.base_load]
+
+
+def weights_by_event(term: LoadedTerm, as_of_loads: DataFrame) -> DataFrame:
+    """The weights catalog in force at each distinct ``as_of``."""
+    catalog, versions = weights_catalog(term)
     in_force = F.lit(term.base_load).cast("bigint")
     for v in versions[1:]:
         in_force = F.when(F.col("as_of") >= v, F.lit(v).cast("bigint")).otherwise(in_force)

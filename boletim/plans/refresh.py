@@ -1,8 +1,8 @@
 """Keep a stored performance summary current, load by load.
 
 A load can only change the summary rows of the students it wrote to, plus
-every student of a course whose weights a new version changed. For each
-load the store receives, for exactly those students, their complete set of
+the students of the courses whose weights a new version changed. Loads applied
+by an earlier call are not computed again. For each load the store receives, for exactly those students, their complete set of
 summary rows as of that load: the rows replace the student's previous rows
 (courses that no longer exist disappear with them), and a student left with
 no course gets a tombstone row. Rows are written per load under a run
@@ -17,23 +17,47 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boletim.plans import asof
+from boletim.plans.loads import OFFERING_KEY
 from boletim.plans.store import new_run_id
 from boletim.policy import DEFAULT_POLICY, GradingPolicy
-from boletim.session import fs_exists, fs_list, fs_read_text, fs_write_text
+from boletim.schema import WEIGHT_COLUMNS
+from boletim.session import broadcast_if_small, cut_lineage, fs_exists, fs_list, fs_read_text, fs_write_text
 
 SUMMARY = ("student_id", "course_code", "course_name", "pass_mark", "score", "status")
 
 
-def touched_students(term: asof.LoadedTerm) -> DataFrame:
-    """(student_id, as_of) for every load that can change a student's summary."""
-    return asof.student_events(term)
+def reweighted_courses(term: asof.LoadedTerm) -> DataFrame:
+    """(as_of, course_code): courses whose weights differ from the version before."""
+    catalog, versions = asof.weights_catalog(term)
+    rows = F.sort_array(F.collect_list(F.struct(*WEIGHT_COLUMNS)))
+    listed = catalog.groupBy(F.col("version").alias("as_of"), "course_code").agg(rows.alias("rows"))
+    following = F.lit(None).cast("bigint")
+    for version, following_version in zip(versions, versions[1:]):
+        following = F.when(F.col("as_of") == version, F.lit(following_version).cast("bigint")).otherwise(following)
+    before = listed.select(following.alias("as_of"), "course_code", F.col("rows").alias("before")).where("as_of IS NOT NULL")
+    both = listed.where(F.col("as_of") > term.base_load).join(before, ["as_of", "course_code"], "full")
+    return both.where(~F.col("rows").eqNullSafe(F.col("before"))).select("as_of", "course_code")
+
+
+def touched_students(term: asof.LoadedTerm, after: int | None = None) -> DataFrame:
+    """(student_id, as_of) for every load later than ``after`` that can change a
+    student's summary; without ``after``, the stored state of every student too."""
+    changed = [c.select("student_id", F.col("load_id").alias("as_of")) for c in (term.offering_changes, term.assessment_changes)]
+    taken = asof.intervals(term.base_offerings, term.offering_changes, OFFERING_KEY, ("course_code",), term.base_load)
+    taken = taken.join(broadcast_if_small(reweighted_courses(term)), "course_code")
+    in_force = (F.col("valid_from") <= F.col("as_of")) & (F.col("valid_to").isNull() | (F.col("as_of") < F.col("valid_to")))
+    events = changed[0].unionAll(changed[1]).unionAll(taken.where(in_force).select("student_id", "as_of"))
+    events = events.where(F.col("as_of") > (term.base_load if after is None else after))
+    if after is None:
+        events = events.unionAll(term.base_offerings.select("student_id", F.lit(term.base_load).cast("bigint").alias("as_of")))
+    return events.distinct()
 
 
 def write_refresh(spark: SparkSession, root: str, term: asof.LoadedTerm, policy: GradingPolicy = DEFAULT_POLICY) -> str:
-    """Write the summary rows every load replaces, commit the loads in order
-    and record the last load applied."""
+    """Write the summary rows that every load after the last applied one replaces,
+    commit the loads in order and record the last load applied."""
     run = new_run_id()
-    events = touched_students(term)
+    events = cut_lineage(touched_students(term, last_applied(spark, root)))
     rows = asof.summaries_at(term, events, policy).select("as_of", *SUMMARY)
     tombstones = events.join(rows.select("student_id", "as_of").distinct(), ["student_id", "as_of"], "left_anti")
     marked = rows.withColumn("_tombstone", F.lit(False)).unionByName(

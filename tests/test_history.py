@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from boletim import jobs
+from boletim.plans import asof, ingest, refresh
+from boletim.sources.tables import GradebookTables
 from tests.helpers import assert_same_rows
 from tests.replay_model import Replay, best_grade, min_scores, rows, summary_rows
 
@@ -95,6 +98,19 @@ def test_incremental_summary_refresh(spark, folder, timeline):
     assert_same_rows(jobs.incremental_summary_refresh(spark, folder).collect(), _final_summary(timeline[2]))
 
 
+def test_a_second_refresh_applies_only_new_loads(spark, odd_dir, scratch_dir):
+    tables = GradebookTables(spark, odd_dir)
+    raw = ingest.raw_loads(tables)
+    base_load = raw.load_ids()[0] - 1
+    refresh.write_refresh(spark, scratch_dir, asof.loaded_term(tables, raw.restrict(base_load, 90), base_load))
+    assert refresh.last_applied(spark, scratch_dir) == 90
+    found = jobs.incremental_summary_refresh(spark, odd_dir, scratch_dir).collect()
+    model = Replay(odd_dir).run()
+    assert_same_rows(found, summary_rows(model.offerings.all(), model.assessments.all(), model.weights))
+    runs = [{int(f.name[8:]) for f in run.glob("summary/load_id=*")} for run in Path(scratch_dir, "runs").iterdir()]
+    assert sorted((min(loads) > 90, max(loads) > 90) for loads in runs) == [(False, False), (True, True)]
+
+
 def test_status_flips(spark, folder, timeline):
     _rp, base, states = timeline
     before = min_scores(summary_rows(*states[base][1:4]))
