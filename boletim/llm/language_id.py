@@ -31,7 +31,8 @@ DISCOUNT = 0.75
 ALPHABET = 10_000
 UNDETERMINED = "und"
 SHARED_VALUES = 2_000_000  # log-probabilities, one for each language and n-gram, that every task holds
-_NO_LETTER = regex.compile(r"[^\p{L}\p{M}\n]+")
+# Marks belong to the letter before them; those on an emoji or a digit are no letters.
+_NO_LETTER = regex.compile(r"[^\p{L}\p{M}\n]+|(?<![\p{L}\p{M}])\p{M}+")
 
 
 def spell(batch: WordBatch, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

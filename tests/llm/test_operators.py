@@ -222,12 +222,12 @@ def test_languages_and_quality_on_held_out_documents(spark, sf_mid):
 def test_rare_ngrams_of_a_large_corpus_count(spark):
     rows = [("aa", "ba " * 700_000), ("bb", "ba " * 700_000 + "zuzu"), ("cc", "ba")]
     counts = language_id.count_ngrams(spark.createDataFrame(rows, "lang string, text string")).cache()
-    asked = spark.createDataFrame([(1, "zuzu"), (2, "zuzu Zuzu ba"), (3, "qi"), (4, "7"), (4, None), (1, "zuzu")], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "zuzu"), (2, "zuzu Zuzu ba"), (3, "qi"), (4, "7"), (4, None), (4, "\u2764\ufe0f 1\ufe0f\u20e3 \u0301"), (1, "zuzu")], "doc_id long, text string")
     found = []
     for shared_values in (language_id.SHARED_VALUES, 9, 0):  # all n-grams, some and none are held by every task
         models = language_id.fit_languages(counts, shared_values)
         found.append(sorted(language_id.identify(asked, models).collect(), key=lambda r: (r.doc_id, r.language)))
-        assert [r.language for r in found[-1] if r.doc_id != 3] == ["bb", "bb", "bb", "und", "und"]
+        assert [r.language for r in found[-1] if r.doc_id != 3] == ["bb", "bb", "bb", "und", "und", "und"]
     for other in found[1:]:
         assert [r.cross_entropy for r in other] == [r.cross_entropy and pytest.approx(r.cross_entropy) for r in found[0]]
 
