@@ -26,7 +26,7 @@ from boletim.schema import ASSESSMENTS, OFFERINGS, WEIGHT_COLUMNS
 from boletim.session import cut_lineage, new_work_dir
 from boletim.sources import feed, lines
 from boletim.sources.tables import GradebookTables
-from boletim.streaming import gradebook_stream
+from boletim.streaming import gradebook_stream, student_streams
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> GradebookTables:
@@ -661,12 +661,12 @@ def stream_windowed_load_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_change_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grade change alerts from streamed documents and override lines."""
-    return gradebook_stream.stream_change_alerts(spark, tables_dir, new_work_dir(spark, "stream-alerts"))
+    return student_streams.stream_change_alerts(spark, tables_dir, new_work_dir(spark, "stream-alerts"))
 
 
 def stream_summary_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The performance summary maintained from streamed feed, override and weights lines."""
-    return gradebook_stream.stream_summary_updates(spark, tables_dir, new_work_dir(spark, "stream-summary"))
+    return student_streams.stream_summary_updates(spark, tables_dir, new_work_dir(spark, "stream-summary"))
 
 
 # ---------------------------------------------------------------------------
