@@ -32,7 +32,7 @@ from boletim.llm.tokenizer_files import broadcast_file, tokenizer
 WINDOW = 4096
 GROUP_TOKENS = 1 << 21
 BATCH_BYTES = 4 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 CLOSED_WORD = re.compile(rb"([a-z\x80-\xff]*[a-z])([!-&(-/:-@\[-`{-~]+)")
 PIECES = (
     "start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -151,12 +151,27 @@ class WordIds(dict):
     words and their closing punctuation, and each is tokenised once.
     """
 
+    def __init__(self):
+        super().__init__()
+        self.older: dict[bytes, bytes] = {}
+
+    def _unknown(self, words: set[bytes]) -> set[bytes]:
+        """Words without ids. Those known from before the last renewal are taken over."""
+        missing = words - self.keys()
+        recalled = missing & self.older.keys()
+        self.update((word, self.older[word]) for word in recalled)
+        return missing - recalled
+
     def learn(self, model, words: set[bytes]) -> None:
+        """Tokenise new words. Beyond ``CACHED_WORDS``, words not met again since
+        the last renewal are forgotten; frequent ones stay."""
         if len(self) > CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        closed = [(w, m[1], m[2]) for w in words - self.keys() if (m := CLOSED_WORD.fullmatch(w))]
-        new = words.difference((w for w, *_ in closed)).union((p for _, *parts in closed for p in parts))
-        new = list(new - self.keys())
+        missing = self._unknown(words)
+        closed = [(w, m[1], m[2]) for w in missing if (m := CLOSED_WORD.fullmatch(w))]
+        new = missing.difference((w for w, *_ in closed)).union((p for _, *parts in closed for p in parts))
+        new = list(self._unknown(new))
         for word, found in zip(new, model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
             self[word] = np.array(found.ids, "<u4").tobytes()
         self.update((word, self[core] + self[end]) for word, core, end in closed)

@@ -85,6 +85,18 @@ def test_packing_places_every_token_once(documents, empty):
     assert packing.pack_documents(empty, path, 2).count() == 0
 
 
+def test_renewed_word_cache_gives_the_same_ids(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 5)
+    monkeypatch.setattr(packing, "BATCH_BYTES", 200)
+    path = vocabulary("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        content = file.read()
+    made = [" ".join(f"{w}{end}" for w, end in zip(words(i % 7, 40), [",", "", ").", ""] * 10)) for i in range(60)]
+    model = Tokenizer.from_file(path)
+    expected = [np.array(model.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in made]
+    assert list(packing.text_ids([t.encode() for t in made], content)) == expected
+
+
 def test_closest_fill_is_the_best_subset():
     rng = random.Random(3)
     for _ in range(60):
