@@ -104,12 +104,14 @@ def exam_correlation(wide: DataFrame) -> DataFrame:
     )
     agg = both.groupBy("course_code").agg(
         F.count(F.lit(1)).alias("n_pairs"),
-        F.corr("x", "y").alias("_r"),
+        F.covar_samp("x", "y").alias("_cov"),
         F.var_samp("x").alias("_vx"),
         F.var_samp("y").alias("_vy"),
     )
+    # Not ``corr``: it fails when all grades of an exam are equal.
     ok = (F.col("n_pairs") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return agg.select("course_code", "n_pairs", F.when(ok, F.col("_r")).alias("corr_p1_p2"))
+    r = F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy"))
+    return agg.select("course_code", "n_pairs", F.when(ok, r).alias("corr_p1_p2"))
 
 
 def known_grades(assessments: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:

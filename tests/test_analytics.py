@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boletim import jobs
-from boletim.operators import approx, models
+from boletim.operators import approx, course_stats, models
 from tests.helpers import assert_same_rows
 
 
@@ -188,3 +188,10 @@ def test_stream_quarantine_and_hourly_counts(spark, sf_small):
         hours[h][2] += len(d["body"].encode("utf-8"))
     expected = [(h, n, len(s), b) for h, (n, s, b) in hours.items()]
     assert_same_rows(jobs.stream_windowed_load_counts(spark, sf_small).collect(), expected)
+
+
+def test_exam_correlation_of_equal_grades_is_null(spark):
+    pairs = [("same", 5, y) for y in (1, 2, 3)] + [("rising", x, 2 * x) for x in (1, 2, 3)]
+    wide = spark.createDataFrame(pairs, "course_code string, p1 int, p2 int")
+    found = {r.course_code: r.corr_p1_p2 for r in course_stats.exam_correlation(wide).collect()}
+    assert found["same"] is None and found["rising"] == pytest.approx(1.0)
