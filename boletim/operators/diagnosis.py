@@ -7,7 +7,7 @@
 * ``llm_diagnosis`` sends each prompt to a text model the caller supplies,
   from ``mapInPandas`` tasks: one client per task, a bounded pool of threads
   per task (calls wait on the network, not on the CPU), three attempts, a
-  five-second wait after a service-unavailable error.
+  five-second wait after a service-unavailable error, shared by all such calls.
 * ``diagnose_once`` asks in parts and stores each part's answers as soon as it
   is complete. A rerun asks only for prompts that failed or have no answer, also
   after a run that died.
@@ -19,7 +19,7 @@ factory that builds one on each executor.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
@@ -82,23 +82,37 @@ def build_prompts(texts: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> D
     return texts.select("student_id", F.concat(F.lit(before), F.col("table_text"), F.lit(after)).alias("prompt"))
 
 
-def call_with_retries(client, prompt: str, request_id: str, attempts: int = 3, wait_s: float = 5.0, sleep=time.sleep):
-    """(response, error, attempts made). The client is called as
-    ``client.generate(prompt, request_id)``; the request id (the student id)
-    lets a provider deduplicate retried requests. Only errors whose text
-    contains '503' are retried; there is no wait after the last attempt.
-    Never raises."""
-    last_error = None
+def call_in_rounds(attempt: Callable, calls: Sequence, attempts: int, wait_s: float, run=map, sleep=time.sleep) -> list[tuple]:
+    """(response, error, attempts made) of each call, in order. ``attempt(call, n)``
+    returns these three for the n-th attempt. Calls whose error text contains '503'
+    are made again together after one wait, so no waiting call holds a thread;
+    there is no wait after the last attempt."""
+    outcomes: list[tuple] = [()] * len(calls)
+    left = list(range(len(calls)))
     for n in range(1, attempts + 1):
-        try:
-            return str(client.generate(prompt, request_id)), None, n
-        except Exception as exc:  # any client failure becomes a result row
-            last_error = str(exc)
-            if "503" not in last_error:
-                return None, last_error, n
-            if n < attempts:
-                sleep(wait_s)
-    return None, last_error, attempts
+        for i, outcome in zip(left, list(run(lambda i: attempt(calls[i], n), left))):
+            outcomes[i] = outcome
+        left = [i for i in left if outcomes[i][1] is not None and "503" in outcomes[i][1]]
+        if not left:
+            break
+        if n < attempts:
+            sleep(wait_s)
+    return outcomes
+
+
+def call_once(client, prompt: str, request_id: str) -> tuple[str | None, str | None]:
+    """(response, error). The client is called as ``client.generate(prompt,
+    request_id)``; the request id (the student id) lets a provider deduplicate
+    retried requests. Never raises."""
+    try:
+        return str(client.generate(prompt, request_id)), None
+    except Exception as exc:  # any client failure becomes a result row
+        return None, str(exc)
+
+
+def call_with_retries(client, prompt: str, request_id: str, attempts: int = 3, wait_s: float = 5.0, sleep=time.sleep):
+    """(response, error, attempts made) of one prompt."""
+    return call_in_rounds(lambda call, n: (*call_once(client, *call), n), [(prompt, request_id)], attempts, wait_s, sleep=sleep)[0]
 
 
 def llm_diagnosis(
@@ -119,19 +133,19 @@ def llm_diagnosis(
         client = client_factory()
         journal = AnswerJournal(journal_dir) if journal_dir else None
 
-        def ask(call: tuple[str, str]) -> tuple[str | None, str | None, int]:
+        def ask(call: tuple[str, str], n: int) -> tuple[str | None, str | None, int]:
             prompt, request_id = call
-            if journal and (known := journal.find(request_id, prompt)):
+            if journal and n == 1 and (known := journal.find(request_id, prompt)):
                 return known[0], None, known[1]
-            response, error, made = call_with_retries(client, prompt, request_id, attempts, wait_s)
+            response, error = call_once(client, prompt, request_id)
             if journal and response is not None:
-                journal.keep(request_id, prompt, response, made)
-            return response, error, made
+                journal.keep(request_id, prompt, response, n)
+            return response, error, n
 
         with ThreadPoolExecutor(max_workers=threads_per_task) as pool:
             for batch in batches:
-                calls = zip(batch["prompt"], batch["student_id"].astype(str))
-                results = list(pool.map(ask, calls))
+                calls = list(zip(batch["prompt"], batch["student_id"].astype(str)))
+                results = call_in_rounds(ask, calls, attempts, wait_s, run=pool.map)
                 yield pd.DataFrame(
                     {
                         "student_id": batch["student_id"].astype("int64"),
@@ -155,7 +169,7 @@ def diagnose_once(
     prompts: DataFrame,
     client_factory: Callable[[], object],
     answers_dir: str,
-    prompts_per_part: int = 10_000,
+    prompts_per_part: int = 100_000,
     **options,
 ) -> DataFrame:
     """Call the model for prompts without a stored response and return the

@@ -124,6 +124,14 @@ def test_no_wait_after_last_attempt():
     assert waits == [5, 5]
 
 
+def test_calls_share_the_wait_for_a_retry():
+    """Forty made-up prompts that fail twice cost two waits, not two each."""
+    waits, client = [], ScriptedClient({n: ["503", "503"] for n in range(40)})
+    attempt = lambda call, n: (*diagnosis.call_once(client, *call), n)
+    out = diagnosis.call_in_rounds(attempt, [("p", str(n)) for n in range(40)], 3, 5, sleep=waits.append)
+    assert waits == [5, 5] and {r[2] for r in out} == {3} and {r[1] for r in out} == {None}
+
+
 def test_a_rerun_asks_only_for_missing_answers(spark, scratch_dir):
     answers = f"{scratch_dir}/answers"
     first = diagnosis.diagnose_once(
