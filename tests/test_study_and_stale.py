@@ -8,9 +8,11 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from boletim import jobs
 from boletim.operators.export import read_export
+from boletim.plans import loads
 from tests.helpers import assert_same_rows
 from tests.replay_model import Replay, best_grade, items_of, parse, rows, text, to_id
 
@@ -115,3 +117,11 @@ def test_load_and_report_writes_what_it_returns(spark, sf_small, scratch_dir):
     assert {r.student_id for r in found.collect()} == {o["student_id"] for o in model.offerings.all() if o["course_code"] is not None}
     logged = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch_dir}/grade_changes/parts").count()
     assert logged == jobs.change_log_incremental(spark, sf_small).count()
+
+
+def test_scanned_items_are_stored_by_column(spark):
+    """Branches of a plan read single columns back, which a row-wise copy can't give."""
+    body = '{"data": [{"IDTURMADISC": 1, "PROVA": "P1", "NOTA": 5}]}'  # made up for the test
+    documents = spark.sql("SELECT 1L AS doc_id, 7L AS student_id, 61L AS load_id, current_timestamp() AS received_at").withColumn("body", F.lit(body))
+    items = loads.load_writes(documents, None, materialise=True).items
+    assert items.inputFiles() and [r.prova for r in items.select("prova").collect()] == ["P1"]
