@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from boletim.functions.convert import dot_decimal, integral_id, integral_id_failed, short_decimal_text
@@ -177,3 +178,14 @@ def test_file_readers(spark, scratch_dir):
         fh.write("1,5,Cálculo,P1,E,10.0,7.5,2026-09-01\n1,6,Cálculo,T1,E,10.0,\"7,5\",2026-09-02\n")
     o = read_overrides_csv(spark, f"{scratch_dir}/over", 61).orderBy("line_no").collect()
     assert [(r.student_id, r.line_no, r.prova, r.nota_obtida) for r in o] == [(7, 1, "P1", "7.5"), (7, 2, "T1", "7,5")]
+
+
+@pytest.mark.parametrize("number,usual", [
+    ("0", True), ("7", True), ("-3", True), ("4000485001", True), ("9.5", True), ("10.0", True), ("0.0", True), ("0.4025", True),
+    ("10.00", False), ("1e2", False), ("-0", False), ("0.0001", False), ("12345678.5", False), ("7.123456789012345678", False),
+])
+def test_only_unusual_numbers_are_replaced_and_all_keep_their_text(spark, number, usual):
+    body = f'{{"data": [{{"PROVA": "P1", "NOTA": {number}}}]}}'
+    documents = spark.createDataFrame([(1, body)], "doc_id bigint, body string")
+    assert documents.select(F.col("body").rlike(feed.UNUSUAL_NUMBER)).first()[0] != usual
+    assert feed.parse_documents(documents).select(F.col("items")[0]["NOTA"]).first()[0] == number
