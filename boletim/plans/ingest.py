@@ -76,8 +76,8 @@ def write_run(store: SnapshotStore, raw: RawLoads, run: str) -> list[int]:
     scanned = spark.read.parquet(staged)
     invalid = scanned.where(~F.col("valid")).dropDuplicates(["doc_id"])
     writes = L.load_writes_scanned(scanned.drop("body"), raw.override_lines, invalid)
-    store.write_changes(run, "offerings", L.load_changes(writes.offerings, L.OFFERING_KEY))
-    store.write_changes(run, "assessments", L.load_changes(writes.assessments, L.ASSESSMENT_KEY))
+    store.write_table_changes(run, "offerings", L.load_changes(writes.offerings, L.OFFERING_KEY), pending)
+    store.write_table_changes(run, "assessments", L.load_changes(writes.assessments, L.ASSESSMENT_KEY), pending)
     if raw.weight_lines is not None:
         accepted, rejected = L.weight_versions(raw.weight_lines)
         # One marker row per version, so that a version whose lines were all
@@ -113,6 +113,8 @@ def ingest(store: SnapshotStore, raw: RawLoads, upto: int | None = None) -> list
     before the next; returns the loads applied."""
     run = new_run_id()
     loads = write_run(store, raw.restrict(store.last_finished(), upto), run)
+    if loads:
+        store.begin_run(run, loads)
     for load in loads:
         store.finish_load(run, load)
     return loads

@@ -5,6 +5,7 @@ so the store never rewrites or deletes anything:
 
     <root>/BASE                                 tables folder and load of the base state
     <root>/runs/<run>/<table>/load_id=<L>/      changes and rejects written by one ingest run
+    <root>/runs/<run>/_before/<table>/          offerings and assessments before the run
     <root>/snapshots/<L>-<run>/<table>/         offerings and assessments after load L
     <root>/commits/load-<L>                     marker naming the run that finished load L
 
@@ -14,8 +15,10 @@ that stops leaves files no marker names; readers ignore them, and the next run
 goes on after the last finished load. The few versions of the weights table stay
 with the changes of their runs.
 
-A snapshot reads and writes each table once and shuffles it only if the load's
-changes are too large to be broadcast. This layout assumes one writer at a time.
+Rows carry ``lives``, after how many more loads of the run their key is written again,
+found for all loads at once. A snapshot therefore only filters the one before and adds
+the load's rows: no join, shuffle or broadcast per load, and the same compiled plan for
+all. This layout assumes one writer at a time.
 """
 
 from __future__ import annotations
@@ -29,8 +32,9 @@ from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from boletim.operators.merge import replace_rows
+from boletim.operators.merge import with_lives, with_stored_lives
 from boletim.schema import ASSESSMENTS, OFFERINGS, WEIGHTS
 from boletim.session import fs_exists, fs_list, fs_read_text, fs_write_text
 from boletim.sources.tables import read_table
@@ -75,14 +79,34 @@ class SnapshotStore:
             self.path("runs", run, table)
         )
 
+    def write_table_changes(self, run: str, table: str, changes: DataFrame, loads: list[int]) -> None:
+        """As ``write_changes`` for the rows that ``loads`` put into a stored table."""
+        self.write_changes(run, table, with_lives(changes, KEYS[table], loads))
+
+    def begin_run(self, run: str, loads: list[int]) -> None:
+        """Copy the last finished state, noting which of ``loads`` replaces each row."""
+        for table, key in KEYS.items():
+            changes = self._read_rows(table, self.path("runs", run, table), "load_id bigint")
+            with_stored_lives(self.read(table), changes, key, loads).write.mode("errorifexists").parquet(
+                self.path("runs", run, "_before", table)
+            )
+
+    def _read_rows(self, table: str, path: str, more: str) -> DataFrame:
+        return self.spark.read.schema(StructType([*SCHEMAS[table], *StructType.fromDDL(more)])).parquet(path)
+
     def finish_load(self, run: str, load: int) -> None:
-        """Write the snapshot after ``load`` from the changes of ``run``, its tables
-        side by side, then its marker."""
+        """Write the snapshot after ``load``, the next of ``run``, its tables side by
+        side, then its marker."""
+        last = max(self.finished_loads(), default=None)
+        begun = last is not None and self._run_of(last) == run
 
         def write(table: str) -> None:
-            state, changes = self.read(table), self.path("runs", run, table, f"load_id={load}")
+            before = self._snapshot(last, run, table) if begun else self.path("runs", run, "_before", table)
+            state = self._read_rows(table, before, "lives bigint")
+            state = state.where("lives IS NULL OR lives > 1").withColumn("lives", F.col("lives") - 1)
+            changes = self.path("runs", run, table, f"load_id={load}")
             if fs_exists(self.spark, changes):
-                state = replace_rows(state, self.spark.read.schema(SCHEMAS[table]).parquet(changes), KEYS[table])
+                state = state.unionAll(self._read_rows(table, changes, "lives bigint"))
             state.write.mode("errorifexists").parquet(self._snapshot(load, run, table))
 
         with ThreadPoolExecutor(len(KEYS)) as pool:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from boletim import jobs
+from boletim.operators import merge
 from boletim.plans import ingest as ingest_plan
 from boletim.plans.store import SnapshotStore
 from boletim.sources.tables import GradebookTables
@@ -122,3 +123,17 @@ def test_stopped_run_keeps_its_finished_loads(spark, odd_dir, scratch_dir, monke
     assert applied == [load for load in raw.load_ids() if load > 75] and ingest_plan.ingest(store, raw) == []
     assert_same_rows(store.read("assessments").collect(), [tuple(r[c] for c in ACOLS) for r in model.assessments.all()])
     assert_same_rows(store.read("weights").collect(), jobs.refresh_weights(spark, odd_dir).collect())
+
+
+def test_rows_know_after_how_many_loads_they_are_replaced(spark):
+    """So that a snapshot needs no join with the keys that its load writes."""
+    changes = spark.createDataFrame(
+        [(1, 10, 61), (1, 10, 65), (1, 10, 66), (2, 10, 65), (3, None, 61), (3, None, 65)], "student_id long, offering_id long, load_id long"
+    )
+    key, loads = ("student_id", "offering_id"), [61, 65, 66]
+    assert_same_rows(
+        merge.with_lives(changes, key, loads).collect(),
+        [(1, 10, 61, 1), (1, 10, 65, 1), (1, 10, 66, None), (2, 10, 65, None), (3, None, 61, None), (3, None, 65, None)],
+    )
+    stored = spark.createDataFrame([(1, 10), (2, 10), (2, 10), (3, None), (4, 10)], "student_id long, offering_id long")
+    assert_same_rows(merge.with_stored_lives(stored, changes, key, loads).collect(), [(1, 10, 1), (2, 10, 2), (2, 10, 2), (3, None, None), (4, 10, None)])
