@@ -7,6 +7,7 @@ import pytest
 from boletim import jobs
 from boletim.operators import merge
 from boletim.plans import ingest as ingest_plan
+from boletim.plans import loads as loads_plan
 from boletim.plans.store import SnapshotStore
 from boletim.sources.tables import GradebookTables
 from tests.helpers import assert_same_rows
@@ -137,3 +138,13 @@ def test_rows_know_after_how_many_loads_they_are_replaced(spark):
     )
     stored = spark.createDataFrame([(1, 10), (2, 10), (2, 10), (3, None), (4, 10)], "student_id long, offering_id long")
     assert_same_rows(merge.with_stored_lives(stored, changes, key, loads).collect(), [(1, 10, 1), (2, 10, 2), (2, 10, 2), (3, None, None), (4, 10, None)])
+
+
+def test_written_keys_are_not_broadcast(spark, odd_dir, capsys):
+    """They grow with the loads, so even a few of them take part in a shuffled join."""
+    t = GradebookTables(spark, odd_dir)
+    writes = loads_plan.load_writes(t.feed_documents, t.override_lines)
+    writes.override_rows.explain()
+    merge.with_stored_lives(t.offerings, writes.offerings, loads_plan.OFFERING_KEY, [61, 62]).explain()
+    shown = capsys.readouterr().out
+    assert shown.count("SortMergeJoin") == 2 and "Broadcast" not in shown
