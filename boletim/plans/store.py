@@ -5,20 +5,20 @@ so the store never rewrites or deletes anything:
 
     <root>/BASE                                 tables folder and load of the base state
     <root>/runs/<run>/<table>/load_id=<L>/      changes and rejects written by one ingest run
-    <root>/runs/<run>/_before/<table>/          offerings and assessments before the run
-    <root>/snapshots/<L>-<run>/<table>/         offerings and assessments after load L
+    <root>/runs/<run>/_start/<table>/           offerings and assessments before the run
+    <root>/snapshots/<L>-<run>/<table>/         the rows that load L added to them
     <root>/commits/load-<L>                     marker naming the run that finished load L
 
-A load is finished before the next one begins: its snapshot is the one before
-with the rows it wrote put in their place, and its marker is written last. A run
-that stops leaves files no marker names; readers ignore them, and the next run
-goes on after the last finished load. The few versions of the weights table stay
-with the changes of their runs.
+A load is finished before the next one begins: its snapshot is written, then its
+marker. A run that stops leaves files no marker names; readers ignore them, and the
+next run goes on after the last finished load. The few versions of the weights table
+stay with the changes of their runs.
 
-Rows carry ``lives``, after how many more loads of the run their key is written again,
-found for all loads at once. A snapshot therefore only filters the one before and adds
-the load's rows: no join, shuffle or broadcast per load, and the same compiled plan for
-all. This layout assumes one writer at a time.
+Snapshots share the rows that did not change. Each row carries ``replaced_in``, the load
+of the run that writes its key again, found for all loads at once. The state after a
+load is what the run found and added up to then, without the rows replaced by then. So
+a run writes the stored tables once and then only what its loads change, however many
+loads it has. This layout assumes one writer at a time.
 """
 
 from __future__ import annotations
@@ -27,14 +27,14 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, takewhile
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boletim.operators.merge import with_lives, with_stored_lives
+from boletim.operators.merge import load_position, with_lives, with_stored_lives
 from boletim.schema import ASSESSMENTS, OFFERINGS, WEIGHTS
 from boletim.session import fs_exists, fs_list, fs_read_text, fs_write_text
 from boletim.sources.tables import read_table
@@ -50,6 +50,11 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def _replaced_in(loads: list[int], place: Column) -> Column:
+    """The load at ``place`` of ``loads``, from 1; NULL for a row that stays."""
+    return F.get(F.lit(loads).cast("array<bigint>"), place - 1)
+
+
 @dataclass
 class SnapshotStore:
     spark: SparkSession
@@ -81,33 +86,31 @@ class SnapshotStore:
 
     def write_table_changes(self, run: str, table: str, changes: DataFrame, loads: list[int]) -> None:
         """As ``write_changes`` for the rows that ``loads`` put into a stored table."""
-        self.write_changes(run, table, with_lives(changes, KEYS[table], loads))
+        lasting = with_lives(changes, KEYS[table], loads)
+        ends = _replaced_in(loads, load_position(loads) + F.col("lives"))
+        self.write_changes(run, table, lasting.withColumn("replaced_in", ends).drop("lives"))
 
     def begin_run(self, run: str, loads: list[int]) -> None:
         """Copy the last finished state, noting which of ``loads`` replaces each row."""
         for table, key in KEYS.items():
-            changes = self._read_rows(table, self.path("runs", run, table), "load_id bigint")
-            with_stored_lives(self.read(table), changes, key, loads).write.mode("errorifexists").parquet(
-                self.path("runs", run, "_before", table)
-            )
+            changes = self._read_rows(table, "load_id bigint", self.path("runs", run, table))
+            stored = with_stored_lives(self.read(table), changes, key, loads)
+            stored.withColumn("replaced_in", _replaced_in(loads, F.col("lives"))).drop("lives").write.mode(
+                "errorifexists"
+            ).parquet(self.path("runs", run, "_start", table))
 
-    def _read_rows(self, table: str, path: str, more: str) -> DataFrame:
-        return self.spark.read.schema(StructType([*SCHEMAS[table], *StructType.fromDDL(more)])).parquet(path)
+    def _read_rows(self, table: str, more: str, *paths: str) -> DataFrame:
+        return self.spark.read.schema(StructType([*SCHEMAS[table], *StructType.fromDDL(more)])).parquet(*paths)
 
     def finish_load(self, run: str, load: int) -> None:
         """Write the snapshot after ``load``, the next of ``run``, its tables side by
         side, then its marker."""
-        last = max(self.finished_loads(), default=None)
-        begun = last is not None and self._run_of(last) == run
 
         def write(table: str) -> None:
-            before = self._snapshot(last, run, table) if begun else self.path("runs", run, "_before", table)
-            state = self._read_rows(table, before, "lives bigint")
-            state = state.where("lives IS NULL OR lives > 1").withColumn("lives", F.col("lives") - 1)
             changes = self.path("runs", run, table, f"load_id={load}")
             if fs_exists(self.spark, changes):
-                state = state.unionAll(self._read_rows(table, changes, "lives bigint"))
-            state.write.mode("errorifexists").parquet(self._snapshot(load, run, table))
+                rows = self._read_rows(table, "replaced_in bigint", changes)
+                rows.write.mode("errorifexists").parquet(self._snapshot(load, run, table))
 
         with ThreadPoolExecutor(len(KEYS)) as pool:
             list(pool.map(write, KEYS))
@@ -139,7 +142,15 @@ class SnapshotStore:
             return base if versions is None else weights_in_force(base, versions)
         if not loads:
             return read_table(self.spark, folder, table)
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._snapshot(loads[-1], self._run_of(loads[-1]), table))
+        last, run = loads[-1], self._run_of(loads[-1])
+        added = [self._snapshot(load, run, table) for load in takewhile(lambda load: self._run_of(load) == run, reversed(loads))]
+        start = self.path("runs", run, "_start", table)
+        if fs_exists(self.spark, start):
+            parts = [start, *(part for part in added if fs_exists(self.spark, part))]
+        else:  # stores written before snapshots shared rows hold each of them whole
+            parts = added[:1]
+        rows = self._read_rows(table, "replaced_in bigint", *parts)
+        return rows.where(F.col("replaced_in").isNull() | (F.col("replaced_in") > last)).select(*SCHEMAS[table].fieldNames())
 
     def changes(self, table: str, upto: int | None = None) -> DataFrame | None:
         """The changes or rejects of ``table`` in all finished loads up to ``upto``."""

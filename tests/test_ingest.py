@@ -9,6 +9,7 @@ from boletim.operators import merge
 from boletim.plans import ingest as ingest_plan
 from boletim.plans import loads as loads_plan
 from boletim.plans.store import SnapshotStore
+from boletim.session import fs_write_text
 from boletim.sources.tables import GradebookTables
 from tests.helpers import assert_same_rows
 from tests.replay_model import Replay
@@ -148,3 +149,23 @@ def test_written_keys_are_not_broadcast(spark, odd_dir, capsys):
     merge.with_stored_lives(t.offerings, writes.offerings, loads_plan.OFFERING_KEY, [61, 62]).explain()
     shown = capsys.readouterr().out
     assert shown.count("SortMergeJoin") == 2 and "Broadcast" not in shown
+
+
+def test_snapshots_hold_only_what_their_load_changed(spark, odd_dir, scratch_dir):
+    raw = ingest_plan.raw_loads(GradebookTables(spark, odd_dir))
+    first, second = raw.load_ids()[:2]
+    store = ingest_plan.open_store(spark, f"{scratch_dir}/store", odd_dir, first - 1)
+    ingest_plan.ingest(store, raw, upto=second)
+    changes = loads_plan.load_changes(loads_plan.load_writes(raw.feed_documents, None).offerings, loads_plan.OFFERING_KEY)
+    for load in (first, second):
+        held = spark.read.parquet(store._snapshot(load, store._run_of(load), "offerings")).select(*OCOLS)
+        assert_same_rows(held.collect(), changes.where(changes["load_id"] == load).select(*OCOLS).collect())
+
+
+def test_stores_with_whole_snapshots_are_read(spark, odd_dir, scratch_dir):
+    store = SnapshotStore(spark, f"{scratch_dir}/store").initialise(odd_dir, 60)
+    offerings = store.read("offerings")
+    for load, rows in ((61, offerings), (62, offerings.limit(3))):
+        rows.write.parquet(store._snapshot(load, "older", "offerings"))
+        fs_write_text(spark, store._marker(load), "older")
+    assert store.read("offerings").count() == 3 and store.read("offerings", 61).count() == offerings.count() > 3
