@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from boletim.llm.groups import whole_groups
 from boletim.llm.wordcodes import WordBatch, mix, ngram_codes, word_batches
-from boletim.session import new_work_dir
+from boletim.session import new_work_dir, shuffles_freed, temporary_dir
 
 SEED_WORDS = 8
 GROUP_ROWS = 50_000
@@ -208,18 +208,20 @@ def remove_repeats(
     spark = documents.sparkSession
     code = F.xxhash64(key, text)
     rows = documents.select(F.coalesce(F.col(key), F.lit(2**63 - 1)).alias("place"), code.alias("row_code"), F.col(text).alias("text"))
-    folder = new_work_dir(spark, "repeats")
-    _seed_rows(rows, length).write.parquet(f"{folder}/seeds")
-    seeds = spark.read.parquet(f"{folder}/seeds")
-    shared = seeds.groupBy("seed").agg(F.min("place").alias("low"), F.max("place").alias("high"), F.count("*").alias("n")).where("low < high")
-    wanted = seeds.join(shared.select("seed"), "seed").groupBy("row_code").agg(F.collect_set("seed").alias("seeds"))
-    _stretches(rows.join(wanted, "row_code"), length).write.parquet(f"{folder}/stretches")
-    stretches = spark.read.parquet(f"{folder}/stretches")
-    large = large_groups(stretches, group_rows, group_bytes)
-    spans = _grouped_spans(stretches.join(large, "seed", "left_anti"), length).unionAll(
-        _split_spans(stretches.join(large, "seed", "left_semi"), length)
-    )
-    spans = spans.groupBy("row_code").agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
+    found = new_work_dir(spark, "repeats")
+    with shuffles_freed(spark), temporary_dir(spark, "stretches") as folder:
+        _seed_rows(rows, length).write.parquet(f"{folder}/seeds")
+        seeds = spark.read.parquet(f"{folder}/seeds")
+        shared = seeds.groupBy("seed").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high")
+        wanted = seeds.join(shared.select("seed"), "seed").groupBy("row_code").agg(F.collect_set("seed").alias("seeds"))
+        _stretches(rows.join(wanted, "row_code"), length).write.parquet(f"{folder}/stretches")
+        stretches = spark.read.parquet(f"{folder}/stretches")
+        large = large_groups(stretches, group_rows, group_bytes)
+        spans = _grouped_spans(stretches.join(large, "seed", "left_anti"), length).unionAll(
+            _split_spans(stretches.join(large, "seed", "left_semi"), length)
+        )
+        spans.groupBy("row_code").agg(F.collect_set(F.struct("first", "last")).alias("_spans")).write.parquet(found)
+    spans = spark.read.parquet(found)
     joined = documents.withColumn("row_code", code).join(spans, "row_code", "left").drop("row_code")
     return _cut_spans(joined, text)
 

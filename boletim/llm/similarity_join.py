@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from boletim.llm.groups import batches_of, whole_groups
 from boletim.llm.wordcodes import mix, ngram_codes, word_batches
 from boletim.operators.components import connected_components
-from boletim.session import cut_lineage, new_work_dir, shuffles_freed
+from boletim.session import cut_lineage, new_work_dir, shuffles_freed, temporary_dir
 
 PARTS = 4
 BLOCK = 1500
@@ -151,12 +151,13 @@ def _fragment_rows(documents: DataFrame, n: int, least: int, text: str) -> DataF
 def meetings(fragments: DataFrame) -> DataFrame:
     """The distinct rows (digest, set_code) whose digest at least two sets have.
     Copies are combined before any row moves."""
-    spark, folder = fragments.sparkSession, new_work_dir(fragments.sparkSession, "fragments")
-    fragments.distinct().write.parquet(f"{folder}/all")
-    sets, digest = spark.read.parquet(f"{folder}/all"), Window.partitionBy("digest")
-    ends = sets.withColumns({"first": F.min("set_code").over(digest), "last": F.max("set_code").over(digest)})
-    ends.where("first < last").drop("first", "last").write.parquet(f"{folder}/met")
-    return spark.read.parquet(f"{folder}/met")
+    spark, met = fragments.sparkSession, new_work_dir(fragments.sparkSession, "met-fragments")
+    with temporary_dir(spark, "fragments") as folder:
+        fragments.distinct().write.parquet(folder)
+        sets, digest = spark.read.parquet(folder), Window.partitionBy("digest")
+        ends = sets.withColumns({"first": F.min("set_code").over(digest), "last": F.max("set_code").over(digest)})
+        ends.where("first < last").drop("first", "last").write.parquet(met)
+    return spark.read.parquet(met)
 
 
 def _profiles(texts: DataFrame, n: int) -> DataFrame:

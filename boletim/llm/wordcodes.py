@@ -1,4 +1,4 @@
-"""Words of a whole Arrow text column as numpy arrays, a few megabytes at a time.
+"""Words of a whole Arrow text column as numpy arrays, a small chunk at a time.
 
 Operators on word n-grams need every word of every text. Splitting each text
 in Python would make one object a word; here the UTF-8 buffer of a record batch
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 256 << 10
 STEP = 0x9E3779B97F4A7C15
 STEP_INVERSE = pow(STEP, -1, 1 << 64)
 

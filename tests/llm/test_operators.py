@@ -8,15 +8,18 @@ from __future__ import annotations
 import os
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from boletim.llm import chat_format, decontamination, groups, language_id, packing, quality_rules
 from boletim.llm import repeated_passages, sharding, similarity_join, token_counts, vector_duplicates
+from boletim.session import checkpoint_dir
 
 DOCUMENT = "doc_id long, text string, n_words long, seeds string"  # the last two clash with the operators' names
 
@@ -168,6 +171,16 @@ def test_repeats_match_brute_force(documents, empty, group_rows):
     assert len(found) == len(texts()) and repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_passages_in_work_are_not_left_on_disk(spark, documents):
+    def tables():
+        return {str(p) for p in Path(checkpoint_dir(spark).removeprefix("file:")).rglob("*.parquet")}
+
+    before = tables()
+    repeated_passages.remove_repeats(documents)
+    left = [set(pq.read_schema(p).names) for p in tables() - before]
+    assert left and all(names == {"row_code", "_spans"} for names in left)
+
+
 def test_groups_of_long_stretches_are_split(spark, documents):
     rows = [(1, i, "again " * 5_000) for i in range(3)] + [(2, i, "again " * 50) for i in range(3)]
     stretches = spark.createDataFrame(rows, "seed long, place long, stretch string")
